@@ -454,3 +454,225 @@ RACE_CONTEXT = f"""WITH {PRICE_CTES}
 SELECT d.market_id, upper(substr(f.venue, 1, 4)) AS venue_abbr, f.race_grade AS race_category,
        f.distance, f.race_hour, CAST(f.is_weekend AS INTEGER) AS is_weekend
 FROM decision d JOIN facts f USING (market_id)"""
+
+PREDICTIONS_WITH_RESULTS = f"""WITH {PREDICTION_CTES}
+SELECT r.market_id, r.selection_id, r.venue, r.race_grade, r.win_probability, r.odds, s.won,
+       s.actual_winner_name, s.actual_winner_odds, coalesce(s.won, false) AS would_have_won
+FROM records r LEFT JOIN settled_predictions s USING (market_id, selection_id)"""
+
+GRID_SEARCH_DATA = f"WITH {PREDICTION_CTES}\nSELECT * FROM grid"
+
+BETTING_PERFORMANCE = f"""WITH {PREDICTION_CTES}
+SELECT session_id, strategy_subtype, venue, race_grade, count(*) AS num_bets,
+       CAST(sum(stake) AS DECIMAL(10,2)) AS total_staked,
+       count(*) FILTER (WHERE won) AS wins, count(*) FILTER (WHERE NOT won) AS losses,
+       round(100.0 * count(*) FILTER (WHERE won) / count(*), 2) AS win_rate_pct,
+       CAST(sum(profit) AS DECIMAL(10,2)) AS total_profit,
+       CASE WHEN sum(stake) <> 0
+            THEN round(100.0 * CAST(sum(profit) AS DOUBLE) / CAST(sum(stake) AS DOUBLE), 2)
+       END AS roi_pct
+FROM settled_bets WHERE won IS NOT NULL
+GROUP BY session_id, strategy_subtype, venue, race_grade"""
+
+SESSION_STATS = f"""WITH {PREDICTION_CTES},
+p AS (SELECT q.session_id, count(DISTINCT r.market_id) AS races, count(*) AS preds
+      FROM records r JOIN preds q USING (market_id, selection_id) GROUP BY q.session_id),
+b AS (SELECT session_id, count(*) AS bets, count(*) FILTER (WHERE won) AS won_n,
+             count(*) FILTER (WHERE NOT won) AS lost_n, sum(stake) AS staked,
+             sum(profit) FILTER (WHERE won IS NOT NULL) AS profit,
+             sum(stake) FILTER (WHERE won IS NOT NULL) AS settled_stake
+      FROM settled_bets GROUP BY session_id)
+SELECT s.session_id, CAST(coalesce(p.races, 0) AS INTEGER) AS total_races_processed,
+       CAST(coalesce(p.preds, 0) AS INTEGER) AS total_predictions_made,
+       CAST(coalesce(b.bets, 0) AS INTEGER) AS total_bets_placed,
+       CAST(coalesce(b.won_n, 0) AS INTEGER) AS bets_won,
+       CAST(coalesce(b.lost_n, 0) AS INTEGER) AS bets_lost,
+       CAST(coalesce(b.staked, 0) AS DECIMAL(10,2)) AS total_staked,
+       CAST(coalesce(b.profit, 0) AS DECIMAL(10,2)) AS total_profit,
+       CASE WHEN b.settled_stake > 0 THEN
+         CAST(round(100 * coalesce(b.profit, 0) / b.settled_stake, 2) AS DECIMAL(10,2)) END
+         AS roi_percent
+FROM (SELECT DISTINCT session_id FROM run_sessions) s
+LEFT JOIN p USING (session_id) LEFT JOIN b USING (session_id)"""
+
+LEDGER_SUMMARY = f"""WITH {PREDICTION_CTES},
+dec AS (SELECT DISTINCT market_id FROM attached WHERE calibrated_prob IS NOT NULL)
+SELECT (SELECT count(*) FROM dec) AS races, count(*) AS bets,
+       count(*) FILTER (WHERE won) AS wins, count(*) FILTER (WHERE NOT won) AS losses,
+       count(*) FILTER (WHERE won IS NULL) AS pending,
+       CAST(coalesce(sum(stake), 0) AS DECIMAL(10,2)) AS total_stake,
+       CAST(coalesce(sum(profit), 0) AS DECIMAL(10,2)) AS settled_profit
+FROM settled_bets"""
+
+LOGGED_SETTLED = f"""{PRICE_CTES}, {BET_LOG_CTES},
+logged_settled AS (
+  SELECT b.bet_id, b.session_id, b.market_id, b.selection_id, b.stake, b.runner_odds, b.status,
+         b.placed_time,
+         CASE WHEN w.winner_selection_id IS NOT NULL
+              THEN b.selection_id = w.winner_selection_id END AS won,
+         CASE WHEN w.winner_selection_id IS NULL THEN NULL
+              WHEN b.selection_id = w.winner_selection_id
+              THEN b.stake * b.runner_odds - b.stake ELSE -b.stake END AS profit
+  FROM logged_bets b LEFT JOIN winners w USING (market_id)
+  WHERE b.status IS DISTINCT FROM 'ERROR')"""
+
+OVERALL_ROI = f"""WITH {LOGGED_SETTLED}
+SELECT count(*) AS bets, count(*) FILTER (WHERE won) AS wins,
+       CASE WHEN count(*) <> 0 THEN 100.0 * count(*) FILTER (WHERE won) / count(*) END
+         AS win_rate_pct,
+       CAST(sum(stake) AS DOUBLE) AS total_stake, CAST(sum(profit) AS DOUBLE) AS total_profit,
+       CASE WHEN sum(stake) <> 0 THEN 100.0 * sum(profit) / sum(stake) END AS roi_pct
+FROM logged_settled"""
+
+TABLE_COUNTS = f"""WITH {PREDICTION_CTES}
+SELECT 'predictions' AS table_name, (SELECT count(*) FROM records) AS row_count
+UNION ALL SELECT 'bets', (SELECT count(*) FROM ledger)
+UNION ALL SELECT 'races', (SELECT count(*) FROM facts)"""
+
+VENUE_GRADE_WIN_RATE = f"""WITH {PREDICTION_CTES}
+SELECT venue, race_grade, count(*) AS sample_size,
+       avg(CASE WHEN won THEN 1.0 ELSE 0.0 END) AS win_rate, avg(runner_odds) AS avg_odds
+FROM grid WHERE calibrated_prob >= 0.30
+GROUP BY venue, race_grade HAVING count(*) >= 20"""
+
+ODDS_BAND_PROFIT = f"""WITH {PREDICTION_CTES}
+SELECT venue, race_grade,
+       CASE WHEN runner_odds >= 5 AND runner_odds <= 10 THEN 'MID_RANGE'
+            WHEN runner_odds > 10 AND runner_odds <= 20 THEN 'LONGSHOT' END AS odds_band,
+       count(*) AS bets, avg(CASE WHEN won THEN 1.0 ELSE 0.0 END) AS win_rate,
+       CAST(sum(profit) AS DOUBLE) AS total_profit
+FROM grid WHERE stake IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 20"""
+
+VENUE_GRADE_PROFIT = f"""WITH {PREDICTION_CTES}
+SELECT venue, race_grade, count(*) AS bets,
+       avg(CASE WHEN won THEN 1.0 ELSE 0.0 END) AS win_rate,
+       CAST(sum(profit) AS DOUBLE) AS total_profit
+FROM grid WHERE stake IS NOT NULL
+GROUP BY venue, race_grade HAVING count(*) >= 20"""
+
+VENUE_PERFORMANCE = f"""WITH {PREDICTION_CTES}
+SELECT venue, count(*) AS bets, count(*) FILTER (WHERE won) AS wins,
+       100.0 * count(*) FILTER (WHERE won) / count(*) AS win_rate_pct,
+       CAST(sum(stake) AS DOUBLE) AS total_staked, CAST(sum(profit) AS DOUBLE) AS total_profit,
+       CASE WHEN sum(stake) <> 0 THEN 100.0 * CAST(sum(profit) AS DOUBLE) / CAST(sum(stake) AS DOUBLE) END
+         AS roi_pct
+FROM settled_bets WHERE won IS NOT NULL GROUP BY venue"""
+
+_CUTOFFS = "(VALUES (0.20), (0.25), (0.30), (0.35), (0.40), (0.45), (0.50)) t(threshold)"
+
+THRESHOLD_SWEEP = f"""WITH {PREDICTION_CTES},
+cut AS (SELECT CAST(threshold AS DOUBLE) AS threshold,
+               CAST(threshold AS DECIMAL(10,6)) AS d FROM {_CUTOFFS})
+SELECT c.threshold, count(b.bet_id) AS bets, count(*) FILTER (WHERE b.won) AS wins,
+       CAST(sum(b.stake) AS DOUBLE) AS total_staked, CAST(sum(b.profit) AS DOUBLE) AS total_profit,
+       CASE WHEN sum(b.stake) <> 0 THEN 100.0 * CAST(sum(b.profit) AS DOUBLE) / CAST(sum(b.stake) AS DOUBLE) END
+         AS roi_pct
+FROM cut c LEFT JOIN settled_bets b ON b.won IS NOT NULL AND b.win_probability >= c.d
+GROUP BY c.threshold"""
+
+BEST_THRESHOLD = f"""WITH {PREDICTION_CTES},
+cut AS (SELECT CAST(threshold AS DOUBLE) AS threshold,
+               CAST(threshold AS DECIMAL(10,6)) AS d FROM {_CUTOFFS}),
+seg AS (
+  SELECT b.venue, b.race_grade, c.threshold, count(*) AS bets,
+         100.0 * CAST(sum(b.profit) AS DOUBLE) / CAST(sum(b.stake) AS DOUBLE) AS roi_pct
+  FROM settled_bets b JOIN cut c ON b.win_probability >= c.d
+  WHERE b.won IS NOT NULL
+  GROUP BY b.venue, b.race_grade, c.threshold
+  HAVING count(*) >= 5)
+SELECT venue, race_grade, threshold, bets, roi_pct FROM seg
+QUALIFY row_number() OVER (PARTITION BY venue, race_grade
+                           ORDER BY roi_pct DESC NULLS LAST, threshold) = 1"""
+
+CALIBRATION_TABLE = f"""WITH {PREDICTION_CTES},
+rows AS (SELECT r.win_probability AS p, s.won
+         FROM records r JOIN settled_predictions s USING (market_id, selection_id)
+         WHERE r.win_probability IS NOT NULL AND s.won IS NOT NULL),
+binned AS (SELECT CAST(least(floor(p * 10) + 1, 10) AS INTEGER) AS bin, p, won FROM rows)
+SELECT bin, (bin - 1) / 10.0 AS bin_low, bin / 10.0 AS bin_high, count(*) AS runners,
+       avg(p) AS mean_predicted, avg(CASE WHEN won THEN 1.0 ELSE 0.0 END) AS observed_win_rate
+FROM binned GROUP BY bin"""
+
+BANKROLL_FLAGS = f"""WITH {LOGGED_SETTLED},
+run AS (
+  SELECT bet_id, session_id, placed_time, stake, coalesce(profit, 0) AS pr,
+         sum(coalesce(profit, 0)) OVER w AS cum, count(*) OVER w AS n
+  FROM logged_settled
+  WINDOW w AS (PARTITION BY session_id ORDER BY placed_time NULLS FIRST, bet_id NULLS FIRST
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT bet_id, session_id, placed_time, stake, 1000 + cum AS bankroll,
+       stake > 0.05 * (1000 + cum - pr) AS stake_over_5pct,
+       1000 + cum < 800 AS drawdown_20pct,
+       n >= 50 AND cum < 0 AS negative_after_50
+FROM run"""
+
+RECENT_PREDICTIONS = f"""WITH {PREDICTION_CTES}
+SELECT market_id, selection_id, prediction_time, win_probability FROM records
+ORDER BY prediction_time DESC NULLS LAST, market_id DESC, selection_id DESC LIMIT 10"""
+
+MISSED_OPPORTUNITIES = f"""WITH {PREDICTION_CTES}
+SELECT market_id, selection_id, runner_odds AS odds, calibrated_prob, won,
+       CASE WHEN won THEN runner_odds - 1 ELSE -1.0 END AS flat_return
+FROM grid
+WHERE won IS NOT NULL AND runner_odds IS NOT NULL AND calibrated_prob >= 0
+  AND market_id NOT IN (SELECT market_id FROM ledger)"""
+
+UPSERT_RACES = f"""WITH {CATALOGUE_CTES},
+f AS (SELECT market_id, arg_min(market_name, seen_time) AS market_name,
+             arg_min(venue, seen_time) AS venue, arg_min(race_time, seen_time) AS race_time,
+             min(seen_time) AS created_at, max(seen_time) AS updated_at
+      FROM cat GROUP BY market_id)
+SELECT f.market_id, coalesce(f.market_name, '') AS market_name,
+       coalesce(f.venue, 'Unknown') AS venue, f.race_time,
+       coalesce((SELECT arg_max(b.market_status, b.snapshot_time) FROM bk b
+                 WHERE b.market_id = f.market_id AND b.snapshot_time <= f.updated_at),
+                'UNKNOWN') AS status,
+       f.created_at, f.updated_at
+FROM f"""
+
+CONFORM_PREDICTIONS = f"""WITH {PREDICTION_CTES}
+SELECT r.market_id, r.selection_id, r.trap, r.trap AS runner_box,
+       CAST(round(r.odds, 2) AS DECIMAL(10,2)) AS runner_odds,
+       CAST(round(r.win_probability, 6) AS DECIMAL(10,6)) AS win_probability,
+       CAST(round(r.win_probability_raw, 6) AS DECIMAL(10,6)) AS win_probability_raw,
+       CAST(round(r.win_probability_raw, 6) AS DECIMAL(10,6)) AS base_prob,
+       CAST(round(r.win_probability, 6) AS DECIMAL(10,6)) AS calibrated_prob,
+       f.race_date, f.race_hour, f.race_day_of_week, f.is_weekend, r.venue, r.race_grade,
+       q.session_id
+FROM records r JOIN facts f USING (market_id) LEFT JOIN preds q USING (market_id, selection_id)"""
+
+CONSTRAINT_VIOLATIONS = f"""WITH {PREDICTION_CTES}, {BET_LOG_CTES},
+dup AS (SELECT bet_id FROM logged_bets WHERE bet_id IS NOT NULL GROUP BY bet_id
+        HAVING count(*) > 1)
+SELECT 'predictions' AS source, market_id, selection_id, CAST(NULL AS VARCHAR) AS bet_id,
+       'trap_range' AS rule
+FROM records WHERE trap IS NOT NULL AND (trap < 1 OR trap > 8)
+UNION ALL
+SELECT 'predictions', market_id, selection_id, NULL, 'probability_range' FROM records
+WHERE (win_probability IS NOT NULL AND (round(win_probability, 6) < 0 OR round(win_probability, 6) > 1))
+   OR (win_probability_raw IS NOT NULL
+       AND (round(win_probability_raw, 6) < 0 OR round(win_probability_raw, 6) > 1))
+UNION ALL
+SELECT 'predictions', market_id, selection_id, NULL, 'race_time_missing' FROM records
+WHERE race_time IS NULL
+UNION ALL
+SELECT 'bets', market_id, selection_id, bet_id, 'market_missing' FROM logged_bets
+WHERE market_id IS NULL
+UNION ALL
+SELECT 'bets', market_id, selection_id, bet_id, 'unknown_race' FROM logged_bets
+WHERE market_id IS NOT NULL AND market_id NOT IN (SELECT market_id FROM header)
+UNION ALL
+SELECT 'bets', market_id, selection_id, bet_id, 'duplicate_bet_id' FROM logged_bets
+WHERE bet_id IN (SELECT bet_id FROM dup)"""
+
+CASCADE_DELETE = f"""WITH {PREDICTION_CTES}
+SELECT bet_id, market_id FROM ledger WHERE market_id NOT IN ('1.219000001')"""
+
+CLOSE_SESSIONS = SESSION_STATS.replace(
+    "SELECT s.session_id, CAST(coalesce(p.races",
+    "SELECT s.session_id, s.started_at, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS ended_at, "
+    "s.dry_run, s.scan_interval_minutes, s.target_minutes_before_race, "
+    "CAST(coalesce(p.races").replace(
+    "FROM (SELECT DISTINCT session_id FROM run_sessions) s",
+    "FROM (SELECT DISTINCT ON (session_id) * FROM run_sessions) s")

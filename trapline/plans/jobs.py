@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapline.operators import features as feat
-from trapline.operators import races
+from trapline.operators import races, reports, tables
 from trapline.plans.landed import Landed
 from trapline.sources import landing
+from trapline.session import output_root
 from trapline.sources.sinks import write_quarantine
 
 UTC = dt.timezone.utc
@@ -213,3 +214,141 @@ def settle_bets(spark: SparkSession, folder: str) -> DataFrame:
 
 def settle_logged_bets(spark: SparkSession, folder: str) -> DataFrame:
     return Landed(spark, folder).settled_logged_bets.drop("placed_time")
+
+
+# ---- analysis -------------------------------------------------------------------------
+def predictions_with_results(spark: SparkSession, folder: str) -> DataFrame:
+    d = Landed(spark, folder)
+    return reports.predictions_with_results(d.records, d.settled_predictions)
+
+
+def grid_search_data(spark: SparkSession, folder: str) -> DataFrame:
+    return Landed(spark, folder).grid
+
+
+def betting_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.betting_performance(Landed(spark, folder).settled_bets)
+
+
+def session_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return Landed(spark, folder).session_stats
+
+
+def ledger_summary(spark: SparkSession, folder: str) -> DataFrame:
+    d = Landed(spark, folder)
+    return reports.ledger_summary(d.race_decisions, d.settled_bets)
+
+
+def overall_roi(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.overall_roi(Landed(spark, folder).settled_logged_bets)
+
+
+def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    d = Landed(spark, folder)
+    return reports.table_counts(d.conformed, d.ledger, d.settled_races)
+
+
+def venue_grade_win_rate(spark: SparkSession, folder: str, settled_only: bool = False
+                         ) -> DataFrame:
+    return reports.venue_grade_win_rate(Landed(spark, folder).grid, settled_only=settled_only)
+
+
+def odds_band_profit(spark: SparkSession, folder: str, settled_only: bool = False) -> DataFrame:
+    return reports.bet_segment_profit(Landed(spark, folder).grid, True, settled_only=settled_only)
+
+
+def venue_grade_profit(spark: SparkSession, folder: str, settled_only: bool = False
+                       ) -> DataFrame:
+    return reports.bet_segment_profit(Landed(spark, folder).grid, False,
+                                      settled_only=settled_only)
+
+
+def venue_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.venue_performance(Landed(spark, folder).settled_bets)
+
+
+def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    d = Landed(spark, folder)
+    return reports.threshold_sweep(d.settled_bets, spark, d.config.thresholds)
+
+
+def best_threshold(spark: SparkSession, folder: str, min_bets: int = 5) -> DataFrame:
+    d = Landed(spark, folder)
+    return reports.best_threshold(d.settled_bets, min_bets, d.config.thresholds)
+
+
+def strategy_grid(spark: SparkSession, folder: str, min_rows: int = 1) -> DataFrame:
+    """Grid search over every race's top pick staked flat at decision odds."""
+    d = Landed(spark, folder)
+    return reports.strategy_grid(d.top_pick_bets, d.config.thresholds, min_rows)
+
+
+def top_strategies(spark: SparkSession, folder: str, min_rows: int = 20) -> DataFrame:
+    d = Landed(spark, folder)
+    return reports.top_strategies(reports.strategy_grid(d.top_pick_bets, d.config.thresholds),
+                                  10, min_rows)
+
+
+def calibration_table(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.calibration_table(Landed(spark, folder).settled_runner_rows)
+
+
+def bankroll_flags(spark: SparkSession, folder: str, start_bankroll: float = 1000.0
+                   ) -> DataFrame:
+    return reports.bankroll_flags(Landed(spark, folder).settled_logged_bets, start_bankroll)
+
+
+def recent_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.recent_predictions(Landed(spark, folder).records)
+
+
+def missed_opportunities(spark: SparkSession, folder: str, min_prob: float = 0.0) -> DataFrame:
+    d = Landed(spark, folder)
+    return reports.missed_opportunities(d.grid, d.ledger, min_prob)
+
+
+# ---- stored tables -------------------------------------------------------------------------
+def upsert_races(spark: SparkSession, folder: str) -> DataFrame:
+    d = Landed(spark, folder)
+    return tables.upsert_races(d.catalogue_rows, d.book_keys)
+
+
+def conform_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    return Landed(spark, folder).conformed
+
+
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking the stored tables' rules, one row per (row, rule); the
+    offending rows are written to a quarantine and the passing ones to the
+    stored tables."""
+    d = Landed(spark, folder)
+    pv = tables.prediction_violations(d.conformed, d.records)
+    bv = tables.bet_violations(d.logged_bets, d.header)
+    out = pv.unionByName(bv)
+    root = output_root(spark, folder, "constraint_checked")
+    keys = ["market_id", "selection_id"]
+    passing = d.conformed.join(pv.select(*keys).distinct(), keys, "left_anti")
+    passing.write.mode("overwrite").parquet(f"{root}/predictions")
+    tables.passing_bets(d.logged_bets, d.header).write.mode("overwrite").parquet(f"{root}/bets")
+    write_quarantine(spark, folder, "constraint_violations", out)
+    return out
+
+
+def cascade_delete(spark: SparkSession, folder: str, purge=("1.219000001",)) -> DataFrame:
+    """Purge races (default: the abandoned market) with their bets; the purged
+    races table is written, predictions are left as they are."""
+    d = Landed(spark, folder)
+    p = spark.createDataFrame([(m,) for m in purge], "market_id string")
+    bets, race_rows = tables.cascade_delete(d.ledger, d.settled_races, p)
+    race_rows.write.mode("overwrite").parquet(f"{output_root(spark, folder, 'purged')}/races")
+    return bets.select("bet_id", "market_id")
+
+
+# Default close time of the session close-out: the end of the feed's period.
+DEFAULT_CLOSED_AT = dt.datetime(2026, 1, 1, 0, 0, tzinfo=UTC)
+
+
+def close_sessions(spark: SparkSession, folder: str, closed_at: dt.datetime = DEFAULT_CLOSED_AT
+                   ) -> DataFrame:
+    d = Landed(spark, folder)
+    return tables.close_sessions(d.run_sessions, d.session_stats, closed_at)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapline.config import DEFAULT_CONFIG, StrategyConfig
-from trapline.operators import features, prices, races, settlement, strategy
+from trapline.operators import features, prices, races, reports, settlement, strategy, tables
 from trapline.sources import landing
 
 
@@ -193,3 +193,44 @@ class Landed:
     @cached_property
     def settled_logged_bets(self) -> DataFrame:
         return settlement.settle_logged_bets(self.logged_bets, self.winners)
+
+    # ---- analysis ----------------------------------------------------------------
+    @cached_property
+    def grid(self) -> DataFrame:
+        return reports.grid_search_data(self.records, self.features, self.settled_predictions,
+                                        self.settled_bets)
+
+    @cached_property
+    def settled_runner_rows(self) -> DataFrame:
+        """One settled row per prediction record (no bet columns)."""
+        return self.records.join(self.settled_predictions.select("market_id", "selection_id", "won"),
+                                 ["market_id", "selection_id"], "left").select(
+            "market_id", "selection_id", "venue", "race_grade", "distance",
+            F.col("win_probability").alias("calibrated_prob"), F.col("odds").alias("runner_odds"),
+            "won")
+
+    @cached_property
+    def conformed(self) -> DataFrame:
+        return tables.conform_predictions(self.records, self.facts, self.predictions)
+
+    @cached_property
+    def session_stats(self) -> DataFrame:
+        return reports.session_stats(self.run_sessions, self.records, self.predictions,
+                                     self.settled_bets)
+
+    @cached_property
+    def top_pick_bets(self) -> DataFrame:
+        """Every race's settled top pick as a flat one-unit bet at decision odds,
+        the population the strategy grid searches."""
+        p = self.picks.filter(F.col("odds").isNotNull())
+        w = self.winners.select("market_id", "winner_selection_id")
+        f = self.features.select("market_id", "selection_id", "field_size")
+        d = self.facts.select("market_id", "venue", "distance")
+        j = (p.join(w, "market_id").join(f, ["market_id", "selection_id"], "left")
+             .join(d, "market_id", "left"))
+        won = F.col("selection_id") == F.col("winner_selection_id")
+        return j.select(
+            "market_id", "selection_id", "venue", "race_grade", "distance", "field_size",
+            F.col("calibrated_prob").alias("prob"), won.alias("won"),
+            F.lit(1.0).alias("stake"),
+            F.when(won, F.col("odds") - 1).otherwise(F.lit(-1.0)).alias("profit"))
