@@ -619,10 +619,11 @@ WHERE won IS NOT NULL AND runner_odds IS NOT NULL AND calibrated_prob >= 0
   AND market_id NOT IN (SELECT market_id FROM ledger)"""
 
 UPSERT_RACES = f"""WITH {CATALOGUE_CTES},
-f AS (SELECT market_id, arg_min(market_name, seen_time) AS market_name,
-             arg_min(venue, seen_time) AS venue, arg_min(race_time, seen_time) AS race_time,
-             min(seen_time) AS created_at, max(seen_time) AS updated_at
-      FROM cat GROUP BY market_id)
+f AS (SELECT market_id, market_name, venue, race_time,
+             min(seen_time) OVER (PARTITION BY market_id) AS created_at,
+             max(seen_time) OVER (PARTITION BY market_id) AS updated_at
+      FROM cat
+      QUALIFY row_number() OVER (PARTITION BY market_id ORDER BY seen_time) = 1)
 SELECT f.market_id, coalesce(f.market_name, '') AS market_name,
        coalesce(f.venue, 'Unknown') AS venue, f.race_time,
        coalesce((SELECT arg_max(b.market_status, b.snapshot_time) FROM bk b
