@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapline.operators import features as feat
-from trapline.operators import races, reports, tables
+from trapline.operators import races, reports, scoring, tables
 from trapline.plans.landed import Landed
 from trapline.sources import landing
-from trapline.session import output_root
+from trapline.session import output_root, shared_dir
 from trapline.sources.sinks import write_quarantine
 
 UTC = dt.timezone.utc
@@ -352,3 +352,67 @@ def close_sessions(spark: SparkSession, folder: str, closed_at: dt.datetime = DE
                    ) -> DataFrame:
     d = Landed(spark, folder)
     return tables.close_sessions(d.run_sessions, d.session_stats, closed_at)
+
+
+# ---- scoring and models ------------------------------------------------------------------
+# Races before this time train the stand-in models; later races are held out.
+DEFAULT_SPLIT = dt.datetime(2025, 12, 1, 0, 0, tzinfo=UTC)
+
+
+def score_base(spark: SparkSession, folder: str) -> DataFrame:
+    """Base-model win probability of every priced runner."""
+    f = Landed(spark, folder).features
+    return scoring.BASE_MODEL.score(f, "base_prob").select(
+        "market_id", "selection_id", "base_prob")
+
+
+def score_calibrated(spark: SparkSession, folder: str) -> DataFrame:
+    """Calibrated-model probability: a second classifier on the same features."""
+    f = Landed(spark, folder).features
+    return scoring.CALIBRATED_MODEL.score(f, "calibrated_prob").select(
+        "market_id", "selection_id", "calibrated_prob")
+
+
+def score_user_model(spark: SparkSession, folder: str, model=None) -> DataFrame:
+    """Score every runner with a user-supplied model (default: a numpy
+    logistic model run through Arrow batches) via the common interface."""
+    if model is None:
+        names = tuple(scoring.BASE_MODEL.weights)
+        model = scoring.PandasScorer(
+            scoring.logistic_predict_fn(tuple(scoring.BASE_MODEL.weights[n] for n in names),
+                                        scoring.BASE_MODEL.intercept), names)
+    f = Landed(spark, folder).features
+    return model.score(f, "user_prob").select("market_id", "selection_id", "user_prob")
+
+
+def _model_rows(d: Landed) -> DataFrame:
+    return scoring.labelled(scoring.model_frame(d.features, d.prices), d.winners, d.facts)
+
+
+def train_win_model(spark: SparkSession, folder: str, split_time: dt.datetime = DEFAULT_SPLIT
+                    ) -> DataFrame:
+    shared_dir(spark)
+    return scoring.train_win_model(_model_rows(Landed(spark, folder)), split_time)
+
+
+def fit_calibrator(spark: SparkSession, folder: str, split_time: dt.datetime = DEFAULT_SPLIT
+                   ) -> DataFrame:
+    shared_dir(spark)
+    d = Landed(spark, folder)
+    rows = d.records.join(d.settled_predictions.select("market_id", "selection_id", "won"),
+                          ["market_id", "selection_id"]).filter(
+        F.col("won").isNotNull() & F.col("win_probability_raw").isNotNull()).select(
+        "market_id", "selection_id", "race_time", F.col("win_probability_raw").alias("base"),
+        "won")
+    return scoring.fit_calibrator(rows, split_time)
+
+
+def approx_odds_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    d = Landed(spark, folder)
+    return scoring.approx_odds_quantiles(d.prices, d.grades)
+
+
+def approx_distinct_runners(spark: SparkSession, folder: str) -> DataFrame:
+    d = Landed(spark, folder)
+    runners = races.flatten_runners(d.runners, d.header, d.config)
+    return scoring.approx_distinct_runners(runners, d.facts)
