@@ -677,3 +677,50 @@ CLOSE_SESSIONS = SESSION_STATS.replace(
     "CAST(coalesce(p.races").replace(
     "FROM (SELECT DISTINCT session_id FROM run_sessions) s",
     "FROM (SELECT DISTINCT ON (session_id) * FROM run_sessions) s")
+
+_GB_WIN = f"""(SELECT l.market_id FROM latest l JOIN header h USING (market_id)
+   WHERE l.event_type_id = {_RACING_TYPE} AND l.market_type = 'WIN' AND h.country_code = 'GB')"""
+
+ONE_SHOT_BETTING_RUN = f"""WITH {PREDICTION_CTES}
+SELECT bet_id, market_id, selection_id, strategy_subtype, stake, runner_odds, won, profit
+FROM settled_bets WHERE market_id IN {_GB_WIN}"""
+
+# Check time the settlement statement uses, as in the job's default.
+SETTLE_AS_OF = "TIMESTAMPTZ '2025-12-15 00:00:00+00'"
+
+RESULT_SETTLEMENT_JOB = f"""WITH {PREDICTION_CTES},
+closed_asof AS (
+  SELECT marketId AS market_id, snapshot_time AS result_time, runners AS book_runners
+  FROM market_book WHERE status = 'CLOSED' AND snapshot_time <= {SETTLE_AS_OF}
+  QUALIFY row_number() OVER (PARTITION BY marketId ORDER BY snapshot_time) = 1),
+known AS (
+  SELECT c.market_id, list_filter(c.book_runners, lambda x: x.status = 'WINNER')[1].selectionId
+           AS winner_selection_id
+  FROM closed_asof c JOIN facts f USING (market_id)
+  WHERE f.race_time <= {SETTLE_AS_OF} - INTERVAL 45 MINUTE)
+SELECT l.market_id, l.bet_id,
+       CASE WHEN k.winner_selection_id IS NOT NULL
+            THEN l.selection_id = k.winner_selection_id END AS won,
+       CAST(CASE WHEN k.winner_selection_id IS NULL THEN NULL
+                 WHEN l.selection_id = k.winner_selection_id THEN l.stake * l.runner_odds
+                 ELSE 0 END AS DECIMAL(10,2)) AS returns,
+       CAST(CASE WHEN k.winner_selection_id IS NULL THEN NULL
+                 WHEN l.selection_id = k.winner_selection_id
+                 THEN l.stake * l.runner_odds - l.stake ELSE -l.stake END AS DECIMAL(10,2))
+         AS profit
+FROM ledger l LEFT JOIN known k USING (market_id)"""
+
+EXPORT_LOGS = f"""WITH {PREDICTION_CTES},
+counts AS (
+  SELECT 'races_json' AS log, (SELECT count(*) FROM facts) AS rows
+  UNION ALL SELECT 'runners_json', (SELECT count(*) FROM runners r JOIN header h USING (market_id))
+  UNION ALL SELECT 'predictions_json', (SELECT count(*) FROM records)
+  UNION ALL SELECT 'bets_json', (SELECT count(*) FROM settled_bets)
+  UNION ALL SELECT 'predictions_csv', (SELECT count(*) FROM records)
+  UNION ALL SELECT 'bets_csv', (SELECT count(*) FROM settled_bets))
+SELECT log, rows FROM counts WHERE rows > 0"""
+
+APPROX_DISTINCT_RUNNERS = f"""WITH {CATALOGUE_CTES}
+SELECT h.venue, f.race_date, count(DISTINCT r.selection_id) AS distinct_runners
+FROM runners r JOIN header h USING (market_id) JOIN facts f USING (market_id)
+GROUP BY h.venue, f.race_date"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from trapline.config import DEFAULT_CONFIG, StrategyConfig
 from trapline.operators import features, prices, races, reports, settlement, strategy, tables
+from trapline.session import shared_dir
 from trapline.sources import landing
 
 
@@ -28,6 +29,18 @@ class Landed:
         self.folder = folder.rstrip("/")
         self.config = config
 
+    # Intermediates a multi-output run reuses; checkpointing them once cuts the
+    # lineage back to the raw book, so every sink reads the checkpoint.
+    SHARED = ("header", "runners", "prices", "winners", "predictions", "logged_bets")
+
+    def materialize(self, names=SHARED) -> "Landed":
+        """Checkpoint the shared intermediates to the cluster's checkpoint folder
+        (reliable, not executor-local).  Call before reading other properties."""
+        shared_dir(self.spark)
+        for n in names:
+            self.__dict__[n] = getattr(self, n).checkpoint()
+        return self
+
     def table(self, name: str) -> DataFrame:
         return landing.read_table(self.spark, self.folder, name)
 
