@@ -724,3 +724,46 @@ APPROX_DISTINCT_RUNNERS = f"""WITH {CATALOGUE_CTES}
 SELECT h.venue, f.race_date, count(DISTINCT r.selection_id) AS distinct_runners
 FROM runners r JOIN header h USING (market_id) JOIN facts f USING (market_id)
 GROUP BY h.venue, f.race_date"""
+
+STREAM_NEW_RACES = """
+SELECT marketId AS market_id, min(seen_time) AS first_seen FROM market_catalogue GROUP BY marketId"""
+
+# Decision from the snapshots landed by the cut-off plus two minutes; a market
+# with none of those is decided on its earliest snapshot before the start.
+_LANDED_DECISION = """decision_time AS (
+  SELECT h.market_id, h.race_time,
+         coalesce(max(b.snapshot_time) FILTER (WHERE b.landed_time <= h.race_time + INTERVAL 1 MINUTE
+                                                 AND b.snapshot_time <= h.race_time - INTERVAL 1 MINUTE),
+                  min(b.snapshot_time) FILTER (WHERE b.landed_time <= h.race_time + INTERVAL 1 MINUTE),
+                  min(b.snapshot_time)) AS snapshot_time
+  FROM header h JOIN bk b USING (market_id)
+  WHERE h.race_time IS NOT NULL AND b.snapshot_time < h.race_time
+  GROUP BY h.market_id, h.race_time),"""
+
+_DECISION_START = PRICE_CTES.index("decision_time AS (")
+_DECISION_END = PRICE_CTES.index("decision AS (")
+LANDED_PREDICTION_CTES = (PREDICTION_CTES[:_DECISION_START] + _LANDED_DECISION + "\n"
+                          + PREDICTION_CTES[_DECISION_END:])
+
+STREAM_DECISIONS = f"WITH {LANDED_PREDICTION_CTES}\nSELECT market_id, snapshot_time FROM decision"
+
+CONTINUOUS_BETTING_STREAM = f"""WITH {LANDED_PREDICTION_CTES}
+SELECT bet_id, market_id, selection_id, strategy_subtype, stake, runner_odds, won, profit
+FROM settled_bets WHERE market_id IN {_GB_WIN}"""
+
+STREAM_SETTLEMENT = f"""WITH {PREDICTION_CTES}
+SELECT b.market_id, b.bet_id,
+       CASE WHEN w.result_time <= l.race_time + INTERVAL 45 MINUTE THEN b.won END AS won,
+       CASE WHEN w.result_time <= l.race_time + INTERVAL 45 MINUTE THEN b.profit END AS profit
+FROM settled_bets b JOIN ledger l USING (bet_id) LEFT JOIN winners w ON w.market_id = b.market_id"""
+
+STREAM_RUNNING_PNL = f"""WITH {PREDICTION_CTES},
+win AS (
+  SELECT time_bucket(INTERVAL 15 MINUTE, timezone('UTC', placed_time)) AS ws, count(*) AS bets,
+         CAST(sum(stake) AS DECIMAL(10,2)) AS stake,
+         CAST(coalesce(sum(profit), 0) AS DECIMAL(10,2)) AS settled_profit
+  FROM settled_bets GROUP BY ws)
+SELECT timezone('UTC', ws) AS window_start, bets, stake, settled_profit,
+       CAST(sum(settled_profit) OVER (ORDER BY ws ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            AS DECIMAL(10,2)) AS cumulative_profit
+FROM win"""
