@@ -2,11 +2,11 @@
 snapshot, and race winners.
 
 The price book is the largest table, and one abandoned market may hold a
-large share of its rows.  So every per-market choice is a hash aggregate over
-snapshot-level keys only (the nested runners column is pruned from that
-scan).  Partial aggregation collapses a hot market's rows before the shuffle.
-Runner arrays are read only for the chosen snapshots, by a join on
-(market_id, snapshot_time), a key no market can skew.
+large share of its rows.  So no per-market choice uses a window over book
+rows: each is an aggregate keyed by the market, whose partial aggregation
+collapses a hot market's rows before the shuffle.  Reports that need only
+snapshot times read the keys (the Parquet scan prunes the nested runners);
+the runner-level pipeline reads the book once, in ``market_summary``.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trapline.sources.landing import explode_book_runners
-
 
 def _minutes(n) -> F.Column:
     return F.make_dt_interval(mins=F.lit(int(n)))
@@ -53,21 +51,75 @@ def decision_snapshot(book_keys: DataFrame, header: DataFrame, target_minutes: i
         F.col("p.s").alias("market_status"))
 
 
-def snapshot_runners(raw_book: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Runner entries of the chosen (market_id, snapshot_time) snapshots.
+def slim_runners(runners: F.Column) -> F.Column:
+    """Book entries reduced to what is read downstream: selection, status and
+    best back price (first ladder entry, NULL when the ladder is empty)."""
+    return F.transform(runners, lambda r: F.struct(
+        r["selectionId"].alias("selection_id"), r["status"].alias("runner_status"),
+        F.get(r["ex"]["availableToBack"], 0)["price"].alias("odds")))
+
+
+def market_summary(raw_book: DataFrame, race_times: DataFrame, target_minutes: int = 1
+                   ) -> DataFrame:
+    """One pass over the price book: per market, the latest status, the
+    decision snapshot (with its runners) and the first CLOSED snapshot (with
+    its runners).
 
-    The semi-join key includes the snapshot time, so a hot market is spread
-    over many keys; landed repeats of the snapshot and a selection listed twice
-    collapse to its first entry in book order.
+    The book joins the per-market start times (one row per market, which
+    adaptive execution broadcasts when small and otherwise splits skewed
+    partitions of), then a single aggregate on the market id picks the three
+    snapshots with max-by / min-by; partial aggregation keeps one candidate
+    per market per task, so a market polled thousands of times ships a
+    handful of rows into the shuffle.
     """
-    snaps = raw_book.select(F.col("marketId").alias("market_id"), "snapshot_time", "runners")
-    snaps = snaps.join(chosen.select("market_id", "snapshot_time"),
-                       ["market_id", "snapshot_time"], "left_semi")
-    e = explode_book_runners(snaps)
-    first = e.groupBy("market_id", "selection_id").agg(
-        F.min_by(F.struct("book_pos", "runner_status", "best_back"), F.col("book_pos")).alias("e"))
-    return first.select("market_id", "selection_id", "e.book_pos", "e.runner_status",
-                        F.col("e.best_back").alias("odds"))
+    b = raw_book.select(F.col("marketId").alias("market_id"), "snapshot_time",
+                        F.col("status").alias("market_status"),
+                        slim_runners(F.col("runners")).alias("runners"))
+    r = race_times.select("market_id", "race_time",
+                          (F.col("race_time") - _minutes(target_minutes)).alias("cutoff"))
+    k = b.join(r, "market_id", "left")
+    st = F.col("snapshot_time")
+    snap = F.struct(st.alias("t"), F.col("market_status").alias("s"), F.col("runners").alias("r"))
+    agg = k.groupBy("market_id").agg(
+        F.any_value("race_time").alias("race_time"),
+        F.max_by("market_status", st).alias("status"),
+        F.max_by(snap, F.when(st <= F.col("cutoff"), st)).alias("before_cutoff"),
+        F.min_by(snap, F.when(st < F.col("race_time"), st)).alias("first_before_start"),
+        F.min_by(F.struct(st.alias("t"), F.col("runners").alias("r")),
+                 F.when(F.col("market_status") == "CLOSED", st)).alias("first_closed"),
+    )
+    return agg.select("market_id", "race_time", "status",
+                      F.coalesce("before_cutoff", "first_before_start").alias("decision"),
+                      "first_closed")
+
+
+def summary_decisions(summary: DataFrame) -> DataFrame:
+    """decision_snapshot rows from the market summary."""
+    return summary.filter(F.col("decision").isNotNull()).select(
+        "market_id", "race_time", F.col("decision.t").alias("snapshot_time"),
+        F.col("decision.s").alias("market_status"))
+
+
+def _first_per_selection(entries: F.Column) -> F.Column:
+    """Entries of a snapshot keeping a selection's first listing only (a
+    snapshot lists at most a handful of runners)."""
+    return F.filter(entries, lambda x, i: F.forall(
+        F.slice(entries, 1, i), lambda y: y["selection_id"] != x["selection_id"]))
+
+
+def summary_entries(summary: DataFrame) -> DataFrame:
+    """Runner entries of each market's decision snapshot, first listing of a
+    selection kept."""
+    e = summary.filter(F.col("decision").isNotNull()).select(
+        "market_id", F.explode(_first_per_selection(F.col("decision.r"))).alias("e"))
+    return e.select("market_id", "e.selection_id", "e.runner_status", "e.odds")
+
+
+def summary_closed(summary: DataFrame) -> DataFrame:
+    """first_closed rows (result time and runners) from the market summary."""
+    return summary.filter(F.col("first_closed").isNotNull()).select(
+        "market_id", F.col("first_closed.t").alias("result_time"),
+        F.col("first_closed.r").alias("runners"))
 
 
 def runner_prices(runners: DataFrame, entries: DataFrame) -> DataFrame:
@@ -85,7 +137,8 @@ def first_closed(raw_book: DataFrame) -> DataFrame:
     aggregate carrying one array per market per map task into the shuffle.
     """
     closed = raw_book.filter(F.col("status") == "CLOSED").select(
-        F.col("marketId").alias("market_id"), "snapshot_time", "runners")
+        F.col("marketId").alias("market_id"), "snapshot_time",
+        slim_runners(F.col("runners")).alias("runners"))
     return closed.groupBy("market_id").agg(
         F.min_by(F.struct("snapshot_time", "runners"), F.col("snapshot_time")).alias("c")
     ).select("market_id", F.col("c.snapshot_time").alias("result_time"),
@@ -98,8 +151,8 @@ def race_winners(closed: DataFrame, runners: DataFrame, prices: DataFrame) -> Da
     decision time."""
     w = closed.select(
         "market_id", "result_time",
-        F.get(F.filter("runners", lambda r: r["status"] == "WINNER"), 0)
-        .getField("selectionId").alias("winner_selection_id"),
+        F.get(F.filter("runners", lambda r: r["runner_status"] == "WINNER"), 0)
+        .getField("selection_id").alias("winner_selection_id"),
     ).filter(F.col("winner_selection_id").isNotNull())
     names = runners.select("market_id", F.col("selection_id").alias("winner_selection_id"),
                            F.col("runner_name").alias("winner_name"))

@@ -92,7 +92,8 @@ class PandasScorer:
         from pyspark.ml.functions import predict_batch_udf
         _require(frame, self.features)
         udf = predict_batch_udf(self.make_predict, return_type=T.DoubleType(),
-                                batch_size=self.batch_size)
+                                batch_size=self.batch_size,
+                                input_tensor_shapes=[[len(self.features)]])
         cols = [F.coalesce(F.col(c).cast("double"), F.lit(self.fill)) for c in self.features]
         return frame.withColumn(output, udf(F.array(*cols)))
 

@@ -31,7 +31,8 @@ class Landed:
 
     # Intermediates a multi-output run reuses; checkpointing them once cuts the
     # lineage back to the raw book, so every sink reads the checkpoint.
-    SHARED = ("header", "runners", "prices", "winners", "predictions", "logged_bets")
+    SHARED = ("summary", "header", "runners", "prices", "winners", "predictions",
+              "logged_bets")
 
     def materialize(self, names=SHARED) -> "Landed":
         """Checkpoint the shared intermediates to the cluster's checkpoint folder
@@ -94,8 +95,16 @@ class Landed:
     def latest(self) -> DataFrame:
         return races.latest_catalogue(self.catalogue_rows)
 
+    @cached_property
+    def summary(self) -> DataFrame:
+        """Per-market status, decision snapshot and first closed snapshot from
+        one pass over the price book."""
+        return prices.market_summary(self.raw_book, self.latest.select("market_id", "race_time"),
+                                     self.config.target_minutes)
+
     @cached_property
     def header(self) -> DataFrame:
+        # status from the snapshot keys only: the scan prunes the runner arrays
         return races.race_header(self.latest, races.latest_status(self.book_keys))
 
     @cached_property
@@ -121,11 +130,14 @@ class Landed:
     # ---- prices --------------------------------------------------------------
     @cached_property
     def decisions(self) -> DataFrame:
-        return prices.decision_snapshot(self.book_keys, self.header, self.config.target_minutes)
+        """The decision snapshot from snapshot keys only (no runner arrays);
+        the runner-level pipeline takes the same snapshot from the summary."""
+        return prices.decision_snapshot(self.book_keys, self.latest.select("market_id", "race_time"),
+                                        self.config.target_minutes)
 
     @cached_property
     def decision_entries(self) -> DataFrame:
-        return prices.snapshot_runners(self.raw_book, self.decisions)
+        return prices.summary_entries(self.summary)
 
     @cached_property
     def prices(self) -> DataFrame:
@@ -133,7 +145,8 @@ class Landed:
 
     @cached_property
     def winners(self) -> DataFrame:
-        return prices.race_winners(prices.first_closed(self.raw_book), self.runners, self.prices)
+        return prices.race_winners(prices.summary_closed(self.summary), self.runners,
+                                   self.prices)
 
     @cached_property
     def attached(self) -> DataFrame:
