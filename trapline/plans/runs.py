@@ -19,8 +19,8 @@ from trapline.operators import races, settlement, tables
 from trapline.operators.settlement import SETTLED_BET_COLUMNS
 from trapline.plans.landed import Landed
 from trapline.session import output_root
-from trapline.sources.sinks import TableSet, first_write_wins, write_csv, write_json_lines, \
-    write_quarantine
+from trapline.sources.sinks import TableSet, first_write_wins, read_csv, read_json_lines, \
+    write_csv, write_json_lines, write_quarantine
 from trapline.operators import prices as price_ops
 
 LEDGER_COLUMNS = ["bet_id", "market_id", "selection_id", "runner_name", "runner_odds", "trap",
@@ -164,10 +164,10 @@ def export_logs(spark: SparkSession, folder: str, out: str | None = None,
         path = f"{out}/{log}"
         if log.endswith("_json"):
             write_json_lines(df, path)
-            back = spark.read.schema(df.schema).json(path)
+            back = read_json_lines(spark, path, df.schema)
         else:
             write_csv(df, path)
-            back = spark.read.schema(df.schema).option("header", True).csv(path)
+            back = read_csv(spark, path, df.schema)
         counts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(log).alias("log"), "rows"))
     if not counts:

@@ -26,12 +26,30 @@ def write_quarantine(spark: SparkSession, source_folder: str, name: str, rows: D
     return path
 
 
+# Timestamps keep their microseconds in text logs (Spark's default text format
+# stops at milliseconds).
+TEXT_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").json(path)
+    df.write.mode("overwrite").option("timestampFormat", TEXT_TIMESTAMP).json(path)
+
+
+def read_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
+    return spark.read.schema(schema).option("timestampFormat", TEXT_TIMESTAMP).json(path)
+
+
+# CSV keeps spaces around values (runner names can end in spaces), and a header.
+CSV_OPTIONS = {"header": "true", "timestampFormat": TEXT_TIMESTAMP,
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
 def _new_version() -> str:
