@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trapline.operators import features as feat
 from trapline.operators import races, reports, scoring, tables
-from trapline.plans.landed import Landed
+from trapline.plans.landed import Landed, landed
 from trapline.sources import landing
 from trapline.session import output_root, shared_dir
 from trapline.sources.sinks import write_quarantine
@@ -29,7 +29,7 @@ DEFAULT_AS_OF = dt.datetime(2025, 11, 14, 12, 0, tzinfo=UTC)
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Typed catalogue rows, one per market and scan; rows whose start time
     does not parse are kept and also written to a quarantine."""
-    d = Landed(spark, folder)
+    d = landed(spark, folder)
     write_quarantine(spark, folder, "catalogue_start_time",
                      landing.unparsed_start_times(d.catalogue))
     return d.catalogue
@@ -37,60 +37,60 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_market_book(spark: SparkSession, folder: str) -> DataFrame:
     """One row per runner entry of each distinct price snapshot."""
-    return landing.read_market_book(Landed(spark, folder).raw_book)
+    return landing.read_market_book(landed(spark, folder).raw_book)
 
 
 def ingest_prediction_logs(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).predictions
+    return landed(spark, folder).predictions
 
 
 def first_write_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.first_write_predictions(Landed(spark, folder).prediction_rows)
+    return landing.first_write_predictions(landed(spark, folder).prediction_rows)
 
 
 def ingest_bet_logs(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).logged_bets
+    return landed(spark, folder).logged_bets
 
 
 # ---- races -------------------------------------------------------------------
 def race_header(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).header
+    return landed(spark, folder).header
 
 
 def extract_distance(spark: SparkSession, folder: str) -> DataFrame:
-    return races.extract_distance(Landed(spark, folder).header)
+    return races.extract_distance(landed(spark, folder).header)
 
 
 def classify_grade(spark: SparkSession, folder: str) -> DataFrame:
-    return races.classify_grade(Landed(spark, folder).header)
+    return races.classify_grade(landed(spark, folder).header)
 
 
 def resolve_trap(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).runners
+    return landed(spark, folder).runners
 
 
 def race_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    return races.race_calendar(Landed(spark, folder).header)
+    return races.race_calendar(landed(spark, folder).header)
 
 
 def flatten_runners(spark: SparkSession, folder: str) -> DataFrame:
-    d = Landed(spark, folder)
+    d = landed(spark, folder)
     return races.flatten_runners(d.runners, d.header, d.config)
 
 
 def sport_markets(spark: SparkSession, folder: str) -> DataFrame:
-    d = Landed(spark, folder)
+    d = landed(spark, folder)
     return races.sport_markets(d.latest, d.event_types)
 
 
 def track_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    d = Landed(spark, folder)
+    d = landed(spark, folder)
     return races.track_lookup(d.header, d.tracks)
 
 
 def upcoming_races(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
                    hours: float = 24, countries=("GB",), limit: int | None = None) -> DataFrame:
-    d = Landed(spark, folder)
+    d = landed(spark, folder)
     return races.upcoming_races(d.header, d.latest, d.event_types, as_of, hours, countries, limit)
 
 
@@ -98,7 +98,7 @@ def discover_races(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAUL
                    interval_minutes: int = 15) -> DataFrame:
     """The races one scan at ``as_of`` schedules: upcoming GB greyhound WIN
     races in the next interval, over the catalogue landed by then."""
-    d = Landed(spark, folder)
+    d = landed(spark, folder)
     write_quarantine(spark, folder, "catalogue_start_time",
                      landing.unparsed_start_times(d.catalogue))
     rows = d.catalogue_rows.filter(F.col("seen_time") <= F.lit(as_of).cast("timestamp"))
@@ -110,30 +110,30 @@ def discover_races(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAUL
 
 # ---- prices ----------------------------------------------------------------------
 def decision_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).decisions
+    return landed(spark, folder).decisions
 
 
 def runner_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).prices
+    return landed(spark, folder).prices
 
 
 def attach_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).attached.select(
+    return landed(spark, folder).attached.select(
         "market_id", "selection_id", "odds", "calibrated_prob", "base_prob", "prediction_time")
 
 
 def race_winners(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).winners
+    return landed(spark, folder).winners
 
 
 # ---- features ---------------------------------------------------------------------
 def feature_frame(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).features
+    return landed(spark, folder).features
 
 
 def race_context(spark: SparkSession, folder: str) -> DataFrame:
     """Race context of every market that has a decision snapshot."""
-    d = Landed(spark, folder)
+    d = landed(spark, folder)
     return d.decisions.select("market_id").join(d.facts, "market_id", "left").select(
         "market_id",
         F.upper(F.substring("venue", 1, 4)).alias("venue_abbr"),
@@ -142,186 +142,186 @@ def race_context(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def field_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.runner_features(Landed(spark, folder).features, feat.FIELD_STATS)
+    return feat.runner_features(landed(spark, folder).features, feat.FIELD_STATS)
 
 
 def odds_transforms(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.runner_features(Landed(spark, folder).features, feat.ODDS_TRANSFORMS)
+    return feat.runner_features(landed(spark, folder).features, feat.ODDS_TRANSFORMS)
 
 
 def odds_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.runner_features(Landed(spark, folder).features, feat.ODDS_RANK)
+    return feat.runner_features(landed(spark, folder).features, feat.ODDS_RANK)
 
 
 def odds_differentials(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.runner_features(Landed(spark, folder).features, feat.ODDS_DIFFERENTIALS)
+    return feat.runner_features(landed(spark, folder).features, feat.ODDS_DIFFERENTIALS)
 
 
 def second_favorite(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.runner_features(Landed(spark, folder).features, feat.SECOND_FAVORITE)
+    return feat.runner_features(landed(spark, folder).features, feat.SECOND_FAVORITE)
 
 
 def market_structure(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.runner_features(Landed(spark, folder).features, feat.MARKET_STRUCTURE)
+    return feat.runner_features(landed(spark, folder).features, feat.MARKET_STRUCTURE)
 
 
 def competitive_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.runner_features(Landed(spark, folder).features, feat.COMPETITIVE_FLAGS)
+    return feat.runner_features(landed(spark, folder).features, feat.COMPETITIVE_FLAGS)
 
 
 def box_features(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.runner_features(Landed(spark, folder).features, feat.BOX_FEATURES)
+    return feat.runner_features(landed(spark, folder).features, feat.BOX_FEATURES)
 
 
 def prediction_records(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).records
+    return landed(spark, folder).records
 
 
 # ---- strategy ------------------------------------------------------------------------
 def top_pick(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).picks
+    return landed(spark, folder).picks
 
 
 def classify_pick(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).classified
+    return landed(spark, folder).classified
 
 
 def opportunities(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).opportunities
+    return landed(spark, folder).opportunities
 
 
 def bet_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).ledger
+    return landed(spark, folder).ledger
 
 
 def race_decisions(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).race_decisions
+    return landed(spark, folder).race_decisions
 
 
 # ---- settlement ---------------------------------------------------------------------
 def settle_races(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).settled_races
+    return landed(spark, folder).settled_races
 
 
 def settle_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).settled_predictions
+    return landed(spark, folder).settled_predictions
 
 
 def settle_bets(spark: SparkSession, folder: str) -> DataFrame:
     from trapline.operators.settlement import SETTLED_BET_COLUMNS
-    return Landed(spark, folder).settled_bets.select(*SETTLED_BET_COLUMNS)
+    return landed(spark, folder).settled_bets.select(*SETTLED_BET_COLUMNS)
 
 
 def settle_logged_bets(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).settled_logged_bets.drop("placed_time")
+    return landed(spark, folder).settled_logged_bets.drop("placed_time")
 
 
 # ---- analysis -------------------------------------------------------------------------
 def predictions_with_results(spark: SparkSession, folder: str) -> DataFrame:
-    d = Landed(spark, folder)
+    d = landed(spark, folder)
     return reports.predictions_with_results(d.records, d.settled_predictions)
 
 
 def grid_search_data(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).grid
+    return landed(spark, folder).grid
 
 
 def betting_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.betting_performance(Landed(spark, folder).settled_bets)
+    return reports.betting_performance(landed(spark, folder).settled_bets)
 
 
 def session_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).session_stats
+    return landed(spark, folder).session_stats
 
 
 def ledger_summary(spark: SparkSession, folder: str) -> DataFrame:
-    d = Landed(spark, folder)
+    d = landed(spark, folder)
     return reports.ledger_summary(d.race_decisions, d.settled_bets)
 
 
 def overall_roi(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.overall_roi(Landed(spark, folder).settled_logged_bets)
+    return reports.overall_roi(landed(spark, folder).settled_logged_bets)
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
-    d = Landed(spark, folder)
+    d = landed(spark, folder)
     return reports.table_counts(d.conformed, d.ledger, d.settled_races)
 
 
 def venue_grade_win_rate(spark: SparkSession, folder: str, settled_only: bool = False
                          ) -> DataFrame:
-    return reports.venue_grade_win_rate(Landed(spark, folder).grid, settled_only=settled_only)
+    return reports.venue_grade_win_rate(landed(spark, folder).grid, settled_only=settled_only)
 
 
 def odds_band_profit(spark: SparkSession, folder: str, settled_only: bool = False) -> DataFrame:
-    return reports.bet_segment_profit(Landed(spark, folder).grid, True, settled_only=settled_only)
+    return reports.bet_segment_profit(landed(spark, folder).grid, True, settled_only=settled_only)
 
 
 def venue_grade_profit(spark: SparkSession, folder: str, settled_only: bool = False
                        ) -> DataFrame:
-    return reports.bet_segment_profit(Landed(spark, folder).grid, False,
+    return reports.bet_segment_profit(landed(spark, folder).grid, False,
                                       settled_only=settled_only)
 
 
 def venue_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.venue_performance(Landed(spark, folder).settled_bets)
+    return reports.venue_performance(landed(spark, folder).settled_bets)
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    d = Landed(spark, folder)
+    d = landed(spark, folder)
     return reports.threshold_sweep(d.settled_bets, spark, d.config.thresholds)
 
 
 def best_threshold(spark: SparkSession, folder: str, min_bets: int = 5) -> DataFrame:
-    d = Landed(spark, folder)
+    d = landed(spark, folder)
     return reports.best_threshold(d.settled_bets, min_bets, d.config.thresholds)
 
 
 def strategy_grid(spark: SparkSession, folder: str, min_rows: int = 1) -> DataFrame:
     """Grid search over every race's top pick staked flat at decision odds."""
-    d = Landed(spark, folder)
+    d = landed(spark, folder)
     return reports.strategy_grid(d.top_pick_bets, d.config.thresholds, min_rows)
 
 
 def top_strategies(spark: SparkSession, folder: str, min_rows: int = 20) -> DataFrame:
-    d = Landed(spark, folder)
+    d = landed(spark, folder)
     return reports.top_strategies(reports.strategy_grid(d.top_pick_bets, d.config.thresholds),
                                   10, min_rows)
 
 
 def calibration_table(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.calibration_table(Landed(spark, folder).settled_runner_rows)
+    return reports.calibration_table(landed(spark, folder).settled_runner_rows)
 
 
 def bankroll_flags(spark: SparkSession, folder: str, start_bankroll: float = 1000.0
                    ) -> DataFrame:
-    return reports.bankroll_flags(Landed(spark, folder).settled_logged_bets, start_bankroll)
+    return reports.bankroll_flags(landed(spark, folder).settled_logged_bets, start_bankroll)
 
 
 def recent_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.recent_predictions(Landed(spark, folder).records)
+    return reports.recent_predictions(landed(spark, folder).records)
 
 
 def missed_opportunities(spark: SparkSession, folder: str, min_prob: float = 0.0) -> DataFrame:
-    d = Landed(spark, folder)
+    d = landed(spark, folder)
     return reports.missed_opportunities(d.grid, d.ledger, min_prob)
 
 
 # ---- stored tables -------------------------------------------------------------------------
 def upsert_races(spark: SparkSession, folder: str) -> DataFrame:
-    d = Landed(spark, folder)
+    d = landed(spark, folder)
     return tables.upsert_races(d.catalogue_rows, d.book_keys)
 
 
 def conform_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return Landed(spark, folder).conformed
+    return landed(spark, folder).conformed
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Rows breaking the stored tables' rules, one row per (row, rule); the
     offending rows are written to a quarantine and the passing ones to the
     stored tables."""
-    d = Landed(spark, folder)
+    d = landed(spark, folder)
     pv = tables.prediction_violations(d.conformed, d.records)
     bv = tables.bet_violations(d.logged_bets, d.header)
     out = pv.unionByName(bv)
@@ -337,7 +337,7 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 def cascade_delete(spark: SparkSession, folder: str, purge=("1.219000001",)) -> DataFrame:
     """Purge races (default: the abandoned market) with their bets; the purged
     races table is written, predictions are left as they are."""
-    d = Landed(spark, folder)
+    d = landed(spark, folder)
     p = spark.createDataFrame([(m,) for m in purge], "market_id string")
     bets, race_rows = tables.cascade_delete(d.ledger, d.settled_races, p)
     race_rows.write.mode("overwrite").parquet(f"{output_root(spark, folder, 'purged')}/races")
@@ -350,7 +350,7 @@ DEFAULT_CLOSED_AT = dt.datetime(2026, 1, 1, 0, 0, tzinfo=UTC)
 
 def close_sessions(spark: SparkSession, folder: str, closed_at: dt.datetime = DEFAULT_CLOSED_AT
                    ) -> DataFrame:
-    d = Landed(spark, folder)
+    d = landed(spark, folder)
     return tables.close_sessions(d.run_sessions, d.session_stats, closed_at)
 
 
@@ -361,14 +361,14 @@ DEFAULT_SPLIT = dt.datetime(2025, 12, 1, 0, 0, tzinfo=UTC)
 
 def score_base(spark: SparkSession, folder: str) -> DataFrame:
     """Base-model win probability of every priced runner."""
-    f = Landed(spark, folder).features
+    f = landed(spark, folder).features
     return scoring.BASE_MODEL.score(f, "base_prob").select(
         "market_id", "selection_id", "base_prob")
 
 
 def score_calibrated(spark: SparkSession, folder: str) -> DataFrame:
     """Calibrated-model probability: a second classifier on the same features."""
-    f = Landed(spark, folder).features
+    f = landed(spark, folder).features
     return scoring.CALIBRATED_MODEL.score(f, "calibrated_prob").select(
         "market_id", "selection_id", "calibrated_prob")
 
@@ -381,7 +381,7 @@ def score_user_model(spark: SparkSession, folder: str, model=None) -> DataFrame:
         model = scoring.PandasScorer(
             scoring.logistic_predict_fn(tuple(scoring.BASE_MODEL.weights[n] for n in names),
                                         scoring.BASE_MODEL.intercept), names)
-    f = Landed(spark, folder).features
+    f = landed(spark, folder).features
     return model.score(f, "user_prob").select("market_id", "selection_id", "user_prob")
 
 
@@ -392,13 +392,13 @@ def _model_rows(d: Landed) -> DataFrame:
 def train_win_model(spark: SparkSession, folder: str, split_time: dt.datetime = DEFAULT_SPLIT
                     ) -> DataFrame:
     shared_dir(spark)
-    return scoring.train_win_model(_model_rows(Landed(spark, folder)), split_time)
+    return scoring.train_win_model(_model_rows(landed(spark, folder)), split_time)
 
 
 def fit_calibrator(spark: SparkSession, folder: str, split_time: dt.datetime = DEFAULT_SPLIT
                    ) -> DataFrame:
     shared_dir(spark)
-    d = Landed(spark, folder)
+    d = landed(spark, folder)
     rows = d.records.join(d.settled_predictions.select("market_id", "selection_id", "won"),
                           ["market_id", "selection_id"]).filter(
         F.col("won").isNotNull() & F.col("win_probability_raw").isNotNull()).select(
@@ -408,11 +408,11 @@ def fit_calibrator(spark: SparkSession, folder: str, split_time: dt.datetime = D
 
 
 def approx_odds_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    d = Landed(spark, folder)
+    d = landed(spark, folder)
     return scoring.approx_odds_quantiles(d.prices, d.grades)
 
 
 def approx_distinct_runners(spark: SparkSession, folder: str) -> DataFrame:
-    d = Landed(spark, folder)
+    d = landed(spark, folder)
     runners = races.flatten_runners(d.runners, d.header, d.config)
     return scoring.approx_distinct_runners(runners, d.facts)
