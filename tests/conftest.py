@@ -15,8 +15,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from trapline.session import build_session  # noqa: E402
-
 
 def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
@@ -24,6 +22,7 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from trapline.session import build_session
     scratch = tempfile.mkdtemp(prefix="run-tests-")
     s = build_session("local[4]", app="trapline-tests", shuffle_partitions=4,
                       extra={"spark.local.dir": scratch})
