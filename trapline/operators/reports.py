@@ -352,3 +352,35 @@ def top_strategies(grid: DataFrame, n: int = 10, min_rows: int = 20) -> DataFram
     return top.join(F.broadcast(counts), "_k").withColumn("rank", F.row_number().over(w)).select(
         "rank", "threshold", *GRID_DIMENSIONS, "grouping_id", "bets", "wins", "total_staked",
         "total_profit", "roi_pct", "profitable_cells", "cells_above_10pct", "cells")
+
+
+def box_bias_by_track(prices: DataFrame, winners: DataFrame, header: DataFrame,
+                      tracks: DataFrame) -> DataFrame:
+    """Win rate and flat-stake return of each trap at each venue, beside the
+    track's geometry (run-up, first-bend tightness, width).
+
+    Runners of settled races at decision-time odds; one unit on every priced
+    runner returns odds - 1 on a win and -1 otherwise.  Aggregated per (venue,
+    trap) first, then the fixed track dimension is broadcast onto the few
+    resulting rows.
+    """
+    from trapline.functions.parsing import venue_key
+    w = winners.select("market_id", "winner_selection_id")
+    v = header.select("market_id", "venue")
+    r = prices.filter(F.col("trap").isNotNull()).join(w, "market_id").join(v, "market_id")
+    won = F.col("selection_id") == F.col("winner_selection_id")
+    flat = F.when(F.col("odds").isNull(), None).when(won, F.col("odds") - 1).otherwise(-1.0)
+    agg = r.groupBy("venue", "trap").agg(
+        F.count(F.lit(1)).alias("runners"),
+        F.count_if(won).alias("wins"),
+        F.count("odds").alias("priced"),
+        F.sum(flat).alias("flat_return"))
+    t = tracks.select("track_name", "track_id", "runup_index", "first_bend_tightness_index",
+                      "width_first_bend_index")
+    out = agg.withColumn("track_name", venue_key(F.col("venue"))).join(
+        F.broadcast(t), "track_name", "left")
+    return out.select(
+        "venue", "track_id", "runup_index", "first_bend_tightness_index",
+        "width_first_bend_index", "trap", "runners", "wins",
+        (F.col("wins") / F.col("runners")).alias("win_rate"),
+        _pct(F.col("flat_return"), F.col("priced").cast("double")).alias("flat_roi_pct"))

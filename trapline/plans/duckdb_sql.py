@@ -767,3 +767,16 @@ SELECT timezone('UTC', ws) AS window_start, bets, stake, settled_profit,
        CAST(sum(settled_profit) OVER (ORDER BY ws ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
             AS DECIMAL(10,2)) AS cumulative_profit
 FROM win"""
+
+BOX_BIAS_BY_TRACK = f"""WITH {PRICE_CTES},
+r AS (SELECT h.venue, p.trap, p.odds, p.selection_id = w.winner_selection_id AS won
+      FROM prices p JOIN winners w USING (market_id) JOIN header h USING (market_id)
+      WHERE p.trap IS NOT NULL),
+a AS (SELECT venue, trap, count(*) AS runners, count(*) FILTER (WHERE won) AS wins,
+             count(odds) AS priced,
+             sum(CASE WHEN odds IS NULL THEN NULL WHEN won THEN odds - 1 ELSE -1.0 END) AS flat
+      FROM r GROUP BY venue, trap)
+SELECT a.venue, t.track_id, t.runup_index, t.first_bend_tightness_index,
+       t.width_first_bend_index, a.trap, a.runners, a.wins, a.wins / a.runners AS win_rate,
+       CASE WHEN a.priced <> 0 THEN 100.0 * a.flat / a.priced END AS flat_roi_pct
+FROM a LEFT JOIN tracks t ON t.track_name = replace(a.venue, ' ', '')"""

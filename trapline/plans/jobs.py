@@ -416,3 +416,9 @@ def approx_distinct_runners(spark: SparkSession, folder: str) -> DataFrame:
     d = landed(spark, folder)
     runners = races.flatten_runners(d.runners, d.header, d.config)
     return scoring.approx_distinct_runners(runners, d.facts)
+
+
+def box_bias_by_track(spark: SparkSession, folder: str) -> DataFrame:
+    """Trap win rates and flat returns per venue with the track's geometry."""
+    d = landed(spark, folder)
+    return reports.box_bias_by_track(d.prices, d.winners, d.header, d.tracks)

@@ -66,7 +66,18 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def _fingerprint(source_dir: str) -> str:
+    """The input folder's path, plus file names, sizes and modification times
+    when it is a local folder, so changed inputs never reuse old outputs."""
+    parts = [source_dir.rstrip("/")]
+    if os.path.isdir(source_dir):
+        for name in sorted(os.listdir(source_dir)):
+            st = os.stat(os.path.join(source_dir, name))
+            parts.append(f"{name}:{st.st_size}:{st.st_mtime_ns}")
+    return "|".join(parts)
+
+
 def output_root(spark: SparkSession, source_dir: str, job: str) -> str:
     """Folder for one job's outputs over one input folder, under shared_dir."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(_fingerprint(source_dir).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/trapline/{tag}/{job}"
