@@ -52,6 +52,15 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict,
+               mode: str = "append", batch_size: int = 10000) -> None:
+    """Append a table to a relational database through the user's own JDBC
+    driver (on the cluster's class path).  Each partition writes in batches
+    over its own connection; merge rules (first write wins) are applied
+    before, with ``first_write_wins`` against the rows already there."""
+    df.write.mode(mode).option("batchsize", batch_size).jdbc(url, table, properties=properties)
+
+
 def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
