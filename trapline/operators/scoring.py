@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -155,16 +156,18 @@ def train_win_model(rows: DataFrame, split_time: dt.datetime, reg: float = 0.001
     """Fit a logistic regression on races before ``split_time`` and score the
     later ones, normalising probabilities within each race.
 
-    The training set is checkpointed to the shared checkpoint folder before
-    the iterative fit, so each iteration reads it rather than recomputing the
-    pipeline, and a lost executor recomputes from the checkpoint.
+    The training set is checkpointed to the shared checkpoint folder and kept
+    in memory for the iterative fit: iterations read it rather than
+    recomputing the pipeline, and a lost executor recomputes from the
+    checkpoint.
     """
     from pyspark.ml.classification import LogisticRegression
     split = F.lit(split_time).cast("timestamp")
     train = _assembled(rows.filter(F.col("race_time") < split)).select(
-        "features", "label").checkpoint()
+        "features", "label").checkpoint().persist(StorageLevel.MEMORY_AND_DISK)
     model = LogisticRegression(regParam=reg, elasticNetParam=0.0, maxIter=100,
                                standardization=True).fit(train)
+    train.unpersist()
     test = _assembled(rows.filter(F.col("race_time") >= split))
     scored = MLlibScorer(model).score(test, "raw_prob")
     total = F.sum("raw_prob").over(Window.partitionBy("market_id"))
@@ -182,8 +185,10 @@ def fit_calibrator(rows: DataFrame, split_time: dt.datetime) -> DataFrame:
     split = F.lit(split_time).cast("timestamp")
     r = rows.select("market_id", "selection_id", "race_time",
                     F.col("base").alias("x"), F.col("won").cast("double").alias("label"))
-    train = r.filter(F.col("race_time") < split).select("x", "label").checkpoint()
+    train = r.filter(F.col("race_time") < split).select("x", "label").checkpoint().persist(
+        StorageLevel.MEMORY_AND_DISK)
     model = IsotonicRegression(featuresCol="x", labelCol="label", isotonic=True).fit(train)
+    train.unpersist()
     later = r.filter(F.col("race_time") >= split)
     return model.transform(later).select(
         "market_id", "selection_id",

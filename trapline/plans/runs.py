@@ -156,10 +156,18 @@ def export_logs(spark: SparkSession, folder: str, out: str | None = None,
         "predictions_csv": d.records,
         "bets_csv": bets,
     }
+    # One job counts the four distinct sources; empty logs are not written.
+    distinct = {"races": sources["races_json"], "runners": sources["runners_json"],
+                "predictions": d.records, "bets": bets}
+    sizes = None
+    for name, df in distinct.items():
+        c = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("source"), "n")
+        sizes = c if sizes is None else sizes.unionByName(c)
+    size = {r["source"]: r["n"] for r in sizes.collect()}
     counts = []
     for log in LOGS:
         df = sources[log]
-        if df.isEmpty():
+        if size[log.rsplit("_", 1)[0]] == 0:
             continue
         path = f"{out}/{log}"
         if log.endswith("_json"):
