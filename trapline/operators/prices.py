@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trapline.functions.skew import salted_join
+
 
 def _minutes(n) -> F.Column:
     return F.make_dt_interval(mins=F.lit(int(n)))
@@ -31,7 +33,7 @@ def decision_snapshot(book_keys: DataFrame, header: DataFrame, target_minutes: i
     races = header.filter(F.col("race_time").isNotNull()).select(
         "market_id", "race_time",
         (F.col("race_time") - _minutes(target_minutes)).alias("cutoff"))
-    k = book_keys.join(races, "market_id")
+    k = salted_join(book_keys, races, ["market_id"], "inner", F.col("snapshot_time"))
     st, cutoff, rt = F.col("snapshot_time"), F.col("cutoff"), F.col("race_time")
     snap = F.struct(st.alias("t"), F.col("market_status").alias("s"))
     if landed_lateness_minutes is None:
@@ -65,9 +67,10 @@ def market_summary(raw_book: DataFrame, race_times: DataFrame, target_minutes: i
     decision snapshot (with its runners) and the first CLOSED snapshot (with
     its runners).
 
-    The book joins the per-market start times (one row per market, which
-    adaptive execution broadcasts when small and otherwise splits skewed
-    partitions of), then a single aggregate on the market id picks the three
+    The book joins the per-market start times by a salted join (a hot
+    market's snapshots spread over buckets by snapshot time; adaptive
+    execution may still broadcast the start times when small), then a single
+    aggregate on the market id picks the three
     snapshots with max-by / min-by; partial aggregation keeps one candidate
     per market per task, so a market polled thousands of times ships a
     handful of rows into the shuffle.
@@ -77,7 +80,7 @@ def market_summary(raw_book: DataFrame, race_times: DataFrame, target_minutes: i
                         slim_runners(F.col("runners")).alias("runners"))
     r = race_times.select("market_id", "race_time",
                           (F.col("race_time") - _minutes(target_minutes)).alias("cutoff"))
-    k = b.join(r, "market_id", "left")
+    k = salted_join(b, r, ["market_id"], "left", F.col("snapshot_time"))
     st = F.col("snapshot_time")
     snap = F.struct(st.alias("t"), F.col("market_status").alias("s"), F.col("runners").alias("r"))
     agg = k.groupBy("market_id").agg(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trapline.functions.money import money, to_decimal
+from trapline.functions.skew import salted_join
 
 
 def upsert_races(catalogue_rows: DataFrame, book_keys: DataFrame) -> DataFrame:
@@ -22,14 +23,15 @@ def upsert_races(catalogue_rows: DataFrame, book_keys: DataFrame) -> DataFrame:
     An insert takes the earliest scan's name, venue and start; later scans
     change only ``status`` and ``updated_at``.  The status is the market's
     latest snapshot at or before its last update, an as-of pick done as a
-    per-market aggregate after an equi-join on the market id.
+    per-market aggregate after a salted equi-join on the market id.
     """
     first = catalogue_rows.groupBy("market_id").agg(
         F.min_by(F.struct("market_name", "venue", "race_time"), F.col("seen_time")).alias("f"),
         F.min("seen_time").alias("created_at"),
         F.max("seen_time").alias("updated_at"))
-    k = book_keys.select("market_id", "snapshot_time", "market_status").join(
-        first.select("market_id", "updated_at"), "market_id")
+    k = salted_join(book_keys.select("market_id", "snapshot_time", "market_status"),
+                    first.select("market_id", "updated_at"), ["market_id"], "inner",
+                    F.col("snapshot_time"))
     status = k.filter(F.col("snapshot_time") <= F.col("updated_at")).groupBy("market_id").agg(
         F.max_by("market_status", "snapshot_time").alias("status"))
     return first.join(status, "market_id", "left").select(
@@ -91,8 +93,9 @@ def _duplicate_bet_ids(logged: DataFrame) -> DataFrame:
 
 def passing_bets(logged: DataFrame, header: DataFrame) -> DataFrame:
     """Logged bets that break no rule: a known market and a unique bet id."""
-    return (logged.join(header.select("market_id"), "market_id", "left_semi")
-            .join(_duplicate_bet_ids(logged).select("bet_id"), "bet_id", "left_anti"))
+    return salted_join(logged.join(header.select("market_id"), "market_id", "left_semi"),
+                       _duplicate_bet_ids(logged).select("bet_id"), ["bet_id"], "left_anti",
+                       F.concat_ws("|", "market_id", "placed_time", "dump_name"))
 
 
 def bet_violations(logged: DataFrame, header: DataFrame) -> DataFrame:
@@ -105,7 +108,9 @@ def bet_violations(logged: DataFrame, header: DataFrame) -> DataFrame:
     """
     dup_ids = _duplicate_bet_ids(logged)
     known = header.select("market_id", F.lit(True).alias("_known"))
-    b = logged.join(dup_ids, "bet_id", "left").join(known, "market_id", "left")
+    b = salted_join(logged, dup_ids, ["bet_id"], "left",
+                    F.concat_ws("|", "market_id", "placed_time", "dump_name"))
+    b = b.join(known, "market_id", "left")
     rules = F.array_compact(F.array(
         F.when(F.col("market_id").isNull(), F.lit("market_missing")),
         F.when(F.col("market_id").isNotNull() & F.col("_known").isNull(), F.lit("unknown_race")),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapline.functions.parsing import iso_instant, naive_utc, nan_to_null
+from trapline.functions.skew import salted_join
 from trapline.sources import schemas
 
 
@@ -155,12 +156,13 @@ def first_write_predictions(rows: DataFrame) -> DataFrame:
 def ingest_bet_logs(raw: DataFrame) -> DataFrame:
     """Each session's last cumulative bet dump, which holds all its bets.
 
-    The per-session maximum is a tiny table (one row per session); adaptive
-    execution broadcasts it at run time, so a session holding most bets is
-    never funnelled into one task.
+    The per-session maximum is one row per session, joined back with a
+    salted semi-join, so a session whose last dump holds most bets is spread
+    over many tasks.
     """
     last = raw.groupBy("session_id").agg(F.max("dump_name").alias("dump_name"))
-    kept = raw.join(last, ["session_id", "dump_name"], "left_semi")
+    kept = salted_join(raw, last, ["session_id", "dump_name"], "left_semi",
+                       F.concat_ws("|", "bet_id", "market_id", "placed_time"))
     return kept.select(
         "session_id", "dump_name", "bet_id", "market_id", "selection_id",
         nan_to_null(F.col("runner_odds")).alias("runner_odds"),
