@@ -104,3 +104,20 @@ def test_first_write_wins_is_idempotent(spark, old, new):
     assert a == sorted(tuple(r) for r in twice.collect())
     assert len({k for k, _ in a}) == len(a)
     assert set(old) <= set(a)
+
+
+def test_strategy_grid_totals_match_brute_force(spark):
+    """The all-dimensions-rolled-up cell at each cut-off equals a direct
+    count over the population, for every population."""
+    from conftest import data_dir
+    from trapline.plans import jobs
+    from trapline.plans.landed import landed
+    folder = data_dir("odd")
+    for population in ("top_picks", "bets", "runners"):
+        grid = jobs.strategy_grid(spark, folder, population=population)
+        top = {r["threshold"]: (r["bets"], r["wins"])
+               for r in grid.filter(F.col("grouping_id") == 15).collect()}
+        rows = landed(spark, folder).grid_rows(population).collect()
+        for t, (n, w) in top.items():
+            sel = [r for r in rows if r["prob"] is not None and r["prob"] >= t - 1e-12]
+            assert n == len(sel) and w == sum(bool(r["won"]) for r in sel)

@@ -277,16 +277,19 @@ def best_threshold(spark: SparkSession, folder: str, min_bets: int = 5) -> DataF
     return reports.best_threshold(d.settled_bets, min_bets, d.config.thresholds)
 
 
-def strategy_grid(spark: SparkSession, folder: str, min_rows: int = 1) -> DataFrame:
-    """Grid search over every race's top pick staked flat at decision odds."""
+def strategy_grid(spark: SparkSession, folder: str, min_rows: int = 1,
+                  population: str = "top_picks") -> DataFrame:
+    """Grid search over a population of settled bets: by default every race's
+    top pick staked flat at decision odds; also 'bets' or 'runners'."""
     d = landed(spark, folder)
-    return reports.strategy_grid(d.top_pick_bets, d.config.thresholds, min_rows)
+    return reports.strategy_grid(d.grid_rows(population), d.config.thresholds, min_rows)
 
 
-def top_strategies(spark: SparkSession, folder: str, min_rows: int = 20) -> DataFrame:
+def top_strategies(spark: SparkSession, folder: str, min_rows: int = 20,
+                   population: str = "top_picks") -> DataFrame:
     d = landed(spark, folder)
-    return reports.top_strategies(reports.strategy_grid(d.top_pick_bets, d.config.thresholds),
-                                  10, min_rows)
+    return reports.top_strategies(
+        reports.strategy_grid(d.grid_rows(population), d.config.thresholds), 10, min_rows)
 
 
 def calibration_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -244,6 +244,41 @@ class Landed:
         return reports.session_stats(self.run_sessions, self.records, self.predictions,
                                      self.settled_bets)
 
+    @cached_property
+    def ledger_bet_rows(self) -> DataFrame:
+        """Settled ledger bets as grid-search rows (probability, stake, profit)."""
+        b = self.settled_bets.filter(F.col("won").isNotNull())
+        f = self.features.select("market_id", "selection_id", "field_size")
+        return b.join(f, ["market_id", "selection_id"], "left").select(
+            "market_id", "selection_id", "venue", "race_grade", "distance", "field_size",
+            F.col("win_probability").cast("double").alias("prob"), "won",
+            F.col("stake").cast("double").alias("stake"),
+            F.col("profit").cast("double").alias("profit"))
+
+    @cached_property
+    def runner_bet_rows(self) -> DataFrame:
+        """Every settled, priced runner with a logged probability as a flat
+        one-unit bet at decision odds."""
+        r = self.records.filter(F.col("odds").isNotNull() & F.col("win_probability").isNotNull())
+        w = self.winners.select("market_id", "winner_selection_id")
+        f = self.features.select("market_id", "selection_id", "field_size")
+        j = r.join(w, "market_id").join(f, ["market_id", "selection_id"], "left")
+        won = F.col("selection_id") == F.col("winner_selection_id")
+        return j.select(
+            "market_id", "selection_id", "venue", "race_grade", "distance", "field_size",
+            F.col("win_probability").alias("prob"), won.alias("won"), F.lit(1.0).alias("stake"),
+            F.when(won, F.col("odds") - 1).otherwise(F.lit(-1.0)).alias("profit"))
+
+    def grid_rows(self, population: str) -> DataFrame:
+        """Rows the strategy grid searches: 'top_picks' (each race's pick, one
+        unit at decision odds), 'bets' (settled ledger bets) or 'runners'
+        (every settled priced runner, one unit each)."""
+        rows = {"top_picks": lambda: self.top_pick_bets, "bets": lambda: self.ledger_bet_rows,
+                "runners": lambda: self.runner_bet_rows}
+        if population not in rows:
+            raise ValueError(f"population must be one of {sorted(rows)}")
+        return rows[population]()
+
     @cached_property
     def top_pick_bets(self) -> DataFrame:
         """Every race's settled top pick as a flat one-unit bet at decision odds,
