@@ -121,9 +121,3 @@ BOX_FEATURES = ["box_position_score", "box_inside", "box_middle", "box_outside"]
 def runner_features(frame: DataFrame, group: list[str]) -> DataFrame:
     """One feature group per runner, keyed by (market_id, selection_id)."""
     return frame.select("market_id", "selection_id", *group)
-
-
-def race_context(frame: DataFrame) -> DataFrame:
-    """One row per race: the race-level context columns."""
-    return frame.groupBy("market_id").agg(
-        *[F.any_value(c).alias(c) for c in RACE_CONTEXT])

@@ -113,10 +113,6 @@ def logistic_predict_fn(weights: tuple, intercept: float):
     return make
 
 
-def score_runners(frame: DataFrame, model, output: str) -> DataFrame:
-    return model.score(frame, output)
-
-
 # ---- stand-in model training ---------------------------------------------------
 MODEL_INPUTS = NUMERIC_FEATURES + ["market_share", "log_market_share", "unpriced", "withdrawn"]
 
