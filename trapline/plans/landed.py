@@ -25,6 +25,10 @@ from trapline.sources import landing
 class Landed:
     def __init__(self, spark: SparkSession, folder: str,
                  config: StrategyConfig = DEFAULT_CONFIG):
+        # Feed times are UTC instants; calendar fields, document names and
+        # time buckets are defined in UTC, so the session must read them so.
+        if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.config = config
