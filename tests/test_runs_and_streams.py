@@ -170,3 +170,15 @@ def test_approx_distinct_exact_for_small_groups(spark, folder):
     exact = {(r["venue"], r["race_date"]): r["n"] for r in runners.groupBy("venue", "race_date")
              .agg(F.countDistinct("selection_id").alias("n")).collect()}
     assert approx == exact
+
+
+def test_continuous_run_restart_adds_nothing(spark, folder, tmp_path):
+    from trapline.sources.sinks import TableSet
+    root = str(tmp_path / "cont")
+    a = _rows(streams.continuous_betting_stream(spark, folder, root=root))
+    store = TableSet(spark, f"{root}/tables")
+    before = {n: _rows(store.read(n)) for n in ("ledger", "races", "predictions")}
+    b = _rows(streams.continuous_betting_stream(spark, folder, root=root))
+    after = {n: _rows(store.read(n)) for n in ("ledger", "races", "predictions")}
+    assert a == b and before == after
+    assert len({r[0] for r in a}) == len(a)
