@@ -93,6 +93,7 @@ def market_summary(raw_book: DataFrame, race_times: DataFrame, target_minutes: i
     )
     return agg.select("market_id", "race_time", "status",
                       F.coalesce("before_cutoff", "first_before_start").alias("decision"),
+                      F.col("first_before_start").alias("opening"),
                       "first_closed")
 
 
@@ -118,6 +119,14 @@ def summary_entries(summary: DataFrame) -> DataFrame:
     return e.select("market_id", "e.selection_id", "e.runner_status", "e.odds")
 
 
+def summary_opening_entries(summary: DataFrame) -> DataFrame:
+    """Runner entries of each market's opening snapshot (its earliest before
+    the start), first listing of a selection kept."""
+    e = summary.filter(F.col("opening").isNotNull()).select(
+        "market_id", F.explode(_first_per_selection(F.col("opening.r"))).alias("e"))
+    return e.select("market_id", "e.selection_id", F.col("e.odds").alias("opening_odds"))
+
+
 def summary_closed(summary: DataFrame) -> DataFrame:
     """first_closed rows (result time and runners) from the market summary."""
     return summary.filter(F.col("first_closed").isNotNull()).select(

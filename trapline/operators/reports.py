@@ -384,3 +384,33 @@ def box_bias_by_track(prices: DataFrame, winners: DataFrame, header: DataFrame,
         "width_first_bend_index", "trap", "runners", "wins",
         (F.col("wins") / F.col("runners")).alias("win_rate"),
         _pct(F.col("flat_return"), F.col("priced").cast("double")).alias("flat_roi_pct"))
+
+
+# A runner whose price shortened by at least this share between the opening
+# and the decision snapshot is a steamer; one that lengthened by it, a drifter.
+PRICE_MOVE = 0.10
+
+
+def price_drift(prices: DataFrame, opening: DataFrame, winners: DataFrame,
+                move: float = PRICE_MOVE) -> DataFrame:
+    """Win rate and flat-stake return of steamers, drifters and stable
+    runners, by the move of the best back price from each race's opening
+    snapshot to its decision snapshot.  Settled races, runners priced at both
+    snapshots; aggregated to three rows."""
+    w = winners.select("market_id", "winner_selection_id")
+    r = (prices.filter(F.col("odds").isNotNull())
+         .join(opening.filter(F.col("opening_odds") > 0), ["market_id", "selection_id"])
+         .join(w, "market_id"))
+    change = F.col("odds") / F.col("opening_odds") - 1
+    movement = (F.when(change <= -move, "steamer").when(change >= move, "drifter")
+                .otherwise("stable"))
+    won = F.col("selection_id") == F.col("winner_selection_id")
+    a = r.withColumn("movement", movement).groupBy("movement").agg(
+        F.count(F.lit(1)).alias("runners"),
+        F.count_if(won).alias("wins"),
+        F.avg(change * 100).alias("mean_change_pct"),
+        F.sum(F.when(won, F.col("odds") - 1).otherwise(-1.0)).alias("flat_return"))
+    return a.select("movement", "runners", "wins",
+                    (F.col("wins") / F.col("runners")).alias("win_rate"), "mean_change_pct",
+                    _pct(F.col("flat_return"), F.col("runners").cast("double"))
+                    .alias("flat_roi_pct"))

@@ -780,3 +780,25 @@ SELECT a.venue, t.track_id, t.runup_index, t.first_bend_tightness_index,
        t.width_first_bend_index, a.trap, a.runners, a.wins, a.wins / a.runners AS win_rate,
        CASE WHEN a.priced <> 0 THEN 100.0 * a.flat / a.priced END AS flat_roi_pct
 FROM a LEFT JOIN tracks t ON t.track_name = replace(a.venue, ' ', '')"""
+
+PRICE_DRIFT = f"""WITH {PRICE_CTES},
+opening_time AS (
+  SELECT h.market_id, min(b.snapshot_time) AS snapshot_time
+  FROM header h JOIN bk b USING (market_id)
+  WHERE h.race_time IS NOT NULL AND b.snapshot_time < h.race_time
+  GROUP BY h.market_id),
+opening_entries AS (
+  SELECT e.market_id, e.r.selectionId AS selection_id, e.r.ex.availableToBack[1].price AS opening_odds
+  FROM book_entries e JOIN opening_time o USING (market_id, snapshot_time)
+  QUALIFY row_number() OVER (PARTITION BY e.market_id, e.r.selectionId ORDER BY e.book_pos) = 1),
+moves AS (
+  SELECT p.odds, p.odds / o.opening_odds - 1 AS change, p.selection_id = w.winner_selection_id AS won
+  FROM prices p JOIN opening_entries o USING (market_id, selection_id)
+  JOIN winners w USING (market_id)
+  WHERE p.odds IS NOT NULL AND o.opening_odds > 0)
+SELECT CASE WHEN change <= -0.1 THEN 'steamer' WHEN change >= 0.1 THEN 'drifter' ELSE 'stable' END
+         AS movement,
+       count(*) AS runners, count(*) FILTER (WHERE won) AS wins,
+       count(*) FILTER (WHERE won) / count(*) AS win_rate, avg(change * 100) AS mean_change_pct,
+       100.0 * sum(CASE WHEN won THEN odds - 1 ELSE -1.0 END) / count(*) AS flat_roi_pct
+FROM moves GROUP BY ALL"""

@@ -425,3 +425,11 @@ def box_bias_by_track(spark: SparkSession, folder: str) -> DataFrame:
     """Trap win rates and flat returns per venue with the track's geometry."""
     d = landed(spark, folder)
     return reports.box_bias_by_track(d.prices, d.winners, d.header, d.tracks)
+
+
+def price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Steamers against drifters: win rate and flat return by price movement
+    from the opening snapshot to the decision snapshot."""
+    from trapline.operators import prices as price_ops
+    d = landed(spark, folder)
+    return reports.price_drift(d.prices, price_ops.summary_opening_entries(d.summary), d.winners)
