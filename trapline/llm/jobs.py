@@ -12,6 +12,7 @@ from trapline.llm.decontamination import benchmark_overlaps
 from trapline.llm.language import fit_language_model, with_language
 from trapline.llm.lines import dedup_lines
 from trapline.llm.mixing import mix_sources, tempered_weights
+from trapline.llm.quality import fit_quality_model, with_quality
 from trapline.llm.simhash import near_duplicates
 
 
@@ -54,3 +55,13 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, interleaved by the square roots of their sources' sizes."""
     docs = read_table(spark, folder, "documents")
     return mix_sources(docs, tempered_weights(docs))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, by a model trained on the labelled
+    documents outside the held-out quarter."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = fit_quality_model(docs, labels.where(~held_out(F.col("doc_id"))))
+    return with_quality(docs.select("doc_id", "text"), model) \
+        .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                (F.col("score") >= 0.7).cast("int").alias("predicted"))
