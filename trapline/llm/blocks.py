@@ -15,12 +15,15 @@ def block_keys(value: Column, radius: int, blocks: int) -> Column:
     bits or fewer agree on at least ``blocks - radius`` whole blocks (the
     pigeonhole principle), so there is a key for each choice of that many
     blocks.  More blocks mean more keys, each shared by fewer chance values.
+    A key holds the number of its choice and the bits chosen.
     """
     edges = [64 * i // blocks for i in range(blocks + 1)]
-    masks = [((1 << (b - a)) - 1) << a for a, b in zip(edges, edges[1:])]
+    parts = [(F.shiftrightunsigned(value, a).bitwiseAND(F.lit((1 << (b - a)) - 1)), b - a)
+             for a, b in zip(edges, edges[1:])]
     keys = []
-    for n, chosen in enumerate(combinations(masks, blocks - radius)):
-        mask = sum(chosen)
-        signed = mask - (1 << 64) if mask >> 63 else mask
-        keys.append(F.xxhash64(F.lit(n), value.bitwiseAND(F.lit(signed))))
+    for n, chosen in enumerate(combinations(parts, blocks - radius)):
+        key = F.lit(n).cast("long")
+        for part, width in chosen:
+            key = F.shiftleft(key, width).bitwiseOR(part)
+        keys.append(key)
     return F.array(*keys)

@@ -1,15 +1,15 @@
 """Fuzzy line deduplication across a corpus, in built-in functions only.
 
-Lines are normalised (lower case, runs of other than letters and digits to one
-space).  Of each group of equal or nearly equal lines, the first occurrence in
+Lines are compared by their words in lower case, without punctuation.  Of each group of equal or nearly equal lines, the first occurrence in
 the corpus stays and the others go:
 
-1. equal normalised lines are one entry, made by a map-side aggregate, so a
-   line that fills a third of the corpus is one row afterwards;
+1. equal lines are one entry, made by a map-side aggregate, so a line that
+   fills a third of the corpus is one row afterwards;
 2. a SimHash of each line's words gives near lines near fingerprints.  Entries
    meet on blocks of equal bits (pigeonhole principle) and are candidates if
    at most ``radius`` bits differ;
-3. candidates are links if their edit similarity reaches ``similarity``;
+3. candidates are links if their edit similarity, counted in words, reaches
+   ``similarity``;
 4. connected groups are found in two passes.  The first links every entry of a
    block to the block's smallest one, which joins most of a large group with
    one row per entry.  The second compares all pairs of a block that are still
@@ -31,25 +31,36 @@ BROADCAST_BYTES = 32 << 20
 _LANES = 21
 _ONES = 1 | 1 << _LANES | 1 << 2 * _LANES
 _MOST_WORDS = 1 << (_LANES - 1)
+_TELLING = 4  # letters
 
 
-def normalised(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+def line_words(line: Column) -> Column:
+    """A line's words in lower case: its runs of letters and digits."""
+    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
+
+
+def spelled(words: Column) -> Column:
+    """One character for each word, so that an edit distance counts words."""
+    codes = F.transform(words, lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(0xD800 - 0x3400)) + 0x3400))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
 def _lines(rows: DataFrame) -> DataFrame:
-    """One row for each line with a letter or digit; ``pos`` counts from 0."""
+    """One row for each line with a word; ``pos`` counts from 0."""
     return rows.select("order", "row", F.posexplode(F.split("text", "\n")).alias("pos", "raw")) \
-        .select("order", "row", "pos", normalised(F.col("raw")).alias("norm")).where("norm != ''") \
-        .withColumn("line", F.xxhash64("norm"))
+        .select("order", "row", "pos", line_words(F.col("raw")).alias("words")).where(F.size("words") > 0) \
+        .withColumn("line", F.xxhash64("words"))
 
 
 def _with_simhash(lines: DataFrame) -> DataFrame:
-    """Each line's 63-bit SimHash: a bit is set if most word hashes have it.
+    """Each line's 63-bit SimHash: a bit is set if most of its words' hashes have
+    it.  After the first word, words of up to three letters do not count: they
+    are mostly function words, of which any two long lines share many.
 
-    Null for lines of over a million words, which only match equal lines.
+    Null for lines of over a million words, which match equal lines alone.
     """
-    words = lines.select("order", "row", "pos", "line", F.explode(F.split("norm", " ")).alias("word")) \
+    words = lines.select("order", "row", "pos", "line", F.posexplode("words").alias("at", "word")) \
+        .where((F.length("word") >= _TELLING) | (F.col("at") == 0)) \
         .withColumn("h", F.xxhash64("word"))
     lane = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(_ONES))).alias(f"s{k}")
             for k in range(_LANES)]
@@ -64,62 +75,73 @@ def _with_simhash(lines: DataFrame) -> DataFrame:
                           F.when(F.col("n") < _MOST_WORDS, bits).alias("simhash"))
 
 
-def _small_enough(df: DataFrame, listed: str) -> DataFrame:
-    """``df`` marked for broadcast if its rows and the entries of its array
-    column ``listed``, at 64 bytes each, are counted to fit."""
-    size = df.agg(F.sum(F.size(listed) + 1)).first()[0] or 0
-    return F.broadcast(df) if size * 64 <= BROADCAST_BYTES else df
+def _small_enough(df: DataFrame, size: Column) -> DataFrame:
+    """``df`` marked for broadcast if ``size``, the sum of its bytes, fits."""
+    return F.broadcast(df) if (df.agg(size).first()[0] or 0) <= BROADCAST_BYTES else df
+
+
+def _near_lines(found: DataFrame, radius: int, blocks: int) -> DataFrame:
+    """(key, simhash, line) of lines that have another line within the radius,
+    under each key where the two meet."""
+    keyed = found.where("simhash is not null").select("line", "simhash").dropDuplicates(["line"]) \
+        .select(F.explode(block_keys(F.col("simhash"), radius, blocks)).alias("key"), "simhash", "line")
+    # Most keys have one line.  They are sorted out by key alone.
+    shared = keyed.groupBy("key").count().where("count > 1").select("key").checkpoint()
+    met = keyed.join(_small_enough(shared, F.count("*") * 32), "key").checkpoint()
+    other = met.toDF("key", "near_simhash", "near_line")
+    near = (F.col("line") != F.col("near_line")) & _within(radius, "simhash", "near_simhash")
+    return met.join(other, (met.key == other.key) & near, "left_semi").checkpoint()
+
+
+def _within(radius: int, one: str, other: str) -> Column:
+    return F.bit_count(F.col(one).bitwiseXOR(F.col(other))) <= radius
 
 
-def _verified(pairs: DataFrame, entries: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
-    """The candidate pairs whose texts have the edit similarity."""
-    pairs = pairs.distinct().checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct() \
-        .join(entries, "line").select("line", "first.row", "first.pos").checkpoint()
-    places = _small_enough(wanted.groupBy("row").agg(
-        F.collect_list(F.struct("pos", "line")).alias("places")), "places")
-    texts = rows.join(places, "row") \
+def _texts(rows: DataFrame, found: DataFrame, lines: DataFrame) -> DataFrame:
+    """(line, spelled): the words of each of ``lines``."""
+    places = found.join(lines, "line").groupBy("line").agg(F.min(F.struct("row", "pos")).alias("p")) \
+        .groupBy("p.row").agg(F.collect_list(F.struct("p.pos", "line")).alias("places")).checkpoint()
+    return rows.join(_small_enough(places, F.sum(F.size("places") * 32 + 64)), "row") \
         .select(F.split("text", "\n").alias("lines"), F.explode("places").alias("p")) \
-        .select("p.line", normalised(F.get("lines", F.col("p.pos"))).alias("norm")) \
-        .dropDuplicates(["line"])
-    both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
-    longest = F.greatest(F.length("x"), F.length("y"))
-    edits = F.floor(longest * F.lit(1 - similarity) + F.lit(1e-9)).cast("int")
-    return both.where((F.abs(F.length("x") - F.length("y")) <= edits)
-                      & (F.levenshtein("x", "y") <= edits)).select("a", "b")
+        .select("p.line", spelled(line_words(F.get("lines", F.col("p.pos")))).alias("spelled")) \
+        .dropDuplicates(["line"]).checkpoint()
+
 
+def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The candidate pairs (a, b) whose texts have the edit similarity."""
+    both = pairs.distinct().join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b") \
+        .withColumn("most", F.floor(F.greatest(F.length("x"), F.length("y")) * F.lit(1 - similarity)
+                                    + F.lit(1e-9)).cast("int"))
+    return both.where("levenshtein(x, y, most) >= 0").select("a", "b")
 
-def line_groups(rows: DataFrame, entries: DataFrame, radius: int, blocks: int,
+
+def line_groups(rows: DataFrame, found: DataFrame, radius: int, blocks: int,
                 similarity: float) -> DataFrame:
     """(line, component) for lines that are linked to another line."""
-    keyed = entries.where("simhash is not null") \
-        .select(F.explode(block_keys(F.col("simhash"), radius, blocks)).alias("key"), "simhash", "line")
-    near = F.bit_count(F.col("simhash").bitwiseXOR(F.col("other"))) <= radius
-    smallest = keyed.groupBy("key").agg(F.min(F.struct("line", "simhash")).alias("s"), F.count("*").alias("n")) \
-        .where("n > 1").select("key", F.col("s.line").alias("a"), F.col("s.simhash").alias("other"))
-    stars = keyed.join(smallest, "key").where((F.col("line") != F.col("a")) & near) \
+    near = _near_lines(found, radius, blocks)
+    texts = _texts(rows, found, near.select("line").distinct())
+    first = near.groupBy("key").agg(F.min(F.struct("line", "simhash")).alias("s")) \
+        .select("key", F.col("s.line").alias("a"), F.col("s.simhash").alias("other"))
+    stars = near.join(first, "key").where((F.col("line") != F.col("a")) & _within(radius, "simhash", "other")) \
         .select("a", F.col("line").alias("b"))
-    links = _verified(stars, entries, rows, similarity).checkpoint()
+    links = _alike(stars, texts, similarity).checkpoint()
     groups = connected_components(links, "a", "b").toDF("line", "part")
-    # Only keys of several groups can still add a link between groups.
-    parted = keyed.join(groups, "line", "left").withColumn("part", F.coalesce("part", "line"))
-    mixed = parted.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")) \
-        .where("p != q").select("key")
-    left = parted.join(mixed, "key").checkpoint()
-    right = left.select("key", F.col("simhash").alias("other"), F.col("line").alias("b"),
-                        F.col("part").alias("part_b"))
-    across = left.join(right, "key").where((F.col("line") < F.col("b")) & (F.col("part") != F.col("part_b"))
-                                           & near).select(F.col("line").alias("a"), "b")
-    return connected_components(links.unionByName(_verified(across, entries, rows, similarity)), "a", "b") \
+    parted = near.join(groups, "line", "left") \
+        .select("key", "simhash", "line", F.coalesce("part", "line").alias("part")).checkpoint()
+    other = parted.toDF("key", "other", "b", "part_b")
+    across = parted.join(other, (parted.key == other.key) & (F.col("line") < F.col("b"))
+                         & (F.col("part") != F.col("part_b")) & _within(radius, "simhash", "other")) \
+        .select(F.col("line").alias("a"), "b")
+    return connected_components(links.unionByName(_alike(across, texts, similarity)), "a", "b") \
         .toDF("line", "component")
 
 
-def _without(text: Column, gone: Column) -> Column:
-    """``text`` without the lines at the sorted positions ``gone``."""
-    lines = F.split(text, "\n")
+def _without(lines: Column, gone: Column) -> Column:
+    """The text of ``lines`` without those at the sorted positions ``gone``."""
     cuts = F.concat(F.array(F.lit(-1)), gone, F.array(F.size(lines)))
-    kept = F.transform(F.sequence(F.lit(1), F.size(gone) + 1), lambda i: F.slice(
-        lines, F.get(cuts, i - 1) + 2, F.get(cuts, i) - F.get(cuts, i - 1) - 1))
+    kept = F.transform(F.arrays_zip(F.slice(cuts, F.lit(1), F.size(gone) + 1).alias("a"),
+                                    F.slice(cuts, F.lit(2), F.size(gone) + 1).alias("b")),
+                       lambda c: F.slice(lines, c["a"] + 2, c["b"] - c["a"] - 1))
     return F.array_join(F.flatten(kept), "\n")
 
 
@@ -138,19 +160,17 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rad
     key = F.xxhash64(F.col(doc_id), F.col(text))
     rows = docs.select(F.col(doc_id).alias("order"), key.alias("row"), F.col(text).alias("text"))
     found = _with_simhash(_lines(rows)).checkpoint()
-    entries = found.groupBy("line").agg(
-        F.min(F.struct("order", "row", "pos")).alias("first"), F.first("simhash").alias("simhash"),
-        F.count("*").alias("n")).checkpoint()
-    groups = line_groups(rows, entries, radius, blocks, similarity)
-    joined = entries.join(groups, "line", "left").withColumn("group", F.coalesce("component", "line"))
-    keepers = joined.where("component is not null").groupBy("group").agg(F.min("first").alias("kept"))
-    repeated = joined.join(keepers, "group", "left").where("n > 1 or component is not null") \
-        .select("line", F.coalesce("kept", "first").alias("kept"))
-    gone = found.join(repeated, "line").where("row != kept.row or pos != kept.pos") \
-        .groupBy("row").agg(F.array_sort(F.collect_set("pos")).alias("_gone")) \
-        .withColumnRenamed("row", "_row").checkpoint()
-    edited = docs.withColumn("_row", key).join(_small_enough(gone, "_gone"), "_row", "left")
-    new = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(_without(F.col(text), F.col("_gone")))
+    groups = line_groups(rows, found, radius, blocks, similarity)
+    grouped = found.join(groups, "line", "left") \
+        .select("order", "row", "pos", F.coalesce("component", "line").alias("group"))
+    repeated = grouped.groupBy("group").agg(F.min(F.struct("order", "row", "pos")).alias("kept"),
+                                            F.count("*").alias("n")).where("n > 1").drop("n")
+    gone = grouped.join(repeated, "group").where("row != kept.row or pos != kept.pos") \
+        .groupBy(F.col("row").alias("_row")).agg(F.array_sort(F.collect_set("pos")).alias("_gone")).checkpoint()
+    edited = docs.withColumn("_row", key) \
+        .join(_small_enough(gone, F.sum(F.size("_gone") * 4 + 64)), "_row", "left") \
+        .withColumn("_lines", F.when(F.col("_gone").isNotNull(), F.split(text, "\n")))
+    new = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(_without(F.col("_lines"), F.col("_gone")))
     return edited.select(*[new.alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns
                            if c != "lines_removed"],
                          F.greatest(F.size("_gone"), F.lit(0)).alias("lines_removed"))
