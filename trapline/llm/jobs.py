@@ -14,6 +14,7 @@ from trapline.llm.lines import dedup_lines
 from trapline.llm.mixing import mix_sources, tempered_weights
 from trapline.llm.quality import fit_quality_model, with_quality
 from trapline.llm.simhash import near_duplicates
+from trapline.llm.suffixes import without_repeated_passages
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +66,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return with_quality(docs.select("doc_id", "text"), model) \
         .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                 (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def repeated_passage_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    cut = without_repeated_passages(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return cut.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 SEED_BYTES = 16
 SLICE = 1 << 21
+BATCH = 1 << 19  # symbols sorted together, if one hash has no more
 GROUP_BYTES = 12 << 20
 NO_ID = (1 << 63) - 1
 _KEPT = "doc_id long, spans array<struct<start: long, stop: long>>, kept binary"
@@ -105,6 +106,14 @@ class Group:
             if doc >= len(self.ends):
                 return
 
+    def chosen(self, hashes: np.ndarray):
+        """(data offset, hashes, starts, windows, documents) of the pieces with one of ``hashes``."""
+        wanted = np.unique(hashes)
+        for a, found, starts, sizes, ids in self.slices():
+            keep = wanted[np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)] == found
+            if keep.any():
+                yield a, found[keep], starts[keep], sizes[keep], ids[keep]
+
     def texts_of(self, a: int, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of pieces, one after the other, and a hash of each."""
         lengths = sizes + self.length - 1
@@ -171,13 +180,8 @@ def _pieces_of_groups(length: int, shares: int):
         names = ["share", "grp", "hashes", "names", "low", "high", "sizes", "symbols"]
         if not docs.num_rows or not shared.num_rows:
             return _packed([], names)
-        wanted, group, out = np.sort(_column(shared, "hashes", np.uint64)), Group(docs, length), []
-        for a, hashes, starts, sizes, ids in group.slices():
-            at = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
-            keep = wanted[at] == hashes
-            if not keep.any():
-                continue
-            hashes, starts, sizes, ids = hashes[keep], starts[keep], sizes[keep], ids[keep]
+        group, out = Group(docs, length), []
+        for a, hashes, starts, sizes, ids in group.chosen(_column(shared, "hashes", np.uint64)):
             _, name = group.texts_of(a, starts, sizes)
             _, first, back = np.unique(name, return_index=True, return_inverse=True)
             low, high = np.full(len(first), NO_ID), np.full(len(first), -NO_ID)
@@ -202,40 +206,47 @@ def sorted_suffixes(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarra
     symbols stand before the shorter one.
     """
     n, ends = len(lengths), lengths.cumsum()
-    who, size = np.arange(n, dtype=np.int32), np.zeros(n, np.uint8)
+    suffix = np.arange(n, dtype=np.uint32) << 8  # the text's number and the suffix length
     bwt, common = symbols[ends - 1], np.zeros(n + 1, np.uint8)  # one more, for ranges up to the end
     text, at = np.arange(n), np.arange(n)  # texts that go on, and where their last suffix is
     for length in range(1, int(lengths.max(initial=0)) + 1):
         order = np.argsort(bwt, kind="stable")
-        order = order[np.searchsorted(bwt[order], 1):]  # texts that have ended stay
+        order = order[np.count_nonzero(bwt == 0):]  # the others have ended
         total = n + len(order)
-        place = np.zeros(len(bwt), np.int64)
-        place[order] = np.arange(n, total)
-        new = np.sort(place[at])
-        text = text[np.argsort(place[at])]
+        place = np.empty(len(bwt), np.int32)
+        place[order] = np.arange(n, total, dtype=np.int32)
+        new = place[at]
+        by_place = np.argsort(new)
+        new, text = new[by_place], text[by_place]
         old = np.ones(total, bool)
         old[new] = False
         before = np.where(lengths[text] > length, symbols[np.maximum(ends[text] - length - 1, 0)], 0)
         # A common prefix changes for new suffixes and those right after them.
-        touched = np.union1d(new, new[new + 1 < total] + 1) - n
-        same = touched[(touched > 0) & (bwt[order[touched]] == bwt[order[touched - 1]])]
-        same = same[np.argsort(-order[same - 1])]  # so that the ranges between are empty
-        ranges = np.stack([order[same - 1] + 1, order[same] + 1], axis=1).ravel()
+        touched = ~old
+        touched[1:] |= touched[:-1].copy()
+        touched = np.flatnonzero(touched[n:])
+        one, other = order[touched], order[touched - 1]
+        same = (touched > 0) & (bwt[one] == bwt[other])
+        after = touched + n
+        one, other, after_same = one[same], other[same], after[same]
+        falling = np.argsort(-other)  # so that the ranges between are empty
+        ranges = np.stack([other[falling] + 1, one[falling] + 1], axis=1).ravel()
         shortest = np.minimum.reduceat(common, ranges)[::2] if len(ranges) else np.zeros(0, np.uint8)
         columns = []
-        for column, value in ((bwt, before), (who, text), (size, length), (common[:-1], 0)):
+        for column, value in ((bwt, before), (suffix, (text << 8) + length), (common[:-1], 0)):
             grown = np.empty(total, column.dtype)
-            grown[old], grown[new] = column, value
+            grown[old] = column
+            grown[new] = value
             columns.append(grown)
-        bwt, who, size, common = columns
-        common[touched + n] = 0
-        common[same + n] = shortest + 1
+        bwt, suffix, common = columns
+        common[after] = 0
+        common[after_same[falling]] = shortest + 1
         common = np.append(common, np.uint8(0))
         going = before > 0
         text, at = text[going], new[going]
         if not len(text):
             break
-    return who, size, common[:-1]
+    return (suffix >> 8).astype(np.int64), (suffix & 255).astype(np.int64), common[:-1]
 
 
 def _smallest_documents(length: int):
@@ -261,7 +272,7 @@ def _smallest_documents(length: int):
         load = lengths[first][by_hash].cumsum()
         batches, last = [], 0
         for c in [*cuts.tolist(), len(by_hash)]:
-            if c == len(by_hash) or load[c - 1] - (load[last - 1] if last else 0) >= SLICE:
+            if c == len(by_hash) or load[c - 1] - (load[last - 1] if last else 0) >= BATCH:
                 batches.append(by_hash[last:c])
                 last = c
         window_low = np.full(int(sizes[first].sum()), NO_ID)
@@ -284,31 +295,31 @@ def _smallest_documents(length: int):
             found = window_low[np.repeat(window_at[b], many) + offset]
             useful = found < np.repeat(high[mine], many)
             if useful.any():
-                out.append((g, np.repeat(names[mine], many)[useful], offset[useful].astype(np.uint8), found[useful]))
-        return _packed(out, ["grp", "names", "offsets", "low"])
+                asked = np.unique(np.repeat(hashes[b], many)[useful])
+                out.append((g, asked, np.repeat(names[mine], many)[useful], offset[useful].astype(np.uint8),
+                            found[useful]))
+        return _packed(out, ["grp", "hashes", "names", "offsets", "low"])
     return answer
 
 
 def _cut(length: int):
     def cut(docs: pa.Table, answers: pa.Table) -> pa.Table:
         group = Group(docs, length) if docs.num_rows else None
-        gone = np.zeros(len(group.data) + 1 if group else 1, np.int32)
+        gone = np.zeros(len(group.data) + 1 if group else 1, np.int32)  # windows that begin less those that end
         if group and answers.num_rows:
             names, offsets = _column(answers, "names", np.uint64), _column(answers, "offsets", np.uint8)
             low = _column(answers, "low", np.int64)
             order = np.argsort(names, kind="stable")
             names, offsets, low = names[order], offsets[order], low[order]
-            hashes = np.unique(names)
-            for a, _, starts, sizes, ids in group.slices():
-                name = group.texts_of(a, starts, sizes)[1] if len(starts) else np.zeros(0, np.uint64)
-                some = np.flatnonzero(hashes[np.minimum(np.searchsorted(hashes, name), len(hashes) - 1)] == name)
-                first, last = (np.searchsorted(names, name[some], s) for s in ("left", "right"))
+            for a, _, starts, sizes, ids in group.chosen(_column(answers, "hashes", np.uint64)):
+                name = group.texts_of(a, starts, sizes)[1]
+                first, last = (np.searchsorted(names, name, s) for s in ("left", "right"))
                 many = last - first
                 row = np.arange(many.sum()) - np.repeat(many.cumsum() - many, many) + np.repeat(first, many)
-                earlier = low[row] < np.repeat(ids[some], many)
-                window = (np.repeat(starts[some], many) + a + offsets[row])[earlier]
-                np.add.at(gone, window, 1)
-                np.add.at(gone, window + length, -1)
+                window = (np.repeat(starts, many) + offsets[row])[low[row] < np.repeat(ids, many)]
+                here = gone[a:a + SLICE + length]
+                here += np.bincount(window, minlength=len(here)).astype(np.int32)
+                here -= np.bincount(window + length, minlength=len(here))[:len(here)].astype(np.int32)
         if not group:
             return pa.table({"doc_id": pa.array([], pa.int64()), "spans": pa.array([], pa.list_(pa.struct(
                 [("start", pa.int64()), ("stop", pa.int64())]))), "kept": pa.array([], pa.binary())})
@@ -348,6 +359,6 @@ def without_repeated_passages(docs: DataFrame, length: int = 50, doc_id: str = "
         _pieces_of_groups(length, groups), "share long, grp long, hashes binary, names binary, low binary, "
                                            "high binary, sizes binary, symbols binary")
     answers = sent.groupBy("share").applyInArrow(
-        _smallest_documents(length), "grp long, names binary, offsets binary, low binary")
+        _smallest_documents(length), "grp long, hashes binary, names binary, offsets binary, low binary")
     return by_group.cogroup(answers.groupBy("grp")).applyInArrow(_cut(length), _KEPT) \
         .withColumnRenamed("doc_id", doc_id)
