@@ -10,9 +10,9 @@ the corpus stays and the others go:
    at most ``radius`` bits differ;
 3. candidates are links if their edit similarity, counted in words, reaches
    ``similarity``;
-4. connected groups are found in two passes.  The first links every entry of a
-   block to the block's smallest one, which joins most of a large group with
-   one row per entry.  The second compares all pairs of a block that are still
+4. connected groups are found in two passes.  The first compares every entry of
+   a block with a few entries drawn from it, which joins most of a large group
+   with a few rows per entry.  The second compares all pairs of a block that are still
    in different groups, so no large group is written out as pairs.
 """
 
@@ -26,6 +26,7 @@ from trapline.llm.components import connected_components
 from trapline.session import shared_dir
 
 BROADCAST_BYTES = 32 << 20
+CENTRES = 8
 
 # Word hashes are counted bit by bit in 21 longs of three 21-bit counters.
 _LANES = 21
@@ -84,9 +85,15 @@ def _near_lines(found: DataFrame, radius: int, blocks: int) -> DataFrame:
     """(key, simhash, line) of lines that have another line within the radius,
     under each key where the two meet."""
     keyed = found.where("simhash is not null").select("line", "simhash").dropDuplicates(["line"]) \
-        .select(F.explode(block_keys(F.col("simhash"), radius, blocks)).alias("key"), "simhash", "line")
-    # Most keys have one line.  They are sorted out by key alone.
-    shared = keyed.groupBy("key").count().where("count > 1").select("key").checkpoint()
+        .select(F.explode(block_keys(F.col("simhash"), radius, blocks, probe=True)).alias("k"), "simhash", "line") \
+        .select("k.*", "simhash", "line")
+    # Most keys have one line, or two that already differ too much in one more
+    # block.  They are sorted out before whole fingerprints move.
+    apart = F.bit_count(F.col("any").bitwiseXOR(F.col("all")))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.bit_or("probe").alias("any"),
+                                      F.bit_and("probe").alias("all")) \
+        .where((F.col("n") > 2) | ((F.col("n") == 2) & (apart <= radius))).select("key").checkpoint()
+    keyed = keyed.drop("probe")
     met = keyed.join(_small_enough(shared, F.count("*") * 32), "key").checkpoint()
     other = met.toDF("key", "near_simhash", "near_line")
     near = (F.col("line") != F.col("near_line")) & _within(radius, "simhash", "near_simhash")
@@ -120,9 +127,11 @@ def line_groups(rows: DataFrame, found: DataFrame, radius: int, blocks: int,
     """(line, component) for lines that are linked to another line."""
     near = _near_lines(found, radius, blocks)
     texts = _texts(rows, found, near.select("line").distinct())
-    first = near.groupBy("key").agg(F.min(F.struct("line", "simhash")).alias("s")) \
+    centres = near.groupBy("key").agg(F.array_distinct(F.array(*[
+        F.min(F.struct(F.xxhash64(F.lit(i), "line").alias("h"), "line", "simhash")) for i in range(CENTRES)])).alias("c")) \
+        .select("key", F.explode("c").alias("s")) \
         .select("key", F.col("s.line").alias("a"), F.col("s.simhash").alias("other"))
-    stars = near.join(first, "key").where((F.col("line") != F.col("a")) & _within(radius, "simhash", "other")) \
+    stars = near.join(centres, "key").where((F.col("line") != F.col("a")) & _within(radius, "simhash", "other")) \
         .select("a", F.col("line").alias("b"))
     links = _alike(stars, texts, similarity).checkpoint()
     groups = connected_components(links, "a", "b").toDF("line", "part")

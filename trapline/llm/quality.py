@@ -65,13 +65,18 @@ def _tree(slope: np.ndarray, curve: np.ndarray, depth: int) -> np.ndarray:
 
 
 def _pair_tree(slope: np.ndarray, curve: np.ndarray) -> np.ndarray:
-    """A tree over a grid of bins: one cut of the rows, then each part's columns."""
-    steps = _tree(slope.sum(axis=1), curve.sum(axis=1), 1)
-    parts = [np.flatnonzero(steps == s) for s in dict.fromkeys(steps)]
-    out = np.zeros_like(slope)
-    for rows in parts:
-        out[rows] = _tree(slope[rows].sum(axis=0), curve[rows].sum(axis=0), 1)
-    return out
+    """A tree over a grid of bins: one cut of the rows, then one of each part's
+    columns.  The cut of the rows is chosen by what the column cuts gain, since
+    an interaction may not show in the rows alone."""
+    best, most = np.zeros_like(slope), -1.0
+    for cut in range(1, len(slope)):
+        steps = [_tree(slope[rows].sum(axis=0), curve[rows].sum(axis=0), 1)
+                 for rows in (slice(None, cut), slice(cut, None))]
+        gain = sum(float(s @ slope[rows].sum(axis=0)) for s, rows in zip(steps, (slice(None, cut), slice(cut, None))))
+        if gain > most:
+            most = gain
+            best = np.repeat(np.stack(steps), [cut, len(slope) - cut], axis=0)
+    return best
 
 
 @dataclass

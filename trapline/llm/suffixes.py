@@ -18,8 +18,8 @@ twice the length, and all equal windows are in pieces of the same hash:
 3. groups send the other pieces, each different one once with the smallest and
    largest document that has it, so a passage in a third of all documents is
    one row per group;
-4. pieces are sorted by hash share as above, and for each window the smallest
-   document goes back to the groups that asked;
+4. different pieces of one hash are sorted together as above, and for each
+   window the smallest document goes back to the groups that asked;
 5. groups cut what an earlier document has.
 
 No step holds more than a group or share, whose size does not grow with the
@@ -33,10 +33,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEED_BYTES = 16
-SLICE = 1 << 21
+SEED_BYTES = 32
+SLICE = 1 << 20
 BATCH = 1 << 19  # symbols sorted together, if one hash has no more
-GROUP_BYTES = 12 << 20
+GROUP_BYTES = 6 << 20
 NO_ID = (1 << 63) - 1
 _KEPT = "doc_id long, spans array<struct<start: long, stop: long>>, kept binary"
 
@@ -50,7 +50,10 @@ def pieces(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     """(hash, start, windows) of the pieces of one stretch of bytes."""
     width = length - SEED_BYTES + 1
     words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    low = _mixed(words[:-8] * np.uint64(0x9E3779B97F4A7C15) + words[8:])
+    low = np.zeros(len(data) - SEED_BYTES + 1, np.uint64)
+    for i in range(0, SEED_BYTES, 8):
+        low = low * np.uint64(0x9E3779B97F4A7C15) + words[i:i + len(low)]
+    low = _mixed(low)
     span = 1
     while span < width:  # the smallest of ever longer runs of hashes
         step = min(span, width - span)
@@ -267,16 +270,19 @@ def _smallest_documents(length: int):
         least = np.full(len(first), NO_ID)
         np.minimum.at(least, back, low)
         hashes, out = _column(table, "hashes", np.uint64)[first], []
+        window_low = np.repeat(least, sizes[first])
+        window_at = sizes[first].cumsum() - sizes[first]
+        # A piece that is alone under its hash has nothing to be sorted among.
         by_hash = np.argsort(hashes, kind="stable")
+        alone = np.concatenate(([True], np.diff(hashes[by_hash]) != 0, [True]))
+        by_hash = by_hash[~(alone[1:] & alone[:-1])]
         cuts = np.flatnonzero(np.diff(hashes[by_hash])) + 1
         load = lengths[first][by_hash].cumsum()
         batches, last = [], 0
-        for c in [*cuts.tolist(), len(by_hash)]:
+        for c in [*cuts.tolist(), len(by_hash)] if len(by_hash) else []:
             if c == len(by_hash) or load[c - 1] - (load[last - 1] if last else 0) >= BATCH:
                 batches.append(by_hash[last:c])
                 last = c
-        window_low = np.full(int(sizes[first].sum()), NO_ID)
-        window_at = sizes[first].cumsum() - sizes[first]
         for one in batches:
             long = lengths[first][one]
             at = np.repeat(begin[first][one] - (long.cumsum() - long), long) + np.arange(long.sum())
@@ -340,7 +346,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 50, doc_id: str = "
 
     ``spans`` are the removed stretches of the text's UTF-8 bytes (first byte,
     byte after the last), and ``kept`` is the rest.  A byte goes if it lies in
-    ``length`` (20 to 120) bytes that also start in a document with a smaller
+    ``length`` (40 to 140) bytes that also start in a document with a smaller
     ``doc_id``, judged on the texts as given.  Null texts are empty.  Rows
     with one ``doc_id`` do not remove each other's text.  Rows without an id
     count as the last documents.
