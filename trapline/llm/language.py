@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-DIMENSIONS = 4096
+DIMENSIONS = 2048
 PIECE = 1 << 20  # bytes turned to features at once
 LETTER = re.compile(r"[^\W\d_]")
 
@@ -54,7 +54,7 @@ def features(text: str) -> np.ndarray:
         two = b[:-1] * np.uint32(257) + b[1:]
         three = two[:-1] * np.uint32(257) + b[2:]
         for h in (b[:PIECE], two[:PIECE] + np.uint32(1 << 20), three[:PIECE]):
-            counts += np.bincount((h * np.uint32(2654435761)) >> np.uint32(20), minlength=DIMENSIONS)
+            counts += np.bincount((h * np.uint32(2654435761)) >> np.uint32(21), minlength=DIMENSIONS)
     v = np.sqrt(counts)
     return np.append(v / np.linalg.norm(v), 1.0).astype(np.float32)
 
@@ -64,7 +64,7 @@ def _support_vectors(x: np.ndarray, side: np.ndarray, cost: float = 10.0, passes
     descent (Hsieh et al. 2008); ``side`` is +1 or -1."""
     w, alpha = np.zeros(x.shape[1]), np.zeros(len(x))
     curve = 1 / (2 * cost)
-    q = (x.astype(float) ** 2).sum(axis=1) + curve
+    q = np.einsum("ij,ij->i", x, x) + curve
     order = np.random.default_rng(0)
     for _ in range(passes):
         for i in order.permutation(len(x)):
@@ -118,7 +118,7 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang",
-                       rows_per_language: int = 1000, min_rows: int = 3) -> LanguageModel:
+                       rows_per_language: int = 500, min_rows: int = 3) -> LanguageModel:
     """Train on a random sample of about ``rows_per_language`` texts for each
     language that has ``min_rows`` labelled texts with letters.
 

@@ -25,7 +25,7 @@ from trapline.llm.blocks import block_keys
 from trapline.llm.components import connected_components
 from trapline.session import shared_dir
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 16 << 20
 CENTRES = 8
 
 # Word hashes are counted bit by bit in 21 longs of three 21-bit counters.

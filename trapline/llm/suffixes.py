@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 SEED_BYTES = 32
 SLICE = 1 << 20
 BATCH = 1 << 19  # symbols sorted together, if one hash has no more
-GROUP_BYTES = 6 << 20
+GROUP_BYTES = 8 << 20
 NO_ID = (1 << 63) - 1
 _KEPT = "doc_id long, spans array<struct<start: long, stop: long>>, kept binary"
 
@@ -110,10 +110,12 @@ class Group:
                 return
 
     def chosen(self, hashes: np.ndarray):
-        """(data offset, hashes, starts, windows, documents) of the pieces with one of ``hashes``."""
+        """(data offset, hashes, starts, windows, documents) of the pieces with one of the
+        short ``hashes``."""
         wanted = np.unique(hashes)
         for a, found, starts, sizes, ids in self.slices():
-            keep = wanted[np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)] == found
+            short = _short(found)
+            keep = wanted[np.minimum(np.searchsorted(wanted, short), len(wanted) - 1)] == short
             if keep.any():
                 yield a, found[keep], starts[keep], sizes[keep], ids[keep]
 
@@ -136,6 +138,12 @@ def _shares(of: np.ndarray, shares: int) -> list[tuple[int, np.ndarray]]:
     return list(zip(found.tolist(), np.split(order, first[1:])))
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """Half of each hash.  Within a share it tells all but about one in ten
+    thousand apart, and a chance match only means another piece to sort."""
+    return (hashes >> np.uint64(32)).astype(np.uint32)
+
+
 def _packed(rows: list[tuple], names: list[str]) -> pa.Table:
     """Rows of integers and arrays, the arrays as bytes."""
     columns = list(zip(*rows)) or [()] * len(names)
@@ -163,16 +171,16 @@ def _hashes_of_groups(length: int, shares: int):
         values, first, count = np.unique(h, return_index=True, return_counts=True)
         several = d[first] != d[first + count - 1] if len(h) else np.zeros(0, bool)
         group = table.column("grp")[0].as_py()
-        return _packed([(share, group, values[rows], several[rows]) for share, rows in _shares(values, shares)],
+        return _packed([(share, group, _short(values[rows]), several[rows]) for share, rows in _shares(values, shares)],
                        ["share", "grp", "hashes", "several"])
     return send
 
 
 def _shared_hashes(table: pa.Table) -> pa.Table:
-    hashes, several = _column(table, "hashes", np.uint64), _column(table, "several", bool)
+    hashes, several = _column(table, "hashes", np.uint32), _column(table, "several", bool)
     values, back, count = np.unique(hashes, return_inverse=True, return_counts=True)
     shared = (count > 1) | (np.bincount(back, several, len(values)) > 0)
-    ends = np.cumsum([len(x) // 8 for x in table.column("hashes").to_pylist()])
+    ends = np.cumsum([len(x) // 4 for x in table.column("hashes").to_pylist()])
     keep = np.split(shared[back], ends[:-1])
     return _packed([(g, h[k]) for g, h, k in zip(table.column("grp").to_pylist(), np.split(hashes, ends[:-1]), keep)
                     if k.any()], ["grp", "hashes"])
@@ -180,11 +188,11 @@ def _shared_hashes(table: pa.Table) -> pa.Table:
 
 def _pieces_of_groups(length: int, shares: int):
     def send(docs: pa.Table, shared: pa.Table) -> pa.Table:
-        names = ["share", "grp", "hashes", "names", "low", "high", "sizes", "symbols"]
+        names = ["share", "grp", "hashes", "names", "low", "more", "sizes", "symbols"]
         if not docs.num_rows or not shared.num_rows:
             return _packed([], names)
         group, out = Group(docs, length), []
-        for a, hashes, starts, sizes, ids in group.chosen(_column(shared, "hashes", np.uint64)):
+        for a, hashes, starts, sizes, ids in group.chosen(_column(shared, "hashes", np.uint32)):
             _, name = group.texts_of(a, starts, sizes)
             _, first, back = np.unique(name, return_index=True, return_inverse=True)
             low, high = np.full(len(first), NO_ID), np.full(len(first), -NO_ID)
@@ -193,7 +201,8 @@ def _pieces_of_groups(length: int, shares: int):
             for share, rows in _shares(hashes[first], shares):
                 one = first[rows]
                 text = group.texts_of(a, starts[one], sizes[one])[0]
-                out.append((share, docs.column("grp")[0].as_py(), hashes[one], name[one], low[rows], high[rows],
+                out.append((share, docs.column("grp")[0].as_py(), _short(hashes[one]), name[one], low[rows],
+                            high[rows] - low[rows],
                             sizes[one].astype(np.uint8), np.frombuffer(pa.compress(
                                 text.tobytes(), "zstd", asbytes=True), np.uint8)))
         return _packed(out, names)
@@ -255,7 +264,7 @@ def sorted_suffixes(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarra
 def _smallest_documents(length: int):
     """For each piece's windows, the smallest document that has the same bytes."""
     def answer(table: pa.Table) -> pa.Table:
-        names, low, high = (_column(table, c, k) for c, k in (("names", np.uint64), ("low", np.int64), ("high", np.int64)))
+        names, low, more = (_column(table, c, k) for c, k in (("names", np.uint64), ("low", np.int64), ("more", np.int64)))
         sizes = _column(table, "sizes", np.uint8).astype(np.int64)
         counts = [len(x) // 8 for x in table.column("names").to_pylist()]
         group = np.repeat(table.column("grp").to_numpy(), counts)
@@ -269,7 +278,7 @@ def _smallest_documents(length: int):
         _, first, back = np.unique(names, return_index=True, return_inverse=True)
         least = np.full(len(first), NO_ID)
         np.minimum.at(least, back, low)
-        hashes, out = _column(table, "hashes", np.uint64)[first], []
+        hashes, out = _column(table, "hashes", np.uint32)[first], []
         window_low = np.repeat(least, sizes[first])
         window_at = sizes[first].cumsum() - sizes[first]
         # A piece that is alone under its hash has nothing to be sorted among.
@@ -299,7 +308,7 @@ def _smallest_documents(length: int):
             b, many = back[mine], sizes[mine]
             offset = np.arange(many.sum()) - np.repeat(many.cumsum() - many, many)
             found = window_low[np.repeat(window_at[b], many) + offset]
-            useful = found < np.repeat(high[mine], many)
+            useful = found < np.repeat(low[mine] + more[mine], many)
             if useful.any():
                 asked = np.unique(np.repeat(hashes[b], many)[useful])
                 out.append((g, asked, np.repeat(names[mine], many)[useful], offset[useful].astype(np.uint8),
@@ -317,7 +326,7 @@ def _cut(length: int):
             low = _column(answers, "low", np.int64)
             order = np.argsort(names, kind="stable")
             names, offsets, low = names[order], offsets[order], low[order]
-            for a, _, starts, sizes, ids in group.chosen(_column(answers, "hashes", np.uint64)):
+            for a, _, starts, sizes, ids in group.chosen(_column(answers, "hashes", np.uint32)):
                 name = group.texts_of(a, starts, sizes)[1]
                 first, last = (np.searchsorted(names, name, s) for s in ("left", "right"))
                 many = last - first
@@ -363,7 +372,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 50, doc_id: str = "
     shared = hashes.groupBy("share").applyInArrow(_shared_hashes, "grp long, hashes binary")
     sent = by_group.cogroup(shared.groupBy("grp")).applyInArrow(
         _pieces_of_groups(length, groups), "share long, grp long, hashes binary, names binary, low binary, "
-                                           "high binary, sizes binary, symbols binary")
+                                           "more binary, sizes binary, symbols binary")
     answers = sent.groupBy("share").applyInArrow(
         _smallest_documents(length), "grp long, hashes binary, names binary, offsets binary, low binary")
     return by_group.cogroup(answers.groupBy("grp")).applyInArrow(_cut(length), _KEPT) \
