@@ -119,6 +119,17 @@ def summary_entries(summary: DataFrame) -> DataFrame:
     return e.select("market_id", "e.selection_id", "e.runner_status", "e.odds")
 
 
+def snapshot_entries(raw_book: DataFrame, times: DataFrame) -> DataFrame:
+    """Runner entries of the snapshots chosen by ``times`` (market_id,
+    snapshot_time), first listing of a selection kept.  Repeated rows of a
+    snapshot count once, the first landed."""
+    b = raw_book.select(F.col("marketId").alias("market_id"), "snapshot_time", "landed_time", "runners")
+    kept = b.join(times.select("market_id", "snapshot_time"), ["market_id", "snapshot_time"], "left_semi") \
+        .groupBy("market_id").agg(F.min_by(slim_runners(F.col("runners")), "landed_time").alias("r"))
+    e = kept.select("market_id", F.explode(_first_per_selection(F.col("r"))).alias("e"))
+    return e.select("market_id", "e.selection_id", "e.runner_status", "e.odds")
+
+
 def summary_opening_entries(summary: DataFrame) -> DataFrame:
     """Runner entries of each market's opening snapshot (its earliest before
     the start), first listing of a selection kept."""

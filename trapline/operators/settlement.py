@@ -14,6 +14,7 @@ from trapline.functions.money import money
 
 
 def settle_races(facts: DataFrame, winners: DataFrame) -> DataFrame:
+    facts = facts.drop("winner_selection_id", "winner_name", "winner_odds", "result_checked_time")
     return facts.join(winners, "market_id", "left").select(
         "market_id", "venue", "race_time", "race_grade", "distance", "num_runners", "status",
         "winner_selection_id", "winner_name",
@@ -42,6 +43,8 @@ def settle_amounts(won: F.Column, stake: F.Column, odds: F.Column):
     return returns, returns - stake
 
 
+# What settlement adds to a bet; an earlier result is replaced.
+RESULT_COLUMNS = ["won", "returns", "profit", "winner_selection_id", "result_checked_time"]
 SETTLED_BET_COLUMNS = ["market_id", "bet_id", "selection_id", "stake", "runner_odds", "won",
                        "returns", "profit", "winner_selection_id", "result_checked_time",
                        "strategy_subtype", "venue", "race_grade", "session_id"]
@@ -51,7 +54,7 @@ def settle_bets(ledger: DataFrame, winners: DataFrame) -> DataFrame:
     """The ledger with its result.  Money stays in the ledger's 2-place
     decimals: stake x odds is exact at scale 4, then held at scale 2."""
     w = winners.select("market_id", "winner_selection_id", "result_time")
-    b = ledger.join(w, "market_id", "left")
+    b = ledger.drop(*RESULT_COLUMNS).join(w, "market_id", "left")
     won = F.when(F.col("winner_selection_id").isNotNull(),
                  F.col("selection_id") == F.col("winner_selection_id"))
     returns, profit = settle_amounts(won, F.col("stake"), F.col("runner_odds"))

@@ -686,7 +686,7 @@ SELECT bet_id, market_id, selection_id, strategy_subtype, stake, runner_odds, wo
 FROM settled_bets WHERE market_id IN {_GB_WIN}"""
 
 # Check time the settlement statement uses, as in the job's default.
-SETTLE_AS_OF = "TIMESTAMPTZ '2025-12-15 00:00:00+00'"
+SETTLE_AS_OF = "(SELECT max(landed_time) FROM market_book)"
 
 RESULT_SETTLEMENT_JOB = f"""WITH {PREDICTION_CTES},
 closed_asof AS (

@@ -18,7 +18,7 @@ from trapline.operators import races, reports, scoring, tables
 from trapline.plans.landed import Landed, landed
 from trapline.sources import landing
 from trapline.session import output_root, shared_dir
-from trapline.sources.sinks import write_quarantine
+from trapline.sources.sinks import TableSet, first_write_wins, write_quarantine
 
 UTC = dt.timezone.utc
 # Default scan time of the discovery jobs: midday of a racing day in the feed.
@@ -191,7 +191,11 @@ def opportunities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bet_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return landed(spark, folder).ledger
+    """The simulated bets; new ones are appended to the stored bets table, and
+    a bet that is stored already stays as it was first written."""
+    store = TableSet(spark, output_root(spark, folder, "ledger"))
+    store.publish({"bets": first_write_wins(landed(spark, folder).ledger, store.read("bets"), ["bet_id"])})
+    return store.read("bets")
 
 
 def race_decisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,8 +212,12 @@ def settle_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def settle_bets(spark: SparkSession, folder: str) -> DataFrame:
+    """The settled bets, written together with the settled races and predictions."""
     from trapline.operators.settlement import SETTLED_BET_COLUMNS
-    return landed(spark, folder).settled_bets.select(*SETTLED_BET_COLUMNS)
+    d = landed(spark, folder)
+    store = TableSet(spark, output_root(spark, folder, "settled"))
+    store.publish({"bets": d.settled_bets, "races": d.settled_races, "predictions": d.settled_predictions})
+    return store.read("bets").select(*SETTLED_BET_COLUMNS)
 
 
 def settle_logged_bets(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,8 +366,10 @@ def close_sessions(spark: SparkSession, folder: str, closed_at: dt.datetime = DE
 
 
 # ---- scoring and models ------------------------------------------------------------------
-# Races before this time train the stand-in models; later races are held out.
-DEFAULT_SPLIT = dt.datetime(2025, 12, 1, 0, 0, tzinfo=UTC)
+def _split_time(rows: DataFrame, share: float = 2 / 3) -> dt.datetime:
+    """The time before which ``share`` of the rows' races started: those train
+    a model, later ones are held out."""
+    return rows.agg(F.timestamp_seconds(F.percentile_approx(F.unix_seconds("race_time"), share))).first()[0]
 
 
 def score_base(spark: SparkSession, folder: str) -> DataFrame:
@@ -392,13 +402,14 @@ def _model_rows(d: Landed) -> DataFrame:
     return scoring.labelled(scoring.model_frame(d.features, d.prices), d.winners, d.facts)
 
 
-def train_win_model(spark: SparkSession, folder: str, split_time: dt.datetime = DEFAULT_SPLIT
+def train_win_model(spark: SparkSession, folder: str, split_time: dt.datetime | None = None
                     ) -> DataFrame:
     shared_dir(spark)
-    return scoring.train_win_model(_model_rows(landed(spark, folder)), split_time)
+    rows = _model_rows(landed(spark, folder)).checkpoint()
+    return scoring.train_win_model(rows, split_time or _split_time(rows))
 
 
-def fit_calibrator(spark: SparkSession, folder: str, split_time: dt.datetime = DEFAULT_SPLIT
+def fit_calibrator(spark: SparkSession, folder: str, split_time: dt.datetime | None = None
                    ) -> DataFrame:
     shared_dir(spark)
     d = landed(spark, folder)
@@ -406,8 +417,8 @@ def fit_calibrator(spark: SparkSession, folder: str, split_time: dt.datetime = D
                           ["market_id", "selection_id"]).filter(
         F.col("won").isNotNull() & F.col("win_probability_raw").isNotNull()).select(
         "market_id", "selection_id", "race_time", F.col("win_probability_raw").alias("base"),
-        "won")
-    return scoring.fit_calibrator(rows, split_time)
+        "won").checkpoint()
+    return scoring.fit_calibrator(rows, split_time or _split_time(rows))
 
 
 def approx_odds_quantiles(spark: SparkSession, folder: str) -> DataFrame:

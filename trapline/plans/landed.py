@@ -301,15 +301,7 @@ class Landed:
             F.when(won, F.col("odds") - 1).otherwise(F.lit(-1.0)).alias("profit"))
 
 
-_SHARED: dict = {}
-
-
 def landed(spark: SparkSession, folder: str, config: StrategyConfig = DEFAULT_CONFIG) -> Landed:
-    """The ``Landed`` plans of a folder, built once per session and reused by
-    every job in the process (landed folders are append-only inputs; a job
-    that checkpoints or overrides intermediates takes its own ``Landed``)."""
-    key = (id(spark), folder.rstrip("/"), config)
-    d = _SHARED.get(key)
-    if d is None or d.spark is not spark:
-        d = _SHARED[key] = Landed(spark, folder, config)
-    return d
+    """The ``Landed`` plans of a folder as it is now, files landed since an
+    earlier call included."""
+    return Landed(spark, folder, config)

@@ -98,16 +98,14 @@ def results_as_of(d: Landed, as_of: dt.datetime, wait_minutes: int = 45) -> Data
     return w.join(due.select("market_id"), "market_id", "left_semi")
 
 
-# Default check time of the settlement job: mid-December, inside the feed's period.
-DEFAULT_SETTLE_AS_OF = dt.datetime(2025, 12, 15, 0, 0, tzinfo=dt.timezone.utc)
-
-
 def result_settlement_job(spark: SparkSession, folder: str,
-                          as_of: dt.datetime = DEFAULT_SETTLE_AS_OF,
+                          as_of: dt.datetime | None = None,
                           root: str | None = None) -> DataFrame:
     """Settle races, predictions and bets whose results have arrived by
-    ``as_of``, together.  Rows settled by an earlier run never change."""
+    ``as_of`` (default: the latest landing in the price book), together.
+    Rows settled by an earlier run never change."""
     d = Landed(spark, folder).materialize()
+    as_of = as_of or d.book_keys.agg(F.max("landed_time")).first()[0]
     root = root or output_root(spark, folder, "settlement")
     store = TableSet(spark, root)
     winners = results_as_of(d, as_of, d.config.result_wait_minutes)

@@ -9,7 +9,7 @@ register it as the checkpoint directory.
 from __future__ import annotations
 
 import hashlib
-import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -51,14 +51,17 @@ def build_session(master: str | None = None, app: str = "trapline",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for tables and checkpoints.
 
-    Read from the session's ``spark.checkpoint.dir``; when unset, make a
-    private folder and set it, so later calls agree.
+    Read from the session's ``spark.checkpoint.dir``.  When that is unset on a
+    local master, make a private folder and set it, so later calls agree; on a
+    cluster, whose executors could not share such a folder, raise an error.
     """
     sc = spark.sparkContext
     d = (spark.conf.get("spark.checkpoint.dir", None)
          or sc.getConf().get("spark.checkpoint.dir", None)
          or sc.getCheckpointDir())
     if not d:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         d = tempfile.mkdtemp(prefix="trapline-")
         spark.conf.set("spark.checkpoint.dir", d)
     if not sc.getCheckpointDir():
@@ -66,18 +69,10 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def _fingerprint(source_dir: str) -> str:
-    """The input folder's path, plus file names, sizes and modification times
-    when it is a local folder, so changed inputs never reuse old outputs."""
-    parts = [source_dir.rstrip("/")]
-    if os.path.isdir(source_dir):
-        for name in sorted(os.listdir(source_dir)):
-            st = os.stat(os.path.join(source_dir, name))
-            parts.append(f"{name}:{st.st_size}:{st.st_mtime_ns}")
-    return "|".join(parts)
-
-
 def output_root(spark: SparkSession, source_dir: str, job: str) -> str:
-    """Folder for one job's outputs over one input folder, under shared_dir."""
-    tag = hashlib.sha1(_fingerprint(source_dir).encode()).hexdigest()[:12]
+    """Folder for one job's outputs over one input folder, under shared_dir.
+
+    It depends on the input's path alone: stores, first writes and stream
+    progress stay in place as the landed tables grow."""
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/trapline/{tag}/{job}"

@@ -18,6 +18,11 @@ from pyspark.sql.utils import AnalysisException
 from trapline.session import output_root
 
 
+def is_missing_path(e: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet."""
+    return e.getCondition() == "PATH_NOT_FOUND"
+
+
 def write_quarantine(spark: SparkSession, source_folder: str, name: str, rows: DataFrame) -> str:
     """Write offending rows of one rule to ``.../quarantine/{name}`` (replacing
     the previous quarantine of that rule over the same input)."""
@@ -81,7 +86,9 @@ class TableSet:
         try:
             return self.spark.read.schema("version string, name string, path string").json(
                 f"{self.root}/_manifest")
-        except AnalysisException:
+        except AnalysisException as e:
+            if not is_missing_path(e):
+                raise
             return None
 
     def current_paths(self) -> dict:
