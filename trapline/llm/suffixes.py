@@ -69,6 +69,18 @@ def pieces(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return low[starts], starts, sizes
 
 
+def _powers(base: int) -> np.ndarray:
+    factors = np.full(SLICE + 256, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
+
+
+# A text's hash is the sum of its symbols' numbers times the powers of their places.
+_BASE = 0x9E3779B97F4A7C15
+_SYMBOLS = _mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_POWERS, _INVERSES = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
+
+
 class Group:
     """The texts of a group of documents, end to end, and their pieces."""
 
@@ -119,15 +131,17 @@ class Group:
             if keep.any():
                 yield a, found[keep], starts[keep], sizes[keep], ids[keep]
 
-    def texts_of(self, a: int, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of pieces, one after the other, and a hash of each."""
+    def names(self, a: int, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """A hash of the bytes of each piece, from sums over the slice."""
+        data = self.data[a:a + SLICE + self.length - 1]
+        sums = np.concatenate(([np.uint64(0)], np.cumsum(_SYMBOLS[data] * _POWERS[:len(data)])))
+        return _mixed((sums[starts + sizes + self.length - 1] - sums[starts]) * _INVERSES[starts]
+                      + sizes.astype(np.uint64))
+
+    def texts(self, a: int, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The bytes of pieces, one after the other."""
         lengths = sizes + self.length - 1
-        begin = lengths.cumsum() - lengths
-        at = np.repeat(starts + a - begin, lengths) + np.arange(lengths.sum())
-        symbols = self.data[at]
-        place = (np.arange(len(symbols)) - np.repeat(begin, lengths)).astype(np.uint64)
-        spread = _mixed((symbols.astype(np.uint64) + np.uint64(1)) * _mixed(place + np.uint64(77)))
-        return symbols, _mixed(np.add.reduceat(spread, begin) + sizes.astype(np.uint64))
+        return self.data[np.repeat(starts + a - (lengths.cumsum() - lengths), lengths) + np.arange(lengths.sum())]
 
 
 def _shares(of: np.ndarray, shares: int) -> list[tuple[int, np.ndarray]]:
@@ -193,14 +207,14 @@ def _pieces_of_groups(length: int, shares: int):
             return _packed([], names)
         group, out = Group(docs, length), []
         for a, hashes, starts, sizes, ids in group.chosen(_column(shared, "hashes", np.uint32)):
-            _, name = group.texts_of(a, starts, sizes)
+            name = group.names(a, starts, sizes)
             _, first, back = np.unique(name, return_index=True, return_inverse=True)
             low, high = np.full(len(first), NO_ID), np.full(len(first), -NO_ID)
             np.minimum.at(low, back, ids)
             np.maximum.at(high, back, ids)
             for share, rows in _shares(hashes[first], shares):
                 one = first[rows]
-                text = group.texts_of(a, starts[one], sizes[one])[0]
+                text = group.texts(a, starts[one], sizes[one])
                 out.append((share, docs.column("grp")[0].as_py(), _short(hashes[one]), name[one], low[rows],
                             high[rows] - low[rows],
                             sizes[one].astype(np.uint8), np.frombuffer(pa.compress(
@@ -311,9 +325,13 @@ def _smallest_documents(length: int):
             useful = found < np.repeat(low[mine] + more[mine], many)
             if useful.any():
                 asked = np.unique(np.repeat(hashes[b], many)[useful])
-                out.append((g, asked, np.repeat(names[mine], many)[useful], offset[useful].astype(np.uint8),
-                            found[useful]))
-        return _packed(out, ["grp", "hashes", "names", "offsets", "low"])
+                # Windows in a row with one smallest document are one entry.
+                name, at, low_of = np.repeat(names[mine], many)[useful], offset[useful], found[useful]
+                first_of = np.flatnonzero(np.concatenate(([True], (name[1:] != name[:-1]) | (at[1:] != at[:-1] + 1)
+                                                          | (low_of[1:] != low_of[:-1]))))
+                out.append((g, asked, name[first_of], at[first_of].astype(np.uint8),
+                            np.diff(np.append(first_of, len(at))).astype(np.uint8), low_of[first_of]))
+        return _packed(out, ["grp", "hashes", "names", "offsets", "windows", "low"])
     return answer
 
 
@@ -323,18 +341,20 @@ def _cut(length: int):
         gone = np.zeros(len(group.data) + 1 if group else 1, np.int32)  # windows that begin less those that end
         if group and answers.num_rows:
             names, offsets = _column(answers, "names", np.uint64), _column(answers, "offsets", np.uint8)
-            low = _column(answers, "low", np.int64)
+            windows, low = _column(answers, "windows", np.uint8), _column(answers, "low", np.int64)
             order = np.argsort(names, kind="stable")
-            names, offsets, low = names[order], offsets[order], low[order]
+            names, offsets, windows, low = names[order], offsets[order], windows[order], low[order]
             for a, _, starts, sizes, ids in group.chosen(_column(answers, "hashes", np.uint32)):
-                name = group.texts_of(a, starts, sizes)[1]
+                name = group.names(a, starts, sizes)
                 first, last = (np.searchsorted(names, name, s) for s in ("left", "right"))
                 many = last - first
                 row = np.arange(many.sum()) - np.repeat(many.cumsum() - many, many) + np.repeat(first, many)
-                window = (np.repeat(starts, many) + offsets[row])[low[row] < np.repeat(ids, many)]
+                earlier = low[row] < np.repeat(ids, many)
+                window = (np.repeat(starts, many) + offsets[row])[earlier]
+                last = window + windows[row][earlier] - 1
                 here = gone[a:a + SLICE + length]
                 here += np.bincount(window, minlength=len(here)).astype(np.int32)
-                here -= np.bincount(window + length, minlength=len(here))[:len(here)].astype(np.int32)
+                here -= np.bincount(last + length, minlength=len(here))[:len(here)].astype(np.int32)
         if not group:
             return pa.table({"doc_id": pa.array([], pa.int64()), "spans": pa.array([], pa.list_(pa.struct(
                 [("start", pa.int64()), ("stop", pa.int64())]))), "kept": pa.array([], pa.binary())})
@@ -374,6 +394,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 50, doc_id: str = "
         _pieces_of_groups(length, groups), "share long, grp long, hashes binary, names binary, low binary, "
                                            "more binary, sizes binary, symbols binary")
     answers = sent.groupBy("share").applyInArrow(
-        _smallest_documents(length), "grp long, hashes binary, names binary, offsets binary, low binary")
+        _smallest_documents(length), "grp long, hashes binary, names binary, offsets binary, "
+                                     "windows binary, low binary")
     return by_group.cogroup(answers.groupBy("grp")).applyInArrow(_cut(length), _KEPT) \
         .withColumnRenamed("doc_id", doc_id)
