@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEED_BYTES = 32
+SEED_BYTES = 24
 SLICE = 1 << 20
 BATCH = 1 << 19  # symbols sorted together, if one hash has no more
 GROUP_BYTES = 8 << 20
@@ -375,7 +375,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 50, doc_id: str = "
 
     ``spans`` are the removed stretches of the text's UTF-8 bytes (first byte,
     byte after the last), and ``kept`` is the rest.  A byte goes if it lies in
-    ``length`` (40 to 140) bytes that also start in a document with a smaller
+    ``length`` (32 to 140) bytes that also start in a document with a smaller
     ``doc_id``, judged on the texts as given.  Null texts are empty.  Rows
     with one ``doc_id`` do not remove each other's text.  Rows without an id
     count as the last documents.
