@@ -30,3 +30,15 @@ def test_closed_filter_reaches_the_scan(spark):
     from trapline.plans.landed import Landed
     plan = _plan(first_closed(Landed(spark, data_dir("sf0.001")).raw_book))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,CLOSED)]" in plan
+
+
+def test_repeated_snapshots_collapse_before_runners_are_exploded(spark):
+    plan = _plan(jobs.read_market_book(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning")
+
+
+def test_results_are_joined_once(spark):
+    """The race's result comes from one join; records meet no copy of themselves."""
+    plan = _plan(jobs.predictions_with_results(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan parquet") <= 12

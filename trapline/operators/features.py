@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Starting-box score by trap; any other trap, or none, scores 0.7.
@@ -38,6 +38,13 @@ def _flag(cond) -> F.Column:
     return F.when(cond, 1).otherwise(0)
 
 
+def odds_rank() -> Column:
+    """A runner's place in its race by odds, the favourite first; equal odds
+    share a place, and a runner without a price has none."""
+    ordered = Window.partitionBy("market_id").orderBy(F.asc_nulls_last("odds"))
+    return F.when(F.col("odds").isNotNull(), F.rank().over(ordered)).cast("int")
+
+
 def feature_frame(field: DataFrame) -> DataFrame:
     """The 40-column feature frame.
 
@@ -61,7 +68,7 @@ def feature_frame(field: DataFrame) -> DataFrame:
         F.max(odds).over(w).alias("_max_bsp"),
         F.avg(odds).over(w).alias("mean_bsp"),
         F.stddev_samp(odds).over(w).alias("bsp_std"),
-        F.when(odds.isNotNull(), F.rank().over(ordered)).cast("int").alias("runner_odds_rank"),
+        odds_rank().alias("runner_odds_rank"),
         F.nth_value(odds, 2).over(whole).alias("_second"),
         F.count(F.when(odds <= 4.0, 1)).over(w).cast("int").alias("num_competitive"),
     )

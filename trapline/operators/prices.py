@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trapline.functions.skew import salted_join
+from trapline.sources.landing import first_per_selection
 
 
 def _minutes(n) -> F.Column:
@@ -104,18 +105,11 @@ def summary_decisions(summary: DataFrame) -> DataFrame:
         F.col("decision.s").alias("market_status"))
 
 
-def _first_per_selection(entries: F.Column) -> F.Column:
-    """Entries of a snapshot keeping a selection's first listing only (a
-    snapshot lists at most a handful of runners)."""
-    return F.filter(entries, lambda x, i: F.forall(
-        F.slice(entries, 1, i), lambda y: y["selection_id"] != x["selection_id"]))
-
-
 def summary_entries(summary: DataFrame) -> DataFrame:
     """Runner entries of each market's decision snapshot, first listing of a
     selection kept."""
     e = summary.filter(F.col("decision").isNotNull()).select(
-        "market_id", F.explode(_first_per_selection(F.col("decision.r"))).alias("e"))
+        "market_id", F.explode(first_per_selection(F.col("decision.r"))).alias("e"))
     return e.select("market_id", "e.selection_id", "e.runner_status", "e.odds")
 
 
@@ -126,7 +120,7 @@ def snapshot_entries(raw_book: DataFrame, times: DataFrame) -> DataFrame:
     b = raw_book.select(F.col("marketId").alias("market_id"), "snapshot_time", "landed_time", "runners")
     kept = b.join(times.select("market_id", "snapshot_time"), ["market_id", "snapshot_time"], "left_semi") \
         .groupBy("market_id").agg(F.min_by(slim_runners(F.col("runners")), "landed_time").alias("r"))
-    e = kept.select("market_id", F.explode(_first_per_selection(F.col("r"))).alias("e"))
+    e = kept.select("market_id", F.explode(first_per_selection(F.col("r"))).alias("e"))
     return e.select("market_id", "e.selection_id", "e.runner_status", "e.odds")
 
 
@@ -134,7 +128,7 @@ def summary_opening_entries(summary: DataFrame) -> DataFrame:
     """Runner entries of each market's opening snapshot (its earliest before
     the start), first listing of a selection kept."""
     e = summary.filter(F.col("opening").isNotNull()).select(
-        "market_id", F.explode(_first_per_selection(F.col("opening.r"))).alias("e"))
+        "market_id", F.explode(first_per_selection(F.col("opening.r"))).alias("e"))
     return e.select("market_id", "e.selection_id", F.col("e.odds").alias("opening_odds"))
 
 

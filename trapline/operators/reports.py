@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trapline.config import DEFAULT_CONFIG, StrategyConfig
 from trapline.functions.running import running_totals
+from trapline.operators.settlement import settle_amounts
 
 
 def _pct(num: Column, den: Column) -> Column:
@@ -25,24 +26,24 @@ def _round_pct(num: Column, den: Column) -> Column:
     return F.round(_pct(num.cast("double"), den.cast("double")), 2)
 
 
-def predictions_with_results(records: DataFrame, settled: DataFrame) -> DataFrame:
-    return records.join(settled, ["market_id", "selection_id"], "left").select(
+def predictions_with_results(results: DataFrame) -> DataFrame:
+    """``results`` are prediction records with their race's result."""
+    return results.select(
         "market_id", "selection_id", "venue", "race_grade", "win_probability", "odds",
         "won", "actual_winner_name", "actual_winner_odds",
         F.coalesce(F.col("won"), F.lit(False)).alias("would_have_won"))
 
 
-def grid_search_data(records: DataFrame, features: DataFrame, settled: DataFrame,
-                     bets: DataFrame) -> DataFrame:
-    f = features.select("market_id", "selection_id", "field_size", "runner_odds_rank")
-    s = settled.select("market_id", "selection_id", "won")
-    b = bets.select("market_id", "selection_id", "stake", "strategy_subtype", "profit")
-    keys = ["market_id", "selection_id"]
-    return (records.join(f, keys, "left").join(s, keys, "left").join(b, keys, "left")
-            .select("market_id", "selection_id", "venue", "race_grade", "distance",
-                    "field_size", F.col("odds").alias("runner_odds"),
-                    F.col("win_probability").alias("calibrated_prob"), "runner_odds_rank",
-                    "won", "stake", "strategy_subtype", "profit"))
+def grid_search_data(results: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Prediction records with their result and, where there is one, their bet."""
+    b = ledger.select("market_id", "selection_id", "stake", "strategy_subtype",
+                      F.col("runner_odds").alias("bet_odds"))
+    _, profit = settle_amounts(F.col("won"), F.col("stake"), F.col("bet_odds"))
+    return results.join(b, ["market_id", "selection_id"], "left").select(
+        "market_id", "selection_id", "venue", "race_grade", "distance",
+        F.col("num_runners").alias("field_size"), F.col("odds").alias("runner_odds"),
+        F.col("win_probability").alias("calibrated_prob"), "runner_odds_rank",
+        "won", "stake", "strategy_subtype", profit.try_cast("decimal(10,2)").alias("profit"))
 
 
 def betting_performance(settled_bets: DataFrame) -> DataFrame:

@@ -23,10 +23,11 @@ def settle_races(facts: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
-def settle_predictions(records: DataFrame, winners: DataFrame) -> DataFrame:
-    r = records.select("market_id", "selection_id")
-    return r.join(winners, "market_id", "left").select(
-        "market_id", "selection_id",
+def with_result(runners: DataFrame, winners: DataFrame) -> DataFrame:
+    """Runner rows with their race's result.  ``won`` is NULL while there is
+    none."""
+    return runners.join(winners, "market_id", "left").select(
+        *[runners[c] for c in runners.columns],
         F.when(F.col("winner_selection_id").isNotNull(),
                F.col("selection_id") == F.col("winner_selection_id")).alias("won"),
         F.col("winner_selection_id").alias("actual_winner_selection_id"),
@@ -36,6 +37,10 @@ def settle_predictions(records: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
+def settle_predictions(records: DataFrame, winners: DataFrame) -> DataFrame:
+    return with_result(records.select("market_id", "selection_id"), winners)
+
+
 def settle_amounts(won: F.Column, stake: F.Column, odds: F.Column):
     """(returns, profit): a win returns stake x odds, a loss nothing; no
     commission and no dead-heat split.  NULL ``won`` leaves both NULL."""

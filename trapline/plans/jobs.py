@@ -226,8 +226,7 @@ def settle_logged_bets(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- analysis -------------------------------------------------------------------------
 def predictions_with_results(spark: SparkSession, folder: str) -> DataFrame:
-    d = landed(spark, folder)
-    return reports.predictions_with_results(d.records, d.settled_predictions)
+    return reports.predictions_with_results(landed(spark, folder).results)
 
 
 def grid_search_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,10 +331,9 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Rows breaking the stored tables' rules, one row per (row, rule); the
     offending rows are written to a quarantine and the passing ones to the
     stored tables."""
-    d = landed(spark, folder)
-    pv = tables.prediction_violations(d.conformed, d.records)
-    bv = tables.bet_violations(d.logged_bets, d.header)
-    out = pv.unionByName(bv)
+    d = landed(spark, folder).materialize(["header", "records", "conformed", "logged_bets"])
+    pv = tables.prediction_violations(d.conformed, d.records).checkpoint()
+    out = pv.unionByName(tables.bet_violations(d.logged_bets, d.header)).checkpoint()
     root = output_root(spark, folder, "constraint_checked")
     keys = ["market_id", "selection_id"]
     passing = d.conformed.join(pv.select(*keys).distinct(), keys, "left_anti")
@@ -413,8 +411,7 @@ def fit_calibrator(spark: SparkSession, folder: str, split_time: dt.datetime | N
                    ) -> DataFrame:
     shared_dir(spark)
     d = landed(spark, folder)
-    rows = d.records.join(d.settled_predictions.select("market_id", "selection_id", "won"),
-                          ["market_id", "selection_id"]).filter(
+    rows = d.results.filter(
         F.col("won").isNotNull() & F.col("win_probability_raw").isNotNull()).select(
         "market_id", "selection_id", "race_time", F.col("win_probability_raw").alias("base"),
         "won").checkpoint()

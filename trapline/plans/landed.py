@@ -15,6 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from trapline.config import DEFAULT_CONFIG, StrategyConfig
 from trapline.operators import features, prices, races, reports, settlement, strategy, tables
@@ -172,18 +173,25 @@ class Landed:
         return features.feature_frame(self.field)
 
     @cached_property
-    def records(self) -> DataFrame:
-        """Prediction records: priced runners with a logged probability."""
-        a = self.attached.filter(F.col("calibrated_prob").isNotNull()
-                                 | F.col("base_prob").isNotNull())
+    def ranked_records(self) -> DataFrame:
+        """Prediction records with each runner's odds rank.  Field size and rank
+        are taken over the race before runners without a probability go."""
+        ranked = self.attached.select(
+            "*", F.count(F.lit(1)).over(Window.partitionBy("market_id")).cast("int").alias("num_runners"),
+            features.odds_rank().alias("runner_odds_rank"))
+        a = ranked.filter(F.col("calibrated_prob").isNotNull() | F.col("base_prob").isNotNull())
         f = self.facts.select("market_id", "venue", "race_time", "distance", "race_grade")
-        n = self.prices.groupBy("market_id").agg(F.count(F.lit(1)).cast("int").alias("num_runners"))
-        return a.join(f, "market_id", "left").join(n, "market_id", "left").select(
+        return a.join(f, "market_id", "left").select(
             "market_id", "selection_id", "runner_name", "trap", "odds",
             F.col("calibrated_prob").alias("win_probability"),
             F.col("base_prob").alias("win_probability_raw"),
             "venue", "race_time", "distance", "race_grade", "num_runners",
-            F.lit(self.config.system).alias("system"), "prediction_time")
+            F.lit(self.config.system).alias("system"), "prediction_time", "runner_odds_rank")
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """Prediction records: priced runners with a logged probability."""
+        return self.ranked_records.drop("runner_odds_rank")
 
     # ---- strategy --------------------------------------------------------------
     @cached_property
@@ -216,6 +224,11 @@ class Landed:
     def settled_predictions(self) -> DataFrame:
         return settlement.settle_predictions(self.records, self.winners)
 
+    @cached_property
+    def results(self) -> DataFrame:
+        """Prediction records with their race's result, from one join to the winners."""
+        return settlement.with_result(self.ranked_records, self.winners)
+
     @cached_property
     def settled_bets(self) -> DataFrame:
         return settlement.settle_bets(self.ledger, self.winners)
@@ -227,14 +240,12 @@ class Landed:
     # ---- analysis ----------------------------------------------------------------
     @cached_property
     def grid(self) -> DataFrame:
-        return reports.grid_search_data(self.records, self.features, self.settled_predictions,
-                                        self.settled_bets)
+        return reports.grid_search_data(self.results, self.ledger)
 
     @cached_property
     def settled_runner_rows(self) -> DataFrame:
         """One settled row per prediction record (no bet columns)."""
-        return self.records.join(self.settled_predictions.select("market_id", "selection_id", "won"),
-                                 ["market_id", "selection_id"], "left").select(
+        return self.results.select(
             "market_id", "selection_id", "venue", "race_grade", "distance",
             F.col("win_probability").alias("calibrated_prob"), F.col("odds").alias("runner_odds"),
             "won")
@@ -265,11 +276,9 @@ class Landed:
         one-unit bet at decision odds."""
         r = self.records.filter(F.col("odds").isNotNull() & F.col("win_probability").isNotNull())
         w = self.winners.select("market_id", "winner_selection_id")
-        f = self.features.select("market_id", "selection_id", "field_size")
-        j = r.join(w, "market_id").join(f, ["market_id", "selection_id"], "left")
         won = F.col("selection_id") == F.col("winner_selection_id")
-        return j.select(
-            "market_id", "selection_id", "venue", "race_grade", "distance", "field_size",
+        return r.join(w, "market_id").select(
+            "market_id", "selection_id", "venue", "race_grade", "distance", F.col("num_runners").alias("field_size"),
             F.col("win_probability").alias("prob"), won.alias("won"), F.lit(1.0).alias("stake"),
             F.when(won, F.col("odds") - 1).otherwise(F.lit(-1.0)).alias("profit"))
 

@@ -7,7 +7,7 @@ aggregations, which combine map-side before they shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapline.functions.parsing import iso_instant, naive_utc, nan_to_null
@@ -72,49 +72,33 @@ def book_keys(raw_book: DataFrame) -> DataFrame:
     )
 
 
-def explode_book_runners(snapshots: DataFrame) -> DataFrame:
-    """Runner entries of snapshots: ``(market_id, snapshot_time, runners, ...)``
-    to one row per entry with its book position, status and best back price.
-
-    A selection listed twice in one snapshot keeps its first entry.
-    """
-    entries = snapshots.select(
-        "market_id", "snapshot_time",
-        *[c for c in ("landed_time", "market_status", "inplay") if c in snapshots.columns],
-        F.posexplode("runners").alias("pos0", "r"),
-    )
-    entries = entries.select(
-        *[c for c in entries.columns if c not in ("pos0", "r")],
-        (F.col("pos0") + 1).cast("int").alias("book_pos"),
-        F.col("r.selectionId").alias("selection_id"),
-        F.col("r.status").alias("runner_status"),
-        F.get(F.col("r.ex.availableToBack"), 0).getField("price").alias("best_back"),
-        F.coalesce(F.size(F.col("r.ex.availableToBack")), F.lit(0)).cast("int").alias("ladder_depth"),
-    )
-    return entries
+def first_per_selection(entries: Column) -> Column:
+    """A snapshot's runner entries without later listings of a selection (a
+    snapshot lists at most a handful of runners)."""
+    return F.filter(entries, lambda x, i: F.forall(
+        F.slice(entries, 1, i), lambda y: ~y["selection_id"].eqNullSafe(x["selection_id"])))
 
 
 def read_market_book(raw_book: DataFrame) -> DataFrame:
     """One row per runner entry per distinct snapshot.
 
-    One aggregation on (market, snapshot, selection) both collapses landed
-    repeats of a snapshot and keeps the lower book position of a selection
-    listed twice; the key includes the snapshot time, so a market polled far
-    more often than others does not skew it.
+    Repeats of a snapshot collapse before its runners are exploded, so one row
+    per snapshot moves, with each price ladder reduced to its best price and
+    depth.  The key includes the snapshot time, so a market polled far more
+    often than others does not skew it.
     """
-    snaps = raw_book.select(
-        F.col("marketId").alias("market_id"), "snapshot_time", "landed_time",
-        F.col("status").alias("market_status"), "inplay", "runners")
-    entries = explode_book_runners(snaps)
-    first = entries.groupBy("market_id", "snapshot_time", "selection_id").agg(
-        F.min_by(F.struct(*[c for c in entries.columns
-                            if c not in ("market_id", "snapshot_time", "selection_id")]),
-                 F.col("book_pos")).alias("e"))
-    return first.select(
-        "market_id", "snapshot_time", "selection_id",
-        "e.landed_time", "e.market_status", "e.inplay", "e.book_pos",
-        "e.runner_status", "e.best_back", "e.ladder_depth",
-    )
+    entries = F.transform("runners", lambda r, i: F.struct(
+        (i + 1).cast("int").alias("book_pos"), r["selectionId"].alias("selection_id"),
+        r["status"].alias("runner_status"), F.get(r["ex"]["availableToBack"], F.lit(0))["price"].alias("best_back"),
+        F.coalesce(F.size(r["ex"]["availableToBack"]), F.lit(0)).cast("int").alias("ladder_depth")))
+    snapshot = F.struct("landed_time", F.col("status").alias("market_status"), "inplay", entries.alias("runners"))
+    landed_first = F.struct(F.col("landed_time").isNull(), "landed_time")
+    first = raw_book.groupBy(F.col("marketId").alias("market_id"), "snapshot_time") \
+        .agg(F.min_by(snapshot, landed_first).alias("s"))
+    return first.select("market_id", "snapshot_time", "s.landed_time", "s.market_status", "s.inplay",
+                        F.explode(first_per_selection(F.col("s.runners"))).alias("r")) \
+        .select("market_id", "snapshot_time", "r.selection_id", "landed_time", "market_status", "inplay",
+                "r.book_pos", "r.runner_status", "r.best_back", "r.ladder_depth")
 
 
 def prediction_rows(raw: DataFrame) -> DataFrame:
