@@ -108,7 +108,7 @@ def test_lines_keep_the_first_of_each_near_group(spark):
     out = {r["doc_id"]: r for r in dedup_lines(docs).collect()}
     assert out[1]["text"] == rows[1][1] and out[1]["lines_removed"] == 0
     assert out[2]["text"] == "" and out[2]["lines_removed"] == 2
-    assert out[3]["text"] in ("\n" + rows[0][1].split("\n")[2], rows[0][1])  # the change may flip over 3 bits
+    assert out[3]["text"] == "\n" + rows[0][1].split("\n")[2]
     assert out[4]["text"] is None and out[5]["text"] == "--\n--"
 
 
@@ -120,10 +120,39 @@ def test_line_groups_follow_chains_of_small_changes(spark):
         line = [*line[:i * 6], f"other{i}word", *line[i * 6 + 1:]]
         rows.append((i, " ".join(line), None, None))
     out = dedup_lines(spark.createDataFrame(rows, DOC)).where("text != ''").count()
-    assert out <= 12  # most steps stay within the radius
+    assert out == 1
     assert dedup_lines(spark.createDataFrame([], DOC)).count() == 0
 
 
+def edits(a: list, b: list) -> int:
+    """The edit distance of two lists, by the full table."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_near_lines_equal_all_pairs(spark):
+    rng = random.Random(12)
+    lines = []
+    for n in [*range(1, 31), 40, 60, 90] * 2:
+        line = [f"{rng.choice('abcd')}{rng.randrange(60)}" for _ in range(n)]  # short words, many of them shared
+        lines.append(line)
+        for share in (0.05, 0.1, 0.2, 0.25):
+            other = list(line)
+            for at in sorted(rng.sample(range(n), int(n * share)), reverse=True):
+                other[at:at + 1] = rng.choice([["new"], ["new"], [], [other[at], "new"]])
+            lines.append(other or ["none"])
+    near = {(a, b) for a, x in enumerate(lines) for b, y in enumerate(lines[:a])
+            if 5 * abs(len(x) - len(y)) <= max(len(x), len(y)) and 5 * edits(x, y) <= max(len(x), len(y))}
+    low = groups(list(range(len(lines))), lambda a, b: (max(a, b), min(a, b)) in near)
+    docs = spark.createDataFrame([(i, " ".join(line), None, None) for i, line in enumerate(lines)], DOC)
+    kept = {r["doc_id"] for r in dedup_lines(docs).where("lines_removed = 0").collect()}
+    assert kept == set(low.values())
+
+
 def test_passages_are_found_with_replaced_words(spark):
     rng = random.Random(7)
     items = [(i, words(rng, 20 + i)) for i in range(6)] + [(9, None), (10, "")]

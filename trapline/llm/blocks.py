@@ -8,15 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def block_keys(value: Column, radius: int, blocks: int, probe: bool = False) -> Column:
+def block_keys(value: Column, radius: int, blocks: int) -> Column:
     """An array of keys of a 64-bit ``value``.
 
     The bits are cut into ``blocks`` blocks.  Values that differ in ``radius``
     bits or fewer agree on at least ``blocks - radius`` whole blocks (the
     pigeonhole principle), so there is a key for each choice of that many
     blocks.  More blocks mean more keys, each shared by fewer chance values.
-    A key holds the number of its choice and the bits chosen.  With ``probe``,
-    entries are structs of the key and one of the blocks that are not in it.
+    A key holds the number of its choice and the bits chosen.
     """
     edges = [64 * i // blocks for i in range(blocks + 1)]
     parts = [(F.shiftrightunsigned(value, a).bitwiseAND(F.lit((1 << (b - a)) - 1)), b - a)
@@ -26,6 +25,5 @@ def block_keys(value: Column, radius: int, blocks: int, probe: bool = False) ->
         key = F.lit(n).cast("long")
         for part, width in (parts[i] for i in chosen):
             key = F.shiftleft(key, width).bitwiseOR(part)
-        other = parts[min(set(range(blocks)) - set(chosen), default=0)][0]
-        keys.append(F.struct(key.alias("key"), other.alias("probe")) if probe else key)
+        keys.append(key)
     return F.array(*keys)

@@ -5,11 +5,13 @@ the corpus stays and the others go:
 
 1. equal lines are one entry, made by a map-side aggregate, so a line that
    fills a third of the corpus is one row afterwards;
-2. a SimHash of each line's words gives near lines near fingerprints.  Entries
-   meet on blocks of equal bits (pigeonhole principle) and are candidates if
-   at most ``radius`` bits differ;
-3. candidates are links if their edit similarity, counted in words, reaches
-   ``similarity``;
+2. entries meet on pairs of neighbouring words.  An edited word changes at most
+   two pairs, so if each line takes slightly more of its pairs than the allowed
+   edits can change, all in one common order, two near lines always share one
+   (prefix filtering).  Longest pairs come first, as they are the rarest;
+3. entries that meet are candidates if their lengths and their words' parity bits
+   allow the ``similarity``, and links if their edit similarity, counted in
+   words, reaches it;
 4. connected groups are found in two passes.  The first compares every entry of
    a block with a few entries drawn from it, which joins most of a large group
    with a few rows per entry.  The second compares all pairs of a block that are still
@@ -21,18 +23,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trapline.llm.blocks import block_keys
 from trapline.llm.components import connected_components
 from trapline.session import shared_dir
 
 BROADCAST_BYTES = 16 << 20
 CENTRES = 8
 
-# Word hashes are counted bit by bit in 21 longs of three 21-bit counters.
-_LANES = 21
-_ONES = 1 | 1 << _LANES | 1 << 2 * _LANES
-_MOST_WORDS = 1 << (_LANES - 1)
-_TELLING = 4  # letters
+_LETTERS = 31  # longer words count as this long
 
 
 def line_words(line: Column) -> Column:
@@ -53,27 +50,28 @@ def _lines(rows: DataFrame) -> DataFrame:
         .withColumn("line", F.xxhash64("words"))
 
 
-def _with_simhash(lines: DataFrame) -> DataFrame:
-    """Each line's 63-bit SimHash: a bit is set if most of its words' hashes have
-    it.  After the first word, words of up to three letters do not count: they
-    are mostly function words, of which any two long lines share many.
+def _edits(words: Column, similarity: float, each: int = 1) -> Column:
+    """How many things the edits of a line can change, ``each`` by every edit."""
+    return F.floor(words * F.lit(each * (1 - similarity)) + F.lit(1e-9)).cast("int")
 
-    Null for lines of over a million words, which match equal lines alone.
-    """
-    words = lines.select("order", "row", "pos", "line", F.posexplode("words").alias("at", "word")) \
-        .where((F.length("word") >= _TELLING) | (F.col("at") == 0)) \
-        .withColumn("h", F.xxhash64("word"))
-    lane = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(_ONES))).alias(f"s{k}")
-            for k in range(_LANES)]
-    counted = words.groupBy("order", "row", "pos", "line").agg(F.count("*").alias("n"), *lane)
-    # Adding this to a counter sets its top bit exactly if it is over half of n.
-    lift = (F.lit(_MOST_WORDS - 1) - F.floor(F.col("n") / 2)) * F.lit(_ONES)
-    bits = F.lit(0).cast("long")
-    for k in range(_LANES):
-        top = F.shiftrightunsigned(F.col(f"s{k}") + lift, _LANES - 1).bitwiseAND(F.lit(_ONES))
-        bits = bits.bitwiseOR(F.shiftleft(top, k))
-    return counted.select("order", "row", "pos", "line",
-                          F.when(F.col("n") < _MOST_WORDS, bits).alias("simhash"))
+
+def _with_pairs(lines: DataFrame, similarity: float) -> DataFrame:
+    """Each line's number of words (``size``), the ``parity`` of how often words
+    of each of 64 hash values occur, and the word pairs to meet on (``pairs``)."""
+    n = F.size("codes")
+    # The low bits of a word's code are its length, the high bits its hash.
+    code = F.transform("words", lambda w: F.xxhash64(w).bitwiseAND(F.lit(~_LETTERS))
+                       .bitwiseOR(F.least(F.length(w), F.lit(_LETTERS)).cast("long")))
+    parity = F.aggregate("codes", F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(c, 58).cast("int"))))
+
+    def pair(a: Column, b: Column) -> Column:
+        letters = a.bitwiseAND(F.lit(_LETTERS)) + b.bitwiseAND(F.lit(_LETTERS))
+        return F.shiftleft(F.lit(2 * _LETTERS) - letters, 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 7))
+    pairs = F.sort_array(F.zip_with(F.slice("codes", F.lit(1), n - 1), F.slice("codes", F.lit(2), n - 1), pair))
+    return lines.select("order", "row", "pos", "line", code.alias("codes")) \
+        .select("order", "row", "pos", "line", n.alias("size"), parity.alias("parity"),
+                F.array_distinct(F.slice(pairs, F.lit(1), _edits(n, similarity, 2) + 1)).alias("pairs"))
 
 
 def _small_enough(df: DataFrame, size: Column) -> DataFrame:
@@ -81,27 +79,27 @@ def _small_enough(df: DataFrame, size: Column) -> DataFrame:
     return F.broadcast(df) if (df.agg(size).first()[0] or 0) <= BROADCAST_BYTES else df
 
 
-def _near_lines(found: DataFrame, radius: int, blocks: int) -> DataFrame:
-    """(key, simhash, line) of lines that have another line within the radius,
-    under each key where the two meet."""
-    keyed = found.where("simhash is not null").select("line", "simhash").dropDuplicates(["line"]) \
-        .select(F.explode(block_keys(F.col("simhash"), radius, blocks, probe=True)).alias("k"), "simhash", "line") \
-        .select("k.*", "simhash", "line")
-    # Most keys have one line, or two that already differ too much in one more
-    # block.  They are sorted out before whole fingerprints move.
-    apart = F.bit_count(F.col("any").bitwiseXOR(F.col("all")))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.bit_or("probe").alias("any"),
-                                      F.bit_and("probe").alias("all")) \
-        .where((F.col("n") > 2) | ((F.col("n") == 2) & (apart <= radius))).select("key").checkpoint()
-    keyed = keyed.drop("probe")
-    met = keyed.join(_small_enough(shared, F.count("*") * 32), "key").checkpoint()
-    other = met.toDF("key", "near_simhash", "near_line")
-    near = (F.col("line") != F.col("near_line")) & _within(radius, "simhash", "near_simhash")
+def _near_lines(found: DataFrame, similarity: float) -> DataFrame:
+    """(key, size, parity, line) of lines that may have a near line, under each
+    key where the two meet."""
+    # Most keys have one line.  They are sorted out before whole entries move.
+    shared = found.select("line", F.explode("pairs").alias("key")) \
+        .groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")) \
+        .where("low != high").select("key").checkpoint()
+    met = found.select("line", "size", "parity", "pairs").dropDuplicates(["line"]) \
+        .select(F.explode("pairs").alias("key"), "size", "parity", "line") \
+        .join(_small_enough(shared, F.count("*") * 32), "key").checkpoint()
+    other = met.toDF("key", "near_size", "near_parity", "near_line")
+    near = (F.col("line") != F.col("near_line")) & _possible(similarity, "near_size", "near_parity")
     return met.join(other, (met.key == other.key) & near, "left_semi").checkpoint()
 
 
-def _within(radius: int, one: str, other: str) -> Column:
-    return F.bit_count(F.col(one).bitwiseXOR(F.col(other))) <= radius
+def _possible(similarity: float, other_size: str, other_parity: str) -> Column:
+    """False if two lines must differ in too many words: an edit changes the
+    length by at most one and at most two parity bits."""
+    edits = _edits(F.greatest("size", other_size), similarity)
+    return (F.abs(F.col("size") - F.col(other_size)) <= edits) \
+        & (F.bit_count(F.col("parity").bitwiseXOR(F.col(other_parity))) <= 2 * edits)
 
 
 def _texts(rows: DataFrame, found: DataFrame, lines: DataFrame) -> DataFrame:
@@ -117,29 +115,30 @@ def _texts(rows: DataFrame, found: DataFrame, lines: DataFrame) -> DataFrame:
 def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The candidate pairs (a, b) whose texts have the edit similarity."""
     both = pairs.distinct().join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b") \
-        .withColumn("most", F.floor(F.greatest(F.length("x"), F.length("y")) * F.lit(1 - similarity)
-                                    + F.lit(1e-9)).cast("int"))
+        .withColumn("most", _edits(F.greatest(F.length("x"), F.length("y")), similarity))
     return both.where("levenshtein(x, y, most) >= 0").select("a", "b")
 
 
-def line_groups(rows: DataFrame, found: DataFrame, radius: int, blocks: int,
-                similarity: float) -> DataFrame:
+def line_groups(rows: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
     """(line, component) for lines that are linked to another line."""
-    near = _near_lines(found, radius, blocks)
+    near = _near_lines(found, similarity)
     texts = _texts(rows, found, near.select("line").distinct())
     centres = near.groupBy("key").agg(F.array_distinct(F.array(*[
-        F.min(F.struct(F.xxhash64(F.lit(i), "line").alias("h"), "line", "simhash")) for i in range(CENTRES)])).alias("c")) \
+        F.min(F.struct(F.xxhash64(F.lit(i), "line").alias("h"), "line", "size", "parity"))
+        for i in range(CENTRES)])).alias("c")) \
         .select("key", F.explode("c").alias("s")) \
-        .select("key", F.col("s.line").alias("a"), F.col("s.simhash").alias("other"))
-    stars = near.join(centres, "key").where((F.col("line") != F.col("a")) & _within(radius, "simhash", "other")) \
+        .select("key", F.col("s.line").alias("a"), F.col("s.size").alias("other_size"),
+                F.col("s.parity").alias("other_parity"))
+    possible = _possible(similarity, "other_size", "other_parity")
+    stars = near.join(centres, "key").where((F.col("line") != F.col("a")) & possible) \
         .select("a", F.col("line").alias("b"))
     links = _alike(stars, texts, similarity).checkpoint()
     groups = connected_components(links, "a", "b").toDF("line", "part")
     parted = near.join(groups, "line", "left") \
-        .select("key", "simhash", "line", F.coalesce("part", "line").alias("part")).checkpoint()
-    other = parted.toDF("key", "other", "b", "part_b")
+        .select("key", "size", "parity", "line", F.coalesce("part", "line").alias("part")).checkpoint()
+    other = parted.toDF("key", "other_size", "other_parity", "b", "part_b")
     across = parted.join(other, (parted.key == other.key) & (F.col("line") < F.col("b"))
-                         & (F.col("part") != F.col("part_b")) & _within(radius, "simhash", "other")) \
+                         & (F.col("part") != F.col("part_b")) & possible) \
         .select(F.col("line").alias("a"), "b")
     return connected_components(links.unionByName(_alike(across, texts, similarity)), "a", "b") \
         .toDF("line", "component")
@@ -154,8 +153,8 @@ def _without(lines: Column, gone: Column) -> Column:
     return F.array_join(F.flatten(kept), "\n")
 
 
-def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", radius: int = 3,
-                blocks: int = 5, similarity: float = 0.8) -> DataFrame:
+def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                similarity: float = 0.8) -> DataFrame:
     """``docs`` without repeated and nearly repeated lines.
 
     All rows and columns stay; ``text`` is replaced, and ``lines_removed``
@@ -164,12 +163,15 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rad
     without a letter or digit stay.  A null text stays null, with 0 removed;
     a text can become empty.  Rows with equal ``doc_id`` and text count as one
     and are edited alike.  Two texts with one ``doc_id`` are told apart.
+
+    Lines are nearly equal if at most 1 - ``similarity`` of the longer one's
+    words are edits.  From 0.75 up no such pair is missed.
     """
     shared_dir(docs.sparkSession)
     key = F.xxhash64(F.col(doc_id), F.col(text))
     rows = docs.select(F.col(doc_id).alias("order"), key.alias("row"), F.col(text).alias("text"))
-    found = _with_simhash(_lines(rows)).checkpoint()
-    groups = line_groups(rows, found, radius, blocks, similarity)
+    found = _with_pairs(_lines(rows), similarity).checkpoint()
+    groups = line_groups(rows, found, similarity)
     grouped = found.join(groups, "line", "left") \
         .select("order", "row", "pos", F.coalesce("component", "line").alias("group"))
     repeated = grouped.groupBy("group").agg(F.min(F.struct("order", "row", "pos")).alias("kept"),
