@@ -6,12 +6,13 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trapline.llm.decontamination import benchmark_overlaps
+from trapline.llm.decontamination import PassageIndex, benchmark_overlaps
 from trapline.llm.fingerprints import alike, combined, text_sum
 from trapline.llm.language import fit_language_model, with_language
 from trapline.llm.lines import dedup_lines
@@ -216,3 +217,18 @@ def test_fingerprints_add_up_and_compare():
     assert text_sum(None) == text_sum("") != text_sum("\n")
     assert alike(whole, whole) == 1 and alike(text_sum(a), text_sum(b)) < 0.35
     assert 0.5 < alike(whole, text_sum(f"{a}\n{b}")) < 1
+
+
+def test_copied_items_are_found_wherever_words_are_replaced():
+    rng = random.Random(14)
+    for n in (10, 12, 15, 16, 20):
+        item = words(rng, n).split()
+        index = PassageIndex([(1, item)], 12, 0.8)
+        for gone in combinations(range(n), n // 5):
+            copy = ["new" if i in gone else w for i, w in enumerate(item)]
+            found = index.overlaps(" ".join(["before", *copy, "after"]))
+            assert [(o["start_word"], o["n_words"], o["n_equal"]) for o in found] == [(1, n, n - n // 5)]
+    item = words(rng, 40).split()
+    index = PassageIndex([(1, item)], 12, 0.8)
+    assert index.overlaps(" ".join([*item[:5], "new", *item[6:14], "other"]))[0]["n_words"] == 14
+    assert not index.overlaps(" ".join(["other", *item[:11], "other"]))

@@ -4,8 +4,9 @@ Spaced seeds: a mask looks at some words of a window and ignores the others,
 so a window whose ignored words were replaced still has the same hash.  The
 windows of all benchmark items are hashed under each mask, the windows of a
 document are looked up among them, and around each hit the two word sequences
-are compared in line.  The best stretch with at least ``identity`` equal words
-counts if it has ``min_words`` words, or the whole item if that is shorter.
+are compared in line.  The longest stretch with at least the ``identity`` share
+of equal words counts if it has ``min_words`` words.  A copy of the whole item
+with that share always counts.
 
 Benchmarks are small beside a training corpus.  They are sent to the tasks in
 blocks of bounded size; every document is searched against every block, and
@@ -21,8 +22,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Windows of ten words: 1 marks a word that counts, 0 a word that is ignored.
-MASKS = ("1101100111", "1110010111", "1011111001", "111111")
+# 1 marks a word that counts, 0 a word that is ignored.  Wherever a fifth of the
+# words of 10 to 24 are replaced, at least one of these masks still fits.
+MASKS = ("1101100111", "1110010111", "1011111001", "111111", "11010111", "1110101001", "1101001011", "1110111")
 OVERLAP = "item_id long, start_word int, n_words int, n_equal int, similarity double"
 WORD = re.compile(r"\w+")
 _FILTER_BITS = 22
@@ -39,16 +41,36 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
-    """The hash under ``mask`` of each window of a sequence of word numbers."""
-    n = len(words) - len(mask) + 1
-    total = np.zeros(max(n, 0), np.uint64)
+def _seed_hashes(words: np.ndarray, mask: str, at: np.ndarray) -> np.ndarray:
+    """The hash under ``mask`` of the windows of a sequence that start ``at``."""
+    total = np.zeros(len(at), np.uint64)
     for i, counts in enumerate(mask):
-        if counts == "1" and n > 0:
-            total = total * np.uint64(0x9E3779B97F4A7C15) + words[i:i + n]
+        if counts == "1":
+            total = total * np.uint64(0x9E3779B97F4A7C15) + words[at + i]
     return _mixed(total)
 
 
+def _windows(known: np.ndarray, mask: str) -> np.ndarray:
+    """Where the windows start whose words under ``mask`` are all ``known``."""
+    n = max(len(known) - len(mask) + 1, 0)
+    every = np.ones(n, bool)
+    for i, counts in enumerate(mask):
+        if counts == "1":
+            every &= known[i:i + n]
+    return np.flatnonzero(every)
+
+
+def _longest(same: np.ndarray, identity: float) -> tuple[int, int]:
+    """The longest stretch that begins and ends with an equal word and has at
+    least the ``identity`` share of equal words."""
+    total = np.concatenate(([0.0], np.cumsum(same - identity)))  # never falls over such a stretch
+    at = np.flatnonzero(same)
+    highest = np.maximum.accumulate(total[at + 1][::-1])  # from each end on
+    last = at[len(at) - 1 - np.searchsorted(highest, total[at] - 1e-9)]
+    best = int((last - at).argmax())
+    return int(at[best]), int(last[best]) + 1
+
+
 class PassageIndex:
     """The windows of a block of benchmark items, by seed hash."""
 
@@ -59,7 +81,7 @@ class PassageIndex:
         self.items = [np.array([self.number[w] for w in ws], np.int64) for _, ws in items]
         self.tables = []
         for mask in MASKS:
-            hashes = [_seed_hashes(self._values(x), mask) for x in self.items]
+            hashes = [_seed_hashes(self._values(x), mask, _windows(x > 0, mask)) for x in self.items]
             where = [(n, at) for n, h in enumerate(hashes) for at in range(len(h))]
             flat = np.concatenate([*hashes, np.zeros(0, np.uint64)])
             order = np.argsort(flat, kind="stable")
@@ -75,10 +97,12 @@ class PassageIndex:
         """(item, offset) of every alignment that a seed hash supports."""
         values, found = self._values(words), set()
         for mask, hashes, where, seen in self.tables:
-            h = _seed_hashes(values, mask)
-            at = np.flatnonzero(seen[h >> np.uint64(64 - _FILTER_BITS)])
+            at = _windows(words > 0, mask)
+            h = _seed_hashes(values, mask, at)
+            maybe = seen[h >> np.uint64(64 - _FILTER_BITS)]
+            at, h = at[maybe], h[maybe]
             if len(at):
-                low, high = (np.searchsorted(hashes, h[at], s) for s in ("left", "right"))
+                low, high = (np.searchsorted(hashes, h, s) for s in ("left", "right"))
                 for p, a, b in zip(at.tolist(), low.tolist(), high.tolist()):
                     found.update((n, p - q) for n, q in where[a:b].tolist())
         return found
@@ -91,12 +115,10 @@ class PassageIndex:
             item = self.items[n]
             a, b = max(0, offset), min(len(words), offset + len(item))
             same = words[a:b] == item[a - offset:b - offset]
-            # The stretch with the largest sum, where equal words add 1 - identity
-            # and others take identity away, has at least that share of equal words.
-            total = np.concatenate(([0.0], np.cumsum(same - self.identity)))
-            gain = total - np.minimum.accumulate(total)
-            end = int(gain.argmax())
-            start = int(total[:end + 1].argmin())
+            if not same.any():
+                continue
+            whole = len(same) == len(item) and same.mean() >= self.identity - 1e-9
+            start, end = (0, len(item)) if whole else _longest(same, self.identity)
             size, equal = end - start, int(same[start:end].sum())
             if size >= min(self.min_words, len(item)) and equal > best.get(n, (0,))[0]:
                 best[n] = (equal, a + start, size)
