@@ -232,3 +232,10 @@ def test_copied_items_are_found_wherever_words_are_replaced():
     index = PassageIndex([(1, item)], 12, 0.8)
     assert index.overlaps(" ".join([*item[:5], "new", *item[6:14], "other"]))[0]["n_words"] == 14
     assert not index.overlaps(" ".join(["other", *item[:11], "other"]))
+
+
+def test_fingerprints_of_shifted_paragraphs_stay_alike():
+    text = words(random.Random(13), 300)
+    front, _, rest = text.partition(" ")
+    for edited in (f"new {text}", rest, f"{front} new {rest}"):
+        assert alike(text_sum(text), text_sum(edited)) > 0.9

@@ -6,9 +6,10 @@ or subtracting its own fingerprint.  It has two parts:
 
 * 32 counters modulo 2**32, to which each paragraph adds its hash.  Two texts
   agree here only if they have the same paragraphs equally often;
-* 128 counters modulo 2**16, to which each phrase (a run of four words of a
-  paragraph) adds +1 or -1 by its hash.  Products of two texts' counters
-  estimate how often they have the same phrases.
+* 128 counters modulo 2**16, to which each phrase (the run of four words from
+  any word of a paragraph, or a shorter paragraph as a whole) adds +1 or -1 by
+  its hash.  Products of two texts' counters estimate how often they have the
+  same phrases.  An inserted or deleted word changes at most four phrases.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ def text_sum(text: str | None) -> bytes:
     for paragraph in (text or "").encode("utf-8", "surrogatepass").split(b"\n"):
         wide += np.frombuffer(hashlib.shake_128(paragraph).digest(4 * _WIDE), "<u4")
         words = paragraph.split()
-        phrases += [b" ".join(words[i:i + PHRASE_WORDS]) for i in range(0, len(words), PHRASE_WORDS)]
+        phrases += [b" ".join(words[i:i + PHRASE_WORDS])
+                    for i in range(max(len(words) - PHRASE_WORDS + 1, min(len(words), 1)))]
     for i in range(0, len(phrases), _SLICE):
         digests = b"".join(map(xxhash.xxh3_128_digest, phrases[i:i + _SLICE]))
         bits = np.unpackbits(np.frombuffer(digests, np.uint8).reshape(-1, _SIGNS // 8), axis=1)
