@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from trapline.llm.decontamination import benchmark_overlaps
 from trapline.llm.jobs import held_out, read_table
-from trapline.llm.language import UNKNOWN, fit_language_model, with_language
+from trapline.llm.language import UNKNOWN, fit_language_model, has_letter, with_language
 from trapline.llm.lines import dedup_lines
 from trapline.llm.mixing import mix_sources, tempered_weights
 from trapline.llm.simhash import near_duplicates
@@ -22,8 +22,14 @@ from trapline.session import shared_dir
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; texts without letters go."""
+    """Documents whose language can be told; texts without letters go.
+
+    Where no language has enough labelled texts to learn from, all texts with a
+    letter stay.
+    """
     model = fit_language_model(docs.where(~held_out(F.col("doc_id"))))
+    if model.families is None:
+        return docs.where(has_letter(F.col("text")))
     return with_language(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

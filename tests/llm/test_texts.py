@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import in_known_language
 from trapline.llm.decontamination import PassageIndex, benchmark_overlaps
 from trapline.llm.fingerprints import alike, combined, text_sum
 from trapline.llm.language import fit_language_model, with_language
@@ -239,3 +240,9 @@ def test_fingerprints_of_shifted_paragraphs_stay_alike():
     front, _, rest = text.partition(" ")
     for edited in (f"new {text}", rest, f"{front} new {rest}"):
         assert alike(text_sum(text), text_sum(edited)) > 0.9
+
+
+def test_texts_without_any_labels_stay_in_the_pipeline(spark):
+    docs = spark.createDataFrame([(1, "some text", None, None), (2, None, None, None), (3, "12, 7!", None, None),
+                                  (4, "été", None, None)], DOC)
+    assert {r["doc_id"] for r in in_known_language(spark, docs, "").collect()} == {1, 4}

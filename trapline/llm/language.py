@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -117,6 +117,11 @@ class LanguageModel:
         return language, sure * surer
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter; null for null texts."""
+    return text.rlike(r"\p{L}")
+
+
 def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang",
                        rows_per_language: int = 500, min_rows: int = 3) -> LanguageModel:
     """Train on a random sample of about ``rows_per_language`` texts for each
@@ -127,7 +132,7 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     rows the model answers ``und`` for every text.
     """
     rows = labelled.select(F.col(text).alias("t"), F.col(lang).alias("l")) \
-        .where(F.col("t").rlike(r"\p{L}") & F.col("l").isNotNull())
+        .where(has_letter(F.col("t")) & F.col("l").isNotNull())
     sizes = {r["l"]: r["count"] for r in rows.groupBy("l").count().where(F.col("count") >= min_rows).collect()}
     if not sizes:
         return LanguageModel()
