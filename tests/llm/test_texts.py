@@ -246,3 +246,14 @@ def test_texts_without_any_labels_stay_in_the_pipeline(spark):
     docs = spark.createDataFrame([(1, "some text", None, None), (2, None, None, None), (3, "12, 7!", None, None),
                                   (4, "été", None, None)], DOC)
     assert {r["doc_id"] for r in in_known_language(spark, docs, "").collect()} == {1, 4}
+
+
+def test_short_items_are_found_whole():
+    rng = random.Random(15)
+    for n in range(1, 10):
+        item = [f"word{i}" for i in range(n)]
+        index = PassageIndex([(1, item), (2, words(rng, 30).split())], 12, 0.8)
+        for at in range(n):
+            copy = ["before", *item[:at], "new", *item[at + 1:], "after"]
+            assert len(index.overlaps(" ".join(copy))) == (n >= 5)
+        assert index.overlaps(" ".join(["before", *item, "after"]))[0]["n_equal"] == n

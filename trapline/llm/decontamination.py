@@ -6,7 +6,7 @@ windows of all benchmark items are hashed under each mask, the windows of a
 document are looked up among them, and around each hit the two word sequences
 are compared in line.  The longest stretch with at least the ``identity`` share
 of equal words counts if it has ``min_words`` words.  A copy of the whole item
-with that share always counts.
+with that share always counts, however short the item is.
 
 Benchmarks are small beside a training corpus.  They are sent to the tasks in
 blocks of bounded size; every document is searched against every block, and
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,11 +26,19 @@ from pyspark.sql import functions as F
 # 1 marks a word that counts, 0 a word that is ignored.  Wherever a fifth of the
 # words of 10 to 24 are replaced, at least one of these masks still fits.
 MASKS = ("1101100111", "1110010111", "1011111001", "111111", "11010111", "1110101001", "1101001011", "1110111")
+WINDOW = max(map(len, MASKS))
 OVERLAP = "item_id long, start_word int, n_words int, n_equal int, similarity double"
 WORD = re.compile(r"\w+")
 _FILTER_BITS = 22
 
 
+def _whole_masks(n: int, identity: float) -> list[str]:
+    """Masks for whole items of ``n`` words, one for each choice of the words
+    that may be replaced."""
+    return ["".join("0" if i in gone else "1" for i in range(n))
+            for gone in combinations(range(n), min(int(n * (1 - identity) + 1e-9), n - 1))]
+
+
 def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
@@ -80,9 +89,11 @@ class PassageIndex:
         self.number = {w: n for n, w in enumerate(sorted({w for _, ws in items for w in ws}), 1)}
         self.items = [np.array([self.number[w] for w in ws], np.int64) for _, ws in items]
         self.tables = []
-        for mask in MASKS:
-            hashes = [_seed_hashes(self._values(x), mask, _windows(x > 0, mask)) for x in self.items]
-            where = [(n, at) for n, h in enumerate(hashes) for at in range(len(h))]
+        short = {n: [i for i, x in enumerate(self.items) if len(x) == n] for n in range(1, WINDOW)}
+        for mask, members in [(m, range(len(self.items))) for m in MASKS] \
+                + [(m, short[n]) for n in short if short[n] for m in _whole_masks(n, identity)]:
+            hashes = [_seed_hashes(self._values(x), mask, _windows(x > 0, mask)) for x in map(self.items.__getitem__, members)]
+            where = [(n, at) for n, h in zip(members, hashes) for at in range(len(h))]
             flat = np.concatenate([*hashes, np.zeros(0, np.uint64)])
             order = np.argsort(flat, kind="stable")
             seen = np.zeros(1 << _FILTER_BITS, bool)
@@ -146,8 +157,8 @@ def benchmark_overlaps(benchmark: DataFrame, text: Column, min_words: int = 12,
     """An array column with the overlaps of ``text`` with the benchmark: one for
     each item, with its first word in the text, its words, how many are equal
     and their share.  Empty for null texts, texts without words and an empty
-    benchmark.  Items without words are passed over.  Items of fewer than six
-    words have no window and are not searched for.
+    benchmark.  Items without words are passed over.  Items of a few words are
+    found wherever these words follow each other.
     """
     found = [F.array().cast(f"array<struct<{OVERLAP.replace(' ', ':').replace(',:', ',')}>>")]
     context = benchmark.sparkSession.sparkContext
