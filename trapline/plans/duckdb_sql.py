@@ -262,6 +262,18 @@ FROM (
 QUALIFY row_number() OVER (PARTITION BY market_id, snapshot_time, selection_id
                            ORDER BY book_pos) = 1"""
 
+PRICE_STORE_LOAD = f"""
+WITH snapshots AS (SELECT DISTINCT ON (marketId, snapshot_time) * FROM market_book ORDER BY landed_time),
+entries AS ({READ_MARKET_BOOK})
+SELECT CAST(s.snapshot_time AS DATE) AS snapshot_date, count(*) AS snapshots, count(DISTINCT marketId) AS markets,
+       count(*) FILTER (landed_time > s.snapshot_time + INTERVAL 2 MINUTE) AS late_snapshots,
+       CAST(coalesce(sum(r.runner_rows), 0) AS BIGINT) AS runner_rows,
+       CAST(coalesce(sum(r.priced_rows), 0) AS BIGINT) AS priced_rows
+FROM snapshots s LEFT JOIN (
+  SELECT market_id, snapshot_time, count(*) AS runner_rows, count(best_back) AS priced_rows
+  FROM entries GROUP BY ALL) r ON r.market_id = marketId AND r.snapshot_time = s.snapshot_time
+GROUP BY 1"""
+
 RACE_HEADER = f"WITH {CATALOGUE_CTES}\nSELECT * FROM header"
 
 EXTRACT_DISTANCE = f"WITH {CATALOGUE_CTES}\nSELECT market_id, market_name, distance FROM facts"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapline.operators import features as feat
-from trapline.operators import races, reports, scoring, tables
+from trapline.operators import races, reports, scoring, settlement, tables
 from trapline.plans.landed import Landed, landed
 from trapline.sources import landing
 from trapline.session import output_root, shared_dir
@@ -191,10 +191,10 @@ def opportunities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bet_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The simulated bets; new ones are appended to the stored bets table, and
-    a bet that is stored already stays as it was first written."""
+    """The simulated bets; new ones are appended to the stored bets table.  A race
+    keeps the bet that was first written for it, whichever session logs it later."""
     store = TableSet(spark, output_root(spark, folder, "ledger"))
-    store.publish({"bets": first_write_wins(landed(spark, folder).ledger, store.read("bets"), ["bet_id"])})
+    store.publish({"bets": first_write_wins(landed(spark, folder).ledger, store.read("bets"), ["market_id"])})
     return store.read("bets")
 
 
@@ -212,12 +212,13 @@ def settle_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def settle_bets(spark: SparkSession, folder: str) -> DataFrame:
-    """The settled bets, written together with the settled races and predictions."""
-    from trapline.operators.settlement import SETTLED_BET_COLUMNS
+    """The stored bets with their results, written together with the settled races
+    and predictions."""
     d = landed(spark, folder)
     store = TableSet(spark, output_root(spark, folder, "settled"))
-    store.publish({"bets": d.settled_bets, "races": d.settled_races, "predictions": d.settled_predictions})
-    return store.read("bets").select(*SETTLED_BET_COLUMNS)
+    bets = settlement.settle_bets(bet_ledger(spark, folder), d.winners)
+    store.publish({"bets": bets, "races": d.settled_races, "predictions": d.settled_predictions})
+    return store.read("bets").select(*settlement.SETTLED_BET_COLUMNS)
 
 
 def settle_logged_bets(spark: SparkSession, folder: str) -> DataFrame:

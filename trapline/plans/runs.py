@@ -19,6 +19,7 @@ from trapline.operators import races, settlement, tables
 from trapline.operators.settlement import SETTLED_BET_COLUMNS
 from trapline.plans.landed import Landed
 from trapline.session import output_root
+from trapline.sources.history import PriceHistory
 from trapline.sources.sinks import TableSet, first_write_wins, read_csv, read_json_lines, \
     write_csv, write_json_lines, write_quarantine
 from trapline.operators import prices as price_ops
@@ -67,7 +68,7 @@ def one_shot_betting_run(spark: SparkSession, folder: str, root: str | None = No
     old_bets, old_preds, old_races = (store.read(n) for n in ("bets", "predictions", "races"))
     ledger = first_write_wins(only_gb(d.ledger).select(*LEDGER_COLUMNS),
                               old_bets.select(*LEDGER_COLUMNS) if old_bets is not None else None,
-                              ["bet_id"])
+                              ["market_id"])
     base_preds = first_write_wins(
         conformed, old_preds.select(*conformed.columns) if old_preds is not None else None, keys)
     race_cols = ["market_id", "venue", "race_time", "race_grade", "distance", "num_runners",
@@ -109,11 +110,13 @@ def result_settlement_job(spark: SparkSession, folder: str,
     root = root or output_root(spark, folder, "settlement")
     store = TableSet(spark, root)
     winners = results_as_of(d, as_of, d.config.result_wait_minutes)
-    fresh = _settle_ledger(d.ledger.select(*LEDGER_COLUMNS), winners)
     old = store.read("bets")
+    ledger = first_write_wins(d.ledger.select(*LEDGER_COLUMNS),
+                              old.select(*LEDGER_COLUMNS) if old is not None else None, ["market_id"])
+    fresh = _settle_ledger(ledger, winners)
     if old is not None:
         kept = old.filter(F.col("won").isNotNull())
-        fresh = kept.unionByName(fresh.join(kept.select("bet_id"), "bet_id", "left_anti"))
+        fresh = kept.unionByName(fresh.join(kept.select("market_id"), "market_id", "left_anti"))
     preds = _settled_prediction_table(d.conformed, winners)
     old_p = store.read("predictions")
     if old_p is not None:
@@ -131,6 +134,14 @@ def result_settlement_job(spark: SparkSession, folder: str,
     return store.read("bets").select("market_id", "bet_id", "won", "returns", "profit")
 
 
+def price_store_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Add newly landed price snapshots to the price history, and report what
+    each of its days holds."""
+    history = PriceHistory(spark, root or output_root(spark, folder, "price_history"))
+    history.load(Landed(spark, folder).raw_book)
+    return history.days()
+
+
 LOGS = ["races_json", "runners_json", "predictions_json", "bets_json", "predictions_csv",
         "bets_csv"]
 

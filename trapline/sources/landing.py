@@ -79,6 +79,15 @@ def first_per_selection(entries: Column) -> Column:
         F.slice(entries, 1, i), lambda y: ~y["selection_id"].eqNullSafe(x["selection_id"])))
 
 
+def book_entries(runners: Column) -> Column:
+    """A snapshot's runner entries in book order, with each price ladder reduced
+    to its best price and depth."""
+    return F.transform(runners, lambda r, i: F.struct(
+        (i + 1).cast("int").alias("book_pos"), r["selectionId"].alias("selection_id"),
+        r["status"].alias("runner_status"), F.get(r["ex"]["availableToBack"], F.lit(0))["price"].alias("best_back"),
+        F.coalesce(F.size(r["ex"]["availableToBack"]), F.lit(0)).cast("int").alias("ladder_depth")))
+
+
 def read_market_book(raw_book: DataFrame) -> DataFrame:
     """One row per runner entry per distinct snapshot.
 
@@ -87,11 +96,7 @@ def read_market_book(raw_book: DataFrame) -> DataFrame:
     depth.  The key includes the snapshot time, so a market polled far more
     often than others does not skew it.
     """
-    entries = F.transform("runners", lambda r, i: F.struct(
-        (i + 1).cast("int").alias("book_pos"), r["selectionId"].alias("selection_id"),
-        r["status"].alias("runner_status"), F.get(r["ex"]["availableToBack"], F.lit(0))["price"].alias("best_back"),
-        F.coalesce(F.size(r["ex"]["availableToBack"]), F.lit(0)).cast("int").alias("ladder_depth")))
-    snapshot = F.struct("landed_time", F.col("status").alias("market_status"), "inplay", entries.alias("runners"))
+    snapshot = F.struct("landed_time", F.col("status").alias("market_status"), "inplay", book_entries(F.col("runners")).alias("runners"))
     landed_first = F.struct(F.col("landed_time").isNull(), "landed_time")
     first = raw_book.groupBy(F.col("marketId").alias("market_id"), "snapshot_time") \
         .agg(F.min_by(snapshot, landed_first).alias("s"))
