@@ -16,6 +16,7 @@ from trapline.operators import settlement
 from trapline.plans import jobs, runs
 from trapline.plans.landed import Landed
 from trapline.sources.history import PriceHistory
+from trapline.session import output_root
 from trapline.sources import schemas
 from trapline.streaming import streams
 
@@ -123,3 +124,36 @@ def test_price_history_is_the_same_however_snapshots_land(spark, tmp_path):
     load("whole", [late], 1)
     new = set(_files(f"{tmp_path}/whole-history/snapshots")) - set(before)
     assert [p.parent.name for p in new] == [f"snapshot_date={T.date()}"]
+
+
+def test_streams_keep_what_lands_days_late(spark, tmp_path):
+    """A race of five days ago lands after today's, and its result later still."""
+    old = T - dt.timedelta(days=5)
+    folder = write_landing(spark, f"{tmp_path}/landed", [_bet_race("TEST_TODAY", T)])
+
+    def results():
+        seen = {r["market_id"]: r["first_seen"] for r in streams.stream_new_races(spark, folder).collect()}
+        decided = {r["market_id"]: r["snapshot_time"] for r in streams.stream_decisions(spark, folder).collect()}
+        won = {r["market_id"]: r["won"] for r in streams.stream_settlement(spark, folder).collect()}
+        pnl = streams.stream_running_pnl(spark, folder).orderBy("window_start").collect()
+        return seen, decided, won, [(r["bets"], float(r["settled_profit"]), float(r["cumulative_profit"])) for r in pnl]
+    assert results()[2:] == ({"TEST_TODAY": True}, [(1, 65.0, 65.0)])
+
+    race = _bet_race("TEST_OLD", old)
+    race.winner = None
+    _land_more(spark, folder, f"{tmp_path}/more", [race])
+    seen, decided, won, pnl = results()
+    assert seen.keys() == decided.keys() == {"TEST_TODAY", "TEST_OLD"}
+    assert won == {"TEST_TODAY": True, "TEST_OLD": None} and pnl == [(1, 0.0, 0.0), (1, 65.0, 65.0)]
+
+    book = f"{folder}/market_book.parquet"
+    closed = spark.read.parquet(book).where("status = 'CLOSED'").withColumns({
+        "marketId": F.lit("TEST_OLD"), "snapshot_time": F.lit(old + dt.timedelta(minutes=5))})
+    closed.checkpoint().write.mode("append").parquet(book)
+    again = results()
+    assert again == (seen, decided, {"TEST_TODAY": True, "TEST_OLD": True}, [(1, 65.0, 65.0), (1, 65.0, 130.0)])
+
+    root = output_root(spark, folder, "stream_decisions")
+    emitted = [r["market_id"] for r in spark.read.parquet(f"{root}/sink").collect()]
+    assert sorted(emitted) == ["TEST_OLD", "TEST_TODAY"]
+    assert spark.read.schema("market_id string").parquet(f"{root}/open/batch=2").count() == 0
