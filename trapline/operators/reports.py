@@ -415,3 +415,12 @@ def price_drift(prices: DataFrame, opening: DataFrame, winners: DataFrame,
                     (F.col("wins") / F.col("runners")).alias("win_rate"), "mean_change_pct",
                     _pct(F.col("flat_return"), F.col("runners").cast("double"))
                     .alias("flat_roi_pct"))
+
+
+def results_by_outcome(picks: DataFrame) -> DataFrame:
+    """Bets, win rate, profit and return of settled picks by strategy outcome."""
+    bets = picks.where("stake is not null").groupBy("outcome").agg(
+        F.count("*").alias("bets"), F.count_if("won").alias("wins"), F.sum("stake").alias("staked"),
+        F.sum("profit").alias("profit"))
+    return bets.select("*", (100.0 * F.col("wins") / F.col("bets")).alias("win_rate_pct"),
+                       (100 * F.col("profit") / F.col("staked")).cast("double").alias("roi_pct"))

@@ -172,6 +172,67 @@ def train_win_model(rows: DataFrame, split_time: dt.datetime, reg: float = 0.001
                          .otherwise(F.col("raw_prob")).alias("win_prob"))
 
 
+# ---- the pair of non-linear models --------------------------------------------
+CATEGORIES = ["venue_abbr", "race_category"]
+PAIR = {"base_prob": "base", "calibrated_prob": "calibrator"}
+
+
+def later_races_start(races: DataFrame, share: float = 0.8) -> dt.datetime | None:
+    """The start of the first race after the earliest ``share`` of ``races``.
+
+    Races are counted by day first, so only the races of one day are put in
+    order.  Without races there is no such time."""
+    timed = races.select("race_time").where("race_time is not null").withColumn("day", F.to_date("race_time"))
+    days = timed.groupBy("day").count().orderBy("day").collect()  # one row per racing day
+    skip = int(share * sum(d["count"] for d in days) + 1e-9)
+    for d in days:
+        if skip < d["count"]:
+            return timed.where(F.col("day") == d["day"]).orderBy("race_time").offset(skip).first()["race_time"]
+        skip -= d["count"]
+    return None
+
+
+def train_model_pair(rows: DataFrame, split_time: dt.datetime, path: str, seed: int = 1) -> None:
+    """Fit the base model (a random forest) and the calibrator (boosted trees) on
+    the same races, those before ``split_time``, and save both under ``path``.
+
+    Venue and grade are categories.  One that training has not seen counts as
+    a category of its own.  Trees see summaries of the rows, never all of them
+    in one place."""
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    indexed = [f"{c}_index" for c in CATEGORIES]
+    prepare = Pipeline(stages=[
+        StringIndexer(inputCols=CATEGORIES, outputCols=indexed, handleInvalid="keep"),
+        VectorAssembler(inputCols=[*MODEL_INPUTS, *indexed], outputCol="features")])
+    train = _without_nulls(rows).where(F.col("race_time") < F.lit(split_time)).select("label", *CATEGORIES, *MODEL_INPUTS) \
+        .checkpoint()
+    ready = prepare.fit(train)
+    prepared = ready.transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    bins = max(64, *(len(labels) + 1 for labels in ready.stages[0].labelsArray))
+    models = {
+        "base": RandomForestClassifier(numTrees=60, maxDepth=6, minInstancesPerNode=20, maxBins=bins, seed=seed),
+        "calibrator": GBTClassifier(maxIter=30, maxDepth=3, stepSize=0.1, minInstancesPerNode=20, maxBins=bins, seed=seed)}
+    for name, model in models.items():
+        PipelineModel([*ready.stages, model.fit(prepared)]).write().overwrite().save(f"{path}/{name}")
+    prepared.unpersist()
+
+
+def _without_nulls(rows: DataFrame) -> DataFrame:
+    return rows.fillna(0.0, subset=MODEL_INPUTS).fillna("", subset=CATEGORIES)
+
+
+def score_model_pair(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` with the probabilities of both saved models."""
+    from pyspark.ml import PipelineModel
+    scored = _without_nulls(rows)
+    for output, name in PAIR.items():
+        scored = MLlibScorer(PipelineModel.load(f"{path}/{name}")).score(scored, output) \
+            .drop(*[f"{c}_index" for c in CATEGORIES])
+    return scored
+
+
 def fit_calibrator(rows: DataFrame, split_time: dt.datetime) -> DataFrame:
     """Isotonic (monotone non-decreasing) map from base probability to the
     observed win rate, fitted on races before ``split_time`` and applied to

@@ -54,6 +54,23 @@ def classify_pick(picks: DataFrame, config: StrategyConfig = DEFAULT_CONFIG) ->
                      config).alias("outcome"))
 
 
+def flat_stake(outcome: F.Column, config: StrategyConfig = DEFAULT_CONFIG) -> F.Column:
+    """The stake of a bet with this outcome; NULL where the rules do not bet."""
+    return F.when(outcome.startswith("MIDRANGE"), F.lit(config.midrange_stake)) \
+        .when(outcome.startswith("LONGSHOT"), F.lit(config.longshot_stake))
+
+
+def settled_picks(classified: DataFrame, winners: DataFrame, config: StrategyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Classified picks of races with a result: whether the runner won, and the
+    stake and profit where the rules bet on it."""
+    won = F.col("selection_id") == F.col("winner_selection_id")
+    stake = money(flat_stake(F.col("outcome"), config))
+    returns = F.when(won, stake * money(F.col("odds"))).otherwise(F.lit(0))
+    return classified.join(winners.select("market_id", "winner_selection_id"), "market_id").select(
+        "market_id", "selection_id", "calibrated_prob", "odds", "race_grade", "outcome", stake.alias("stake"),
+        won.alias("won"), (returns - stake).try_cast("decimal(10,2)").alias("profit"))
+
+
 def opportunities(classified: DataFrame, runners: DataFrame, facts: DataFrame,
                   config: StrategyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Qualified picks with expected value and flat stake; at most one per race."""

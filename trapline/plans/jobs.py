@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapline.operators import features as feat
-from trapline.operators import races, reports, scoring, settlement, tables
+from trapline.operators import races, reports, scoring, settlement, strategy, tables
 from trapline.plans.landed import Landed, landed
 from trapline.sources import landing
 from trapline.session import output_root, shared_dir
@@ -408,6 +408,49 @@ def train_win_model(spark: SparkSession, folder: str, split_time: dt.datetime |
     return scoring.train_win_model(rows, split_time or _split_time(rows))
 
 
+def _model_pair_scores(d: Landed, split_time: dt.datetime | None) -> DataFrame | None:
+    """Both new models' probabilities for the runners of the races they have not
+    seen, or None if there are no races with a result."""
+    shared_dir(d.spark)
+    won = d.winners.join(d.win_markets, "market_id", "left_semi")
+    split_time = split_time or scoring.later_races_start(won.join(d.facts, "market_id"))
+    if split_time is None:
+        return None
+    rows = scoring.labelled(scoring.model_frame(d.features, d.prices), won, d.facts).checkpoint()
+    path = output_root(d.spark, d.folder, "model_pair")
+    scoring.train_model_pair(rows, split_time, path)
+    return scoring.score_model_pair(rows.where(F.col("race_time") >= F.lit(split_time)), path)
+
+
+def train_model_pair(spark: SparkSession, folder: str, split_time: dt.datetime | None = None) -> DataFrame:
+    """Train the base model and the calibrator on the races before ``split_time``
+    (by default the first four fifths), save them, and score the later races
+    with the saved models."""
+    scored = _model_pair_scores(landed(spark, folder), split_time)
+    if scored is None:
+        return spark.createDataFrame([], "market_id string, selection_id long, base_prob double, calibrated_prob double")
+    return scored.select("market_id", "selection_id", "base_prob", "calibrated_prob")
+
+
+def backtest_new_model(spark: SparkSession, folder: str, split_time: dt.datetime | None = None) -> DataFrame:
+    """What the strategy rules would have bet and earned with newly trained
+    models, in the GB races that these have not seen.
+
+    The results by strategy are written too, to the folder ``new_model_results``.
+    """
+    d = landed(spark, folder)
+    scored = _model_pair_scores(d, split_time)
+    if scored is None:
+        scored = d.features.limit(0).withColumn("calibrated_prob", F.lit(0.0))
+    gb = d.header.where("country_code = 'GB'").select("market_id")
+    attached = d.prices.join(scored.select("market_id", "selection_id", "calibrated_prob"), ["market_id", "selection_id"]) \
+        .join(gb, "market_id", "left_semi")
+    bets = strategy.settled_picks(strategy.classify_pick(strategy.top_pick(attached, d.grades), d.config), d.winners, d.config) \
+        .checkpoint()
+    reports.results_by_outcome(bets).write.mode("overwrite").parquet(output_root(spark, folder, "new_model_results"))
+    return bets
+
+
 def fit_calibrator(spark: SparkSession, folder: str, split_time: dt.datetime | None = None
                    ) -> DataFrame:
     shared_dir(spark)

@@ -124,13 +124,17 @@ class Landed:
     def runners(self) -> DataFrame:
         return races.resolve_trap(self.latest)
 
+    @cached_property
+    def win_markets(self) -> DataFrame:
+        """Greyhound WIN markets of all countries."""
+        return races.sport_markets(self.latest.filter(F.col("market_type") == "WIN"),
+                                   self.event_types).select("market_id")
+
     @cached_property
     def gb_win_markets(self) -> DataFrame:
         """Greyhound WIN markets in GB: the markets the betting run decides."""
-        win = races.sport_markets(self.latest.filter(F.col("market_type") == "WIN"),
-                                  self.event_types)
         gb = self.header.filter(F.col("country_code") == "GB").select("market_id")
-        return win.select("market_id").join(gb, "market_id", "left_semi")
+        return self.win_markets.join(gb, "market_id", "left_semi")
 
     # ---- prices --------------------------------------------------------------
     @cached_property
