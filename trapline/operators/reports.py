@@ -424,3 +424,36 @@ def results_by_outcome(picks: DataFrame) -> DataFrame:
         F.sum("profit").alias("profit"))
     return bets.select("*", (100.0 * F.col("wins") / F.col("bets")).alias("win_rate_pct"),
                        (100 * F.col("profit") / F.col("staked")).cast("double").alias("roi_pct"))
+
+
+def session_timeline(sessions: DataFrame, scans: DataFrame, decided: DataFrame, bets: DataFrame) -> DataFrame:
+    """Races scanned, decided and bet on per session and scan interval.
+
+    ``scans`` (market_id, seen_time) name no session: a scan belongs to the one
+    that started last before it, if any.  Only the different scan times are put
+    in order with the starts, by day.  ``decided`` and ``bets`` (session_id,
+    market_id, at) do name one; a race counts at its earliest time there, and
+    times before the start count in the first interval.
+    """
+    minutes = F.col("scan_interval_minutes")
+    sessions = sessions.dropDuplicates(["session_id"]).select(
+        "session_id", "started_at", F.when(minutes >= 1, minutes).otherwise(15).alias("minutes"))
+    start = F.struct("started_at", "session_id")
+    times = scans.select(F.col("seen_time").alias("at")).distinct() \
+        .withColumns({"kind": F.lit(1), "start": F.lit(None).cast("struct<started_at:timestamp,session_id:string>")}) \
+        .unionByName(sessions.select(F.col("started_at").alias("at"), F.lit(0).alias("kind"), start.alias("start")))
+    running = running_totals(times.withColumn("_all", F.lit(0)), "_all", F.date_trunc("day", F.col("at")), ["at", "kind"],
+                             {}, {"latest": F.col("start")}).where("kind = 1 and latest is not null")
+    scanned = scans.join(running.select(F.col("at").alias("seen_time"), "latest.session_id"), "seen_time") \
+        .select("session_id", "market_id", F.col("seen_time").alias("at"), F.lit("scanned").alias("what"))
+    logged = [df.groupBy("session_id", "market_id").agg(F.min("at").alias("at")).withColumn("what", F.lit(what))
+              for what, df in (("decided", decided), ("bet", bets))]
+    passed = (F.unix_micros("at") - F.unix_micros("started_at")) / (F.col("minutes") * 60_000_000)
+    number = F.greatest(F.floor(F.coalesce(passed, F.lit(0.0))), F.lit(0))
+    # A race that an interval has seen several times counts once.
+    races = scanned.unionByName(logged[0]).unionByName(logged[1]).join(sessions, "session_id") \
+        .select("session_id", "market_id", "what", F.timestamp_micros(
+            F.unix_micros("started_at") + number * F.col("minutes") * 60_000_000).alias("interval_start")).distinct()
+    return races.groupBy("session_id", "interval_start").agg(*[
+        F.count_if(F.col("what") == what).alias(name)
+        for what, name in (("scanned", "races_scanned"), ("decided", "races_decided"), ("bet", "races_bet"))])

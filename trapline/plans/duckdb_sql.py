@@ -814,3 +814,59 @@ SELECT CASE WHEN change <= -0.1 THEN 'steamer' WHEN change >= 0.1 THEN 'drifter'
        count(*) FILTER (WHERE won) / count(*) AS win_rate, avg(change * 100) AS mean_change_pct,
        100.0 * sum(CASE WHEN won THEN odds - 1 ELSE -1.0 END) / count(*) AS flat_roi_pct
 FROM moves GROUP BY ALL"""
+
+# Each week is compared with every pick of the venue that had a result before it.
+WALK_FORWARD_BACKTEST = f"""WITH {PREDICTION_CTES},
+p AS (
+  SELECT h.venue, timezone('UTC', w.result_time) AS known, k.calibrated_prob AS prob,
+         date_trunc('week', timezone('UTC', h.race_time)) AS week, k.selection_id = w.winner_selection_id AS won,
+         CASE WHEN k.selection_id = w.winner_selection_id THEN CAST(round(k.odds, 2) AS DECIMAL(18,2)) - 1
+              ELSE -1 END AS profit
+  FROM picks k JOIN winners w USING (market_id) JOIN header h USING (market_id) WHERE k.odds IS NOT NULL),
+weeks AS (SELECT DISTINCT week, venue FROM p),
+tried AS (
+  SELECT k.week, k.venue, c.cutoff, count(*) AS n, 100.0 * sum(t.profit) / count(*) AS roi
+  FROM weeks k JOIN p t ON t.venue = k.venue AND t.known < k.week
+  JOIN (SELECT unnest([0.20, 0.25, 0.30, 0.35, 0.40, 0.45, 0.50]) AS cutoff) c ON t.prob >= c.cutoff
+  GROUP BY ALL HAVING count(*) >= 20),
+best AS (SELECT * FROM tried QUALIFY row_number() OVER (PARTITION BY week, venue ORDER BY round(roi, 9) DESC, cutoff) = 1)
+SELECT CAST(k.week AS DATE) AS week_start, k.venue, CAST(b.cutoff AS DOUBLE) AS threshold, b.n AS train_bets,
+       b.roi AS train_roi_pct, count(*) FILTER (p.prob >= b.cutoff) AS bets,
+       count(*) FILTER (p.prob >= b.cutoff AND p.won) AS wins,
+       coalesce(sum(p.profit) FILTER (p.prob >= b.cutoff), 0) AS profit,
+       100.0 * sum(p.profit) FILTER (p.prob >= b.cutoff) / count(*) FILTER (p.prob >= b.cutoff) AS roi_pct
+FROM weeks k JOIN p USING (week, venue) LEFT JOIN best b ON b.week = k.week AND b.venue = k.venue
+GROUP BY ALL"""
+
+DOG_FORM = f"""WITH {PRICE_CTES},
+field AS (
+  SELECT p.*, l.race_time, w.result_time, coalesce(p.selection_id = w.winner_selection_id, false) AS won
+  FROM prices p JOIN latest l USING (market_id) LEFT JOIN winners w USING (market_id)
+  WHERE l.market_type = 'WIN' AND l.event_type_id = {_RACING_TYPE})
+SELECT f.market_id, f.selection_id, count(e.market_id) AS prior_runs, count(*) FILTER (e.won) AS prior_wins,
+       avg(e.odds) AS mean_prior_odds, max(e.race_time) AS last_race_time
+FROM field f LEFT JOIN field e ON e.selection_id = f.selection_id AND e.market_id <> f.market_id
+  AND e.result_time <= f.race_time - INTERVAL 1 MINUTE AND e.runner_status IS DISTINCT FROM 'REMOVED'
+GROUP BY ALL"""
+
+SESSION_TIMELINE = f"""WITH {CATALOGUE_CTES}, {BET_LOG_CTES},
+s AS (SELECT DISTINCT ON (session_id) session_id, started_at,
+             CASE WHEN scan_interval_minutes >= 1 THEN scan_interval_minutes ELSE 15 END AS m FROM run_sessions),
+scans AS (
+  SELECT DISTINCT c.market_id, c.seen_time FROM cat c JOIN latest l USING (market_id) JOIN header h USING (market_id)
+  WHERE l.market_type = 'WIN' AND l.event_type_id = {_RACING_TYPE} AND h.country_code = 'GB'),
+first_write AS ({FIRST_WRITE_PREDICTIONS}),
+seen AS (
+  SELECT 'scanned' AS what, market_id, seen_time AS t,
+         (SELECT arg_max(session_id, (started_at, session_id)) FROM s WHERE started_at <= seen_time) AS session_id FROM scans
+  UNION ALL
+  SELECT 'decided', market_id, min(prediction_time), session_id FROM first_write GROUP BY market_id, session_id
+  UNION ALL
+  SELECT 'bet', market_id, min(placed_time), session_id FROM logged_bets
+  WHERE status <> 'ERROR' AND market_id IS NOT NULL GROUP BY market_id, session_id)
+SELECT session_id, started_at + to_minutes(CAST(m * greatest(0, floor(epoch_us(t - started_at) / 60e6 / m)) AS BIGINT))
+         AS interval_start,
+       count(DISTINCT market_id) FILTER (what = 'scanned') AS races_scanned,
+       count(DISTINCT market_id) FILTER (what = 'decided') AS races_decided,
+       count(DISTINCT market_id) FILTER (what = 'bet') AS races_bet
+FROM seen JOIN s USING (session_id) GROUP BY ALL"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapline.operators import features as feat
-from trapline.operators import races, reports, scoring, settlement, strategy, tables
+from trapline.operators import backtests, races, reports, scoring, settlement, strategy, tables
 from trapline.plans.landed import Landed, landed
 from trapline.sources import landing
 from trapline.session import output_root, shared_dir
@@ -485,3 +485,37 @@ def price_drift(spark: SparkSession, folder: str) -> DataFrame:
     from trapline.operators import prices as price_ops
     d = landed(spark, folder)
     return reports.price_drift(d.prices, price_ops.summary_opening_entries(d.summary), d.winners)
+
+
+def walk_forward_backtest(spark: SparkSession, folder: str, min_bets: int = 20) -> DataFrame:
+    """Weekly results per venue of betting top picks at the cut-off that the
+    venue's earlier results favour."""
+    d = landed(spark, folder)
+    picks = d.picks.where("odds is not null").join(d.winners.select("market_id", "winner_selection_id", "result_time"), "market_id") \
+        .join(d.header.select("market_id", "venue", "race_time"), "market_id") \
+        .withColumn("won", F.col("selection_id") == F.col("winner_selection_id"))
+    return backtests.walk_forward(picks, d.config.thresholds, min_bets)
+
+
+def dog_form(spark: SparkSession, folder: str) -> DataFrame:
+    """Each runner's record going into its race, from results known when its race
+    was decided."""
+    d = landed(spark, folder)
+    ran = ~F.col("runner_status").eqNullSafe("REMOVED")
+    cutoff = F.col("race_time") - F.make_dt_interval(mins=F.lit(d.config.target_minutes))
+    runs = d.prices.join(d.win_markets, "market_id", "left_semi").join(d.latest.select("market_id", "race_time"), "market_id") \
+        .join(d.winners.select("market_id", "winner_selection_id", "result_time"), "market_id", "left").select(
+            "market_id", "selection_id", "odds", "race_time", cutoff.alias("cutoff"),
+            F.when(ran, F.col("result_time")).alias("result_time"),
+            F.when(ran, F.col("selection_id") == F.col("winner_selection_id")).alias("won"))
+    return backtests.runner_form(runs)
+
+
+def session_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """What each session's scans saw, and what was decided and bet on meanwhile."""
+    d = landed(spark, folder)
+    scans = d.catalogue_rows.select("market_id", "seen_time").join(d.gb_win_markets, "market_id", "left_semi")
+    decided = landing.first_write_predictions(d.prediction_rows).select("session_id", "market_id", F.col("prediction_time").alias("at"))
+    bets = d.logged_bets.where("market_id is not null and status != 'ERROR'") \
+        .select("session_id", "market_id", F.col("placed_time").alias("at"))
+    return reports.session_timeline(d.run_sessions, scans, decided, bets)
