@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 
+from trapline.llm import minhash
 from trapline.llm.minhash import PLACES, shingle_set, signatures, similar_documents
 
 
@@ -70,3 +71,14 @@ def test_equal_places_estimate_the_similarity():
     assert (none == none.max()).all() and (short >> np.uint64(40)).max() < PLACES
     long = np.arange(1, 200_000, dtype=np.uint64)  # more than are ranked at once
     assert (signatures([long])[0] == np.minimum(*signatures([long[:90_000], long[90_000:]]))).all()
+
+
+def test_large_bands_are_compared_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "TILE", 3)
+    monkeypatch.setattr(minhash, "CENTRES", 1)
+    monkeypatch.setattr(minhash, "CELLS", 100)
+    # Made-up texts that share most words, each without two of them.
+    texts = [" ".join(f"w{i}" for i in range(40) if i not in (a, b)) for a in range(0, 40, 5) for b in range(1, 40, 9)]
+    rows = list(enumerate(texts))
+    out = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in out} == groups(rows)

@@ -12,7 +12,8 @@ text at once, and stop when every place has an offer: later ranks are larger.
 3. in each band, every entry is compared with a few entries drawn from it, on the
    full sets.  That joins most of a large group with a few rows per entry;
 4. entries that share a band but are in different groups so far are compared too,
-   pair by pair, so no link is lost and no large group is written out as pairs.
+   in tiles of bounded size that count all common shingles at once.  So no link is
+   lost, and no large group is written out as pairs.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,8 @@ BANDS, BAND_ROWS = 28, 4
 PLACES = BANDS * BAND_ROWS
 CENTRES = 4
 SLICE = 1 << 16  # shingles ranked at once
+TILE = 2048  # entries of a band compared at once, with as many others
+CELLS = 1 << 22
 
 _WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
@@ -129,6 +133,54 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("common") >= percent * (size - F.col("common"))).select("a", "b")
 
 
+def _common(sets: list[np.ndarray], some: np.ndarray) -> np.ndarray:
+    """How many members each of ``some`` sets has in common with every set."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, member, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count[member] > 1
+    order = np.argsort(member[shared], kind="stable")
+    owner, member = owner[shared][order], (np.cumsum(count > 1) - 1)[member[shared][order]]
+    common, width = np.zeros((len(some), len(sets)), np.float32), CELLS // len(sets)
+    for at in range(0, member[-1] + 1 if len(member) else 0, width):
+        a, b = np.searchsorted(member, [at, at + width])
+        has = np.zeros((len(sets), min(width, member[-1] + 1 - at)), np.float32)
+        has[owner[a:b], member[a:b] - at] = 1
+        common += has[some] @ has.T
+    return common
+
+
+def _tile_links(percent: int):
+    """A function over a tile of entries (same, part, set): a link for every two
+    parts that have one.  The largest part is not compared with itself."""
+    def links(tile: pa.Table) -> pa.Table:
+        same, part = tile["same"].to_numpy(), tile["part"].to_numpy()
+        parts, number, count = np.unique(part, return_inverse=True, return_counts=True)
+        some = np.flatnonzero(number != count.argmax())
+        if not len(some):
+            return pa.table({"a": same[:0], "b": same[:0]})
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in tile["set"]]
+        size, common = np.array([len(s) for s in sets]), _common(sets, some)
+        x, y = np.nonzero((100 * common >= percent * (size[some][:, None] + size - common))
+                          & (number[some][:, None] != number))
+        _, first = np.unique(number[some][x] * len(parts) + number[y], return_index=True)
+        return pa.table({"a": same[some][x[first]], "b": same[y[first]]})
+    return links
+
+
+def _links_across(parted: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between entries (``key``, ``same``, ``part``) of a band that are
+    in different parts.  A band of many entries is dealt to several tiles, so
+    that every two of its entries meet in one."""
+    dealt = parted.groupBy("key").agg(F.countDistinct("part").alias("parts"), F.ceil(F.count("*") / TILE).alias("of")) \
+        .where("parts > 1").select("key", "of")
+    own = F.pmod(F.xxhash64("same"), F.col("of"))
+    tiles = F.transform(F.sequence(F.lit(0).cast("long"), F.col("of") - 1),
+                        lambda t: F.struct(F.least(t, own).alias("i"), F.greatest(t, own).alias("j")))
+    return parted.join(dealt, "key").select("key", "same", "part", F.explode(tiles).alias("t")) \
+        .join(sets, "same").select("key", "t.i", "t.j", "same", "part", "set") \
+        .groupBy("key", "i", "j").applyInArrow(_tile_links(percent), "a long, b long")
+
+
 def _sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """(same, set): the packed shingles of each of ``wanted`` (same, row)."""
     texts = rows.join(broadcast_if_small(wanted, F.count("*") * 32), "row")
@@ -151,16 +203,8 @@ def alike_sets(entries: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
         .select(F.least("a", "same").alias("a"), F.greatest("a", "same").alias("b"))
     links = _links(stars, sets, percent).checkpoint()
     groups = connected_components(links, "a", "b").toDF("same", "part")
-    parted = met.join(groups, "same", "left").select("key", "same", "n", F.coalesce("part", "same").alias("part"))
-    # Bands whose entries are all in one group by now need no more work.
-    open_keys = parted.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")) \
-        .where("low != high").select("key")
-    parted = parted.join(open_keys, "key").checkpoint()
-    other = parted.toDF("key", "b", "m", "part_b")
-    across = parted.join(other, "key").where((F.col("same") < F.col("b")) & (F.col("part") != F.col("part_b"))
-                                             & _comparable(F.col("n"), F.col("m"), percent)) \
-        .select(F.col("same").alias("a"), "b")
-    return connected_components(links.unionByName(_links(across, sets, percent)), "a", "b")
+    parted = met.join(groups, "same", "left").select("key", "same", F.coalesce("part", "same").alias("part")).checkpoint()
+    return connected_components(links.unionByName(_links_across(parted, sets, percent)), "a", "b")
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 80, doc_id: str = "doc_id",
