@@ -457,3 +457,48 @@ def session_timeline(sessions: DataFrame, scans: DataFrame, decided: DataFrame,
     return races.groupBy("session_id", "interval_start").agg(*[
         F.count_if(F.col("what") == what).alias(name)
         for what, name in (("scanned", "races_scanned"), ("decided", "races_decided"), ("bet", "races_bet"))])
+
+
+CONDITIONS = ["race_hour", "race_day_of_week", "trap", "competitive_field", "market_compression"]
+
+
+def profit_by_conditions(predictions: DataFrame, bets: DataFrame) -> DataFrame:
+    """Wins and profit of settled, priced predictions under each of five
+    conditions: a flat unit on every runner, and the ledger's bets on them.
+
+    Rows become one cell per combination of the conditions first, and only the
+    cells are counted five times.
+    """
+    staked = bets.select("market_id", "selection_id", F.col("stake").alias("bet_stake"), F.col("profit").alias("bet_profit"))
+    rows = predictions.where("won is not null and runner_odds is not null").join(staked, ["market_id", "selection_id"], "left")
+    # Down to a multiple of a half; the margin keeps rounding errors from moving a whole one down.
+    half = (F.floor((F.col("market_compression") + 1e-9) * 2) / 2).cast("decimal(18,1)")
+    cells = rows.withColumn("market_compression", half).groupBy(*CONDITIONS).agg(
+        F.count("*").alias("runners"), F.count_if("won").alias("wins"),
+        F.sum(F.when(F.col("won"), F.col("runner_odds")).otherwise(0) - 1).alias("flat_profit"),
+        F.count("bet_stake").alias("bets"), F.sum("bet_stake").alias("staked"), F.sum("bet_profit").alias("bet_profit"))
+    each = F.array(*[F.struct(F.lit(c).alias("condition"), F.col(c).cast("string").alias("value")) for c in CONDITIONS])
+    total = cells.withColumn("c", F.explode(each)).groupBy("c.condition", "c.value").agg(
+        *[F.sum(c).alias(c) for c in ("runners", "wins", "flat_profit", "bets", "staked", "bet_profit")])
+
+    def money_sum(name: str) -> F.Column:
+        return F.coalesce(F.col(name), F.lit(0)).cast("decimal(18,2)").alias(name)
+    return total.select(
+        "condition", "value", "runners", "wins", (100.0 * F.col("wins") / F.col("runners")).alias("win_rate_pct"),
+        money_sum("flat_profit"), (100 * F.col("flat_profit").cast("double") / F.col("runners")).alias("flat_roi_pct"),
+        "bets", money_sum("staked"), money_sum("bet_profit"))
+
+
+def forecast_scorecard(runners: DataFrame) -> DataFrame:
+    """How well each forecaster predicted the winners, week by week.
+
+    ``runners`` has race_time, won and the probabilities ``base``, ``calibrated``
+    and ``market`` of every runner that is judged."""
+    names = ["base", "calibrated", "market"]
+    y, p = F.col("won").cast("int"), F.col("f.p")
+    held = F.greatest(F.least(p, F.lit(1 - 1e-6)), F.lit(1e-6))
+    return runners.withColumn("f", F.explode(F.array(*[F.struct(F.lit(n).alias("forecaster"), F.col(n).alias("p")) for n in names]))) \
+        .groupBy(F.to_date(F.date_trunc("week", "race_time")).alias("week_start"), "f.forecaster").agg(
+            F.count("*").alias("runners"), F.avg(p).alias("mean_predicted"), F.avg(y).alias("observed_win_rate"),
+            F.avg((p - y) * (p - y)).alias("brier_score"),
+            F.avg(-F.log(F.when(F.col("won"), held).otherwise(1 - held))).alias("log_loss"))

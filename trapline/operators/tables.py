@@ -65,6 +65,30 @@ def conform_predictions(records: DataFrame, facts: DataFrame, predictions: DataF
         "session_id")
 
 
+# The features stored with a prediction.  Those of FLAGS are 1 or 0 in the feature frame.
+STORED_FEATURES = ["runner_implied_prob", "runner_log_odds", "field_size", "favorite_bsp", "mean_bsp", "bsp_std",
+                   "second_favorite_bsp", "runner_odds_rank", "odds_vs_favorite_diff", "odds_vs_favorite_ratio",
+                   "odds_vs_mean_diff", "odds_vs_mean_ratio", "odds_vs_second_diff", "odds_vs_second_ratio",
+                   "market_compression", "favorite_dominance", "odds_std", "odds_range", "odds_cv", "num_competitive",
+                   "longshot", "weak_favorite", "dominant_favorite", "competitive_field", "box_position_score",
+                   "box_inside", "box_middle", "box_outside"]
+FLAGS = {"longshot", "weak_favorite", "dominant_favorite", "competitive_field", "box_inside", "box_middle", "box_outside"}
+
+
+def full_predictions(conformed: DataFrame, records: DataFrame, features: DataFrame, header: DataFrame) -> DataFrame:
+    """The stored predictions in full, before their results: every scored runner
+    with its race, its probabilities and its features in the whole field."""
+    keys = ["market_id", "selection_id"]
+    told = records.select(*keys, "runner_name", "race_time", "distance", "system", "prediction_time")
+    shape = features.select(*keys, "venue_abbr", "race_category", *[
+        F.col(c).cast("boolean").alias(c) if c in FLAGS else F.col(c) for c in STORED_FEATURES])
+    rows = conformed.join(told, keys).join(shape, keys).join(header.select("market_id", "country_code"), "market_id", "left")
+    return rows.select(
+        *keys, "runner_name", "venue", "venue_abbr", "race_time", "race_date", "race_hour", "race_day_of_week", "is_weekend",
+        "distance", "race_grade", "race_category", "country_code", "trap", "runner_box", "runner_odds", "win_probability",
+        "win_probability_raw", "base_prob", "calibrated_prob", *STORED_FEATURES, "prediction_time", "session_id", "system")
+
+
 def prediction_violations(conformed: DataFrame, records: DataFrame) -> DataFrame:
     """(row, rule) pairs for stored predictions: trap outside 1-8, a
     probability outside 0-1 and a missing race time.  NULLs pass range rules."""

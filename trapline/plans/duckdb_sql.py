@@ -870,3 +870,47 @@ SELECT session_id, started_at + to_minutes(CAST(m * greatest(0, floor(epoch_us(t
        count(DISTINCT market_id) FILTER (what = 'decided') AS races_decided,
        count(DISTINCT market_id) FILTER (what = 'bet') AS races_bet
 FROM seen JOIN s USING (session_id) GROUP BY ALL"""
+
+STORED_PREDICTIONS = f"""
+SELECT c.*, r.runner_name, r.race_time, r.distance, r.system, r.prediction_time, h.country_code,
+       upper(left(h.venue, 4)) AS venue_abbr, c.race_grade AS race_category,
+       s.* EXCLUDE (market_id, selection_id), ot.runner_implied_prob, ot.runner_log_odds, fs.* EXCLUDE (market_id, selection_id),
+       rk.runner_odds_rank, od.* EXCLUDE (market_id, selection_id), sf.* EXCLUDE (market_id, selection_id),
+       ms.* EXCLUDE (market_id, selection_id), cf.* EXCLUDE (market_id, selection_id), bx.* EXCLUDE (market_id, selection_id)
+FROM ({CONFORM_PREDICTIONS}) c JOIN ({PREDICTION_RECORDS}) r USING (market_id, selection_id)
+JOIN ({RACE_HEADER}) h ON h.market_id = c.market_id JOIN ({SETTLE_PREDICTIONS}) s USING (market_id, selection_id)
+JOIN ({ODDS_TRANSFORMS}) ot USING (market_id, selection_id) JOIN ({FIELD_STATS}) fs USING (market_id, selection_id)
+JOIN ({ODDS_RANK}) rk USING (market_id, selection_id) JOIN ({ODDS_DIFFERENTIALS}) od USING (market_id, selection_id)
+JOIN ({SECOND_FAVORITE}) sf USING (market_id, selection_id) JOIN ({MARKET_STRUCTURE}) ms USING (market_id, selection_id)
+JOIN ({COMPETITIVE_FLAGS}) cf USING (market_id, selection_id) JOIN ({BOX_FEATURES}) bx USING (market_id, selection_id)"""
+
+PROFIT_BY_CONDITIONS = f"""
+WITH p AS (
+  SELECT s.*, b.stake, b.profit FROM ({STORED_PREDICTIONS}) s
+  LEFT JOIN ({SETTLE_BETS}) b ON b.market_id = s.market_id AND b.selection_id = s.selection_id
+  WHERE s.won IS NOT NULL AND s.runner_odds IS NOT NULL),
+c AS (
+  SELECT 'race_hour' AS condition, CAST(race_hour AS VARCHAR) AS value, * FROM p UNION ALL
+  SELECT 'race_day_of_week', CAST(race_day_of_week AS VARCHAR), * FROM p UNION ALL
+  SELECT 'trap', CAST(trap AS VARCHAR), * FROM p UNION ALL
+  SELECT 'competitive_field', CAST(CAST(competitive_field AS BOOLEAN) AS VARCHAR), * FROM p UNION ALL
+  SELECT 'market_compression', CAST(CAST(floor(2 * (market_compression + 1e-9)) / 2 AS DECIMAL(18,1)) AS VARCHAR), * FROM p)
+SELECT condition, value, count(*) AS runners, count(*) FILTER (won) AS wins, 100.0 * count(*) FILTER (won) / count(*) AS win_rate_pct,
+       sum(CASE WHEN won THEN runner_odds - 1 ELSE -1 END) AS flat_profit,
+       100.0 * sum(CASE WHEN won THEN runner_odds - 1 ELSE -1 END) / count(*) AS flat_roi_pct,
+       count(stake) AS bets, coalesce(sum(stake), 0) AS staked, coalesce(sum(profit), 0) AS bet_profit
+FROM c GROUP BY ALL"""
+
+FORECAST_SCORECARD = f"""WITH {PREDICTION_CTES},
+total AS (SELECT market_id, sum(1 / odds) AS s FROM prices WHERE odds > 0 GROUP BY market_id),
+judged AS (
+  SELECT date_trunc('week', timezone('UTC', r.race_time)) AS week, r.selection_id = w.winner_selection_id AS won,
+         unnest([{{'f': 'base', 'p': r.win_probability_raw}}, {{'f': 'calibrated', 'p': r.win_probability}},
+                 {{'f': 'market', 'p': 1 / r.odds / t.s}}]) AS x
+  FROM records r JOIN winners w USING (market_id) JOIN total t USING (market_id)
+  WHERE r.odds > 0 AND r.win_probability IS NOT NULL AND r.win_probability_raw IS NOT NULL)
+SELECT CAST(week AS DATE) AS week_start, x.f AS forecaster, count(*) AS runners, avg(x.p) AS mean_predicted,
+       avg(CAST(won AS INTEGER)) AS observed_win_rate, avg((x.p - CAST(won AS INTEGER)) ** 2) AS brier_score,
+       avg(-ln(CASE WHEN won THEN least(greatest(x.p, 1e-6), 1 - 1e-6)
+                    ELSE 1 - least(greatest(x.p, 1e-6), 1 - 1e-6) END)) AS log_loss
+FROM judged GROUP BY ALL"""

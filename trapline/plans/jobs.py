@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from trapline.operators import features as feat
 from trapline.operators import backtests, races, reports, scoring, settlement, strategy, tables
@@ -519,3 +520,33 @@ def session_timeline(spark: SparkSession, folder: str) -> DataFrame:
     bets = d.logged_bets.where("market_id is not null and status != 'ERROR'") \
         .select("session_id", "market_id", F.col("placed_time").alias("at"))
     return reports.session_timeline(d.run_sessions, scans, decided, bets)
+
+
+def stored_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The predictions table in full.  New runners are appended, a stored one stays
+    as it was first written, and results are filled in as they arrive."""
+    d = landed(spark, folder)
+    new = d.full_predictions
+    store = TableSet(spark, output_root(spark, folder, "predictions"))
+    old = store.read("predictions")
+    rows = first_write_wins(new, None if old is None else old.select(*new.columns), ["market_id", "selection_id"])
+    store.publish({"predictions": settlement.with_result(rows, d.winners)})
+    return store.read("predictions")
+
+
+def profit_by_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    d = landed(spark, folder)
+    return reports.profit_by_conditions(settlement.with_result(d.full_predictions, d.winners), d.settled_bets)
+
+
+def forecast_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly scores of both logged models and of the market's own prices."""
+    d = landed(spark, folder)
+    implied = F.when(F.col("odds") > 0, 1 / F.col("odds"))
+    share = implied / F.sum(implied).over(Window.partitionBy("market_id"))
+    runners = d.attached.withColumn("market", share).where("market is not null and base_prob is not null and calibrated_prob is not null") \
+        .join(d.winners.select("market_id", "winner_selection_id"), "market_id") \
+        .join(d.latest.select("market_id", "race_time"), "market_id") \
+        .select("race_time", (F.col("selection_id") == F.col("winner_selection_id")).alias("won"),
+                F.col("base_prob").alias("base"), F.col("calibrated_prob").alias("calibrated"), "market")
+    return reports.forecast_scorecard(runners)

@@ -258,6 +258,10 @@ class Landed:
     def conformed(self) -> DataFrame:
         return tables.conform_predictions(self.records, self.facts, self.predictions)
 
+    @cached_property
+    def full_predictions(self) -> DataFrame:
+        return tables.full_predictions(self.conformed, self.records, self.features, self.header)
+
     @cached_property
     def session_stats(self) -> DataFrame:
         return reports.session_stats(self.run_sessions, self.records, self.predictions,
