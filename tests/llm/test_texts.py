@@ -257,3 +257,9 @@ def test_short_items_are_found_whole():
             copy = ["before", *item[:at], "new", *item[at + 1:], "after"]
             assert len(index.overlaps(" ".join(copy))) == (n >= 5)
         assert index.overlaps(" ".join(["before", *item, "after"]))[0]["n_equal"] == n
+
+
+def test_likeness_of_very_long_repetitive_texts():
+    whole, half = text_sum("word " * 60_000), text_sum("word " * 30_000)
+    assert abs(alike(whole, half) - 0.8) < 0.01  # 2ab / (a^2 + b^2) for b = a / 2
+    assert combined(combined(whole, half), half, -1) == whole

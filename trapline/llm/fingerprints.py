@@ -4,9 +4,9 @@ A fingerprint is a sum over a document's paragraphs (lines), so the order of
 paragraphs does not matter, and a paragraph is inserted or deleted by adding
 or subtracting its own fingerprint.  It has two parts:
 
-* 32 counters modulo 2**32, to which each paragraph adds its hash.  Two texts
+* 16 counters modulo 2**32, to which each paragraph adds its hash.  Two texts
   agree here only if they have the same paragraphs equally often;
-* 128 counters modulo 2**16, to which each phrase (the run of four words from
+* 128 counters modulo 2**32, to which each phrase (the run of four words from
   any word of a paragraph, or a shorter paragraph as a whole) adds +1 or -1 by
   its hash.  Products of two texts' counters estimate how often they have the
   same phrases.  An inserted or deleted word changes at most four phrases.
@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
 PHRASE_WORDS = 4
-_WIDE, _SIGNS = 32, 128
+_WIDE, _SIGNS = 16, 128
 _SLICE = 1 << 15
 
 
 def _parts(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(data, "<u4", _WIDE), np.frombuffer(data, "<u2", _SIGNS, 4 * _WIDE)
+    return np.frombuffer(data, "<u4", _WIDE), np.frombuffer(data, "<u4", _SIGNS, 4 * _WIDE)
 
 
 def text_sum(text: str | None) -> bytes:
@@ -43,7 +43,7 @@ def text_sum(text: str | None) -> bytes:
         digests = b"".join(map(xxhash.xxh3_128_digest, phrases[i:i + _SLICE]))
         bits = np.unpackbits(np.frombuffer(digests, np.uint8).reshape(-1, _SIGNS // 8), axis=1)
         signs += 2 * bits.sum(axis=0, dtype=np.int64) - len(bits)
-    return wide.astype("<u4").tobytes() + signs.astype("<u2").tobytes()
+    return wide.astype("<u4").tobytes() + signs.astype("<u4").tobytes()
 
 
 def combined(one: bytes, other: bytes, sign: int = 1) -> bytes:
@@ -55,7 +55,7 @@ def alike(one: bytes, other: bytes) -> float:
     """The estimated share of phrases that two texts have in common, 0 to 1."""
     if one == other:
         return 1.0
-    a, b = (_parts(x)[1].view("<i2").astype(float) for x in (one, other))
+    a, b = (_parts(x)[1].view("<i4").astype(float) for x in (one, other))
     return max(0.0, float(2 * (a @ b) / max(1.0, a @ a + b @ b)))
 
 
