@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trapline.config import DEFAULT_CONFIG, StrategyConfig
 from trapline.functions.running import running_totals
+from trapline.functions.skew import salted_join
 from trapline.operators.settlement import settle_amounts
 
 
@@ -502,3 +503,30 @@ def forecast_scorecard(runners: DataFrame) -> DataFrame:
             F.count("*").alias("runners"), F.avg(p).alias("mean_predicted"), F.avg(y).alias("observed_win_rate"),
             F.avg((p - y) * (p - y)).alias("brier_score"),
             F.avg(-F.log(F.when(F.col("won"), held).otherwise(1 - held))).alias("log_loss"))
+
+
+def bet_audit(logged: DataFrame, ruled: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The settled bets that a system logged (``logged``) against those that the
+    rules call for (``ruled``, at most one per race), race by race.
+
+    ``outcomes`` tells per race why the rules bet or did not.  Logged bets without
+    a race match nothing and take no part in the joins.
+    """
+    values = {"selection_id": "selection_id", "runner_odds": "odds", "stake": "stake", "profit": "profit"}
+
+    def named(df: DataFrame, side: str) -> list:
+        return [F.col(c).cast("long" if c == "selection_id" else "double").alias(f"{side}_{name}") for c, name in values.items()]
+    placed = logged.select("market_id", "bet_id", "session_id", *named(logged, "logged"))
+    due = ruled.select("market_id", F.col("session_id").alias("due_session"), F.lit(True).alias("due"), *named(ruled, "ruled"))
+    raced = placed.where("market_id is not null").withColumn("placed", F.lit(True))
+    # The larger side may hold one race very often; its one ruled bet is the small side.
+    both = salted_join(raced, due, ["market_id"], "left", F.xxhash64("bet_id", "session_id", "logged_selection_id"))
+    missing = due.join(raced.select("market_id").distinct(), "market_id", "left_anti")
+    rows = both.unionByName(missing, allowMissingColumns=True).join(
+        outcomes.select("market_id", F.col("outcome").alias("rule_outcome")), "market_id", "left") \
+        .unionByName(placed.where("market_id is null").withColumn("placed", F.lit(True)), allowMissingColumns=True)
+    finding = F.when(F.col("placed").isNull(), "NOT_PLACED").when(F.col("due").isNull(), "NOT_RULED") \
+        .when(F.col("logged_selection_id") == F.col("ruled_selection_id"), "SAME_RUNNER").otherwise("OTHER_RUNNER")
+    return rows.select("market_id", "bet_id", F.when(F.col("placed").isNull(), F.col("due_session")).otherwise(F.col("session_id"))
+                       .alias("session_id"), finding.alias("finding"), "rule_outcome",
+                       *[f"{side}_{name}" for name in values.values() for side in ("logged", "ruled")])

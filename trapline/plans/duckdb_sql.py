@@ -914,3 +914,13 @@ SELECT CAST(week AS DATE) AS week_start, x.f AS forecaster, count(*) AS runners,
        avg(-ln(CASE WHEN won THEN least(greatest(x.p, 1e-6), 1 - 1e-6)
                     ELSE 1 - least(greatest(x.p, 1e-6), 1 - 1e-6) END)) AS log_loss
 FROM judged GROUP BY ALL"""
+
+BET_AUDIT = f"""
+SELECT coalesce(l.market_id, r.market_id) AS market_id, l.bet_id, coalesce(l.session_id, r.session_id) AS session_id,
+       CASE WHEN l.status IS NULL THEN 'NOT_PLACED' WHEN r.bet_id IS NULL THEN 'NOT_RULED'
+            WHEN l.selection_id = r.selection_id THEN 'SAME_RUNNER' ELSE 'OTHER_RUNNER' END AS finding,
+       c.outcome AS rule_outcome, l.selection_id AS logged_selection_id, r.selection_id AS ruled_selection_id,
+       l.runner_odds AS logged_odds, CAST(r.runner_odds AS DOUBLE) AS ruled_odds, l.stake AS logged_stake,
+       CAST(r.stake AS DOUBLE) AS ruled_stake, l.profit AS logged_profit, CAST(r.profit AS DOUBLE) AS ruled_profit
+FROM ({SETTLE_LOGGED_BETS}) l FULL JOIN ({SETTLE_BETS}) r ON l.market_id = r.market_id
+LEFT JOIN ({CLASSIFY_PICK}) c ON c.market_id = coalesce(l.market_id, r.market_id)"""

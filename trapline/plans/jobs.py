@@ -550,3 +550,10 @@ def forecast_scorecard(spark: SparkSession, folder: str) -> DataFrame:
         .select("race_time", (F.col("selection_id") == F.col("winner_selection_id")).alias("won"),
                 F.col("base_prob").alias("base"), F.col("calibrated_prob").alias("calibrated"), "market")
     return reports.forecast_scorecard(runners)
+
+
+def bet_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged bet beside what the rules say of its race, and the bets that
+    the rules call for but nobody logged."""
+    d = landed(spark, folder)
+    return reports.bet_audit(d.settled_logged_bets, d.settled_bets, d.classified)
