@@ -530,3 +530,20 @@ def bet_audit(logged: DataFrame, ruled: DataFrame, outcomes: DataFrame) -> DataF
     return rows.select("market_id", "bet_id", F.when(F.col("placed").isNull(), F.col("due_session")).otherwise(F.col("session_id"))
                        .alias("session_id"), finding.alias("finding"), "rule_outcome",
                        *[f"{side}_{name}" for name in values.values() for side in ("logged", "ruled")])
+
+
+def collection_coverage(races: DataFrame, runners: DataFrame, winners: DataFrame) -> DataFrame:
+    """How complete the collected data is per day and venue: races with a price,
+    with a score for every runner, with a result, and with all three.
+
+    ``races`` has each race once (market_id, race_date, venue), ``runners`` the
+    priced field with its probabilities.  A race without runners has neither
+    prices nor scores."""
+    field = runners.groupBy("market_id").agg(F.bool_or(F.col("odds").isNotNull()).alias("priced"),
+                                             F.bool_and(F.col("calibrated_prob").isNotNull()).alias("scored"))
+    known = winners.select("market_id", F.lit(True).alias("settled"))
+    states = ["priced", "scored", "settled"]
+    rows = races.join(field, "market_id", "left").join(known, "market_id", "left").fillna(False, subset=states)
+    return rows.groupBy("race_date", "venue").agg(
+        F.count("*").alias("races"), *[F.count_if(s).alias(f"{s}_races") for s in states],
+        F.count_if(F.col("priced") & F.col("scored") & F.col("settled")).alias("usable_races"))

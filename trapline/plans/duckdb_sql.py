@@ -924,3 +924,14 @@ SELECT coalesce(l.market_id, r.market_id) AS market_id, l.bet_id, coalesce(l.ses
        CAST(r.stake AS DOUBLE) AS ruled_stake, l.profit AS logged_profit, CAST(r.profit AS DOUBLE) AS ruled_profit
 FROM ({SETTLE_LOGGED_BETS}) l FULL JOIN ({SETTLE_BETS}) r ON l.market_id = r.market_id
 LEFT JOIN ({CLASSIFY_PICK}) c ON c.market_id = coalesce(l.market_id, r.market_id)"""
+
+COLLECTION_COVERAGE = f"""WITH {PREDICTION_CTES},
+r AS (
+  SELECT f.race_date, f.venue, f.market_id IN (SELECT market_id FROM winners) AS settled,
+         f.market_id IN (SELECT market_id FROM prices WHERE odds IS NOT NULL) AS priced,
+         f.market_id IN (SELECT market_id FROM attached)
+           AND f.market_id NOT IN (SELECT market_id FROM attached WHERE calibrated_prob IS NULL) AS scored
+  FROM facts f WHERE f.market_id IN {_GB_WIN})
+SELECT race_date, venue, count(*) AS races, count(*) FILTER (priced) AS priced_races, count(*) FILTER (scored) AS scored_races,
+       count(*) FILTER (settled) AS settled_races, count(*) FILTER (priced AND scored AND settled) AS usable_races
+FROM r GROUP BY ALL"""

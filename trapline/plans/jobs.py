@@ -557,3 +557,10 @@ def bet_audit(spark: SparkSession, folder: str) -> DataFrame:
     the rules call for but nobody logged."""
     d = landed(spark, folder)
     return reports.bet_audit(d.settled_logged_bets, d.settled_bets, d.classified)
+
+
+def collection_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and venue, how many GB greyhound races have all that an analysis needs."""
+    d = landed(spark, folder)
+    gb_races = d.facts.select("market_id", "race_date", "venue").join(d.gb_win_markets, "market_id", "left_semi")
+    return reports.collection_coverage(gb_races, d.attached, d.winners)
