@@ -16,7 +16,8 @@ from corpus_pipeline import in_known_language
 from trapline.llm.decontamination import PassageIndex, benchmark_overlaps
 from trapline.llm.fingerprints import alike, combined, text_sum
 from trapline.llm.language import fit_language_model, with_language
-from trapline.llm.lines import dedup_lines
+from trapline.llm.lines import dedup_lines, line_keys
+from trapline.llm.mixing import mix_sources
 from trapline.llm.quality import AdditiveModel, fit_quality_model, with_quality
 from trapline.llm.simhash import BKTree, near_duplicates, text_fingerprint
 from trapline.llm.suffixes import sorted_suffixes, without_repeated_passages
@@ -155,6 +156,32 @@ def test_near_lines_equal_all_pairs(spark):
     assert kept == set(low.values())
 
 
+@pytest.mark.parametrize("share", [0.05, 0.1, 0.15, 0.2])
+def test_long_near_lines_share_a_key(spark, share):
+    rng = random.Random(16)
+    rows = []
+    for i in range(400):
+        n = rng.randrange(20, 200)
+        line = [rng.choice("abcdefgh") * rng.randrange(1, 9) + str(rng.randrange(40)) for _ in range(n)]
+        other = list(line)
+        for at in sorted(rng.sample(range(n), int(n * share)), reverse=True):
+            other[at:at + 1] = rng.choice([["new"], [f"replaced{at}"], [], [other[at], "new"]])
+        rows += [(i, 2 * i, " ".join(line)), (i, 2 * i + 1, " ".join(other))]
+    found = line_keys(spark.createDataFrame(rows, "order long, row long, text string"), 0.8, 8)
+    met = found.groupBy("order").agg(F.array_agg("pairs").alias("p")).where("arrays_overlap(p[0], p[1])").count()
+    assert met >= 0.95 * 400
+
+
+def test_columns_with_any_name_stay_as_they_are(spark):
+    names = ["row", "gone", "lines", "doc", "_row", "_lines", "_gone", "_source", "_key", "_slice", "_n", "_block", "_nth",
+             "_start", "_slot", "_share", "_period", "a.b"]
+    docs = spark.createDataFrame([(1, "one line here", None, "a"), (2, "one line here", None, "b")], DOC) \
+        .select("*", *[F.lit(n).alias(n) for n in names])
+    weights = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "source string, weight double")
+    for out in (dedup_lines(docs), mix_sources(docs, weights)):
+        assert out.count() == 2 and all(r[n] == n for r in out.collect() for n in names)
+
+
 def test_passages_are_found_with_replaced_words(spark):
     rng = random.Random(7)
     items = [(i, words(rng, 20 + i)) for i in range(6)] + [(9, None), (10, "")]
@@ -201,6 +228,7 @@ def test_quality_scores_on_held_out_texts(spark):
     rng = random.Random(10)
     rows = [(i, words(rng, 60) + "." if i % 2 else "BUY!! " * rng.randint(3, 40), None, None) for i in range(400)]
     docs = spark.createDataFrame([*rows, (500, None, None, None), (501, "", None, None)], DOC)
+    docs = docs.withColumns({"_id": F.lit("own"), "_y": F.lit("own")})
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)] + [(7, None), (900, 1)], "doc_id long, quality int")
     out = with_quality(docs, fit_quality_model(docs, labels)).collect()
     held = [r for r in out if 200 <= r["doc_id"] < 400]

@@ -8,7 +8,8 @@ the corpus stays and the others go:
 2. entries meet on pairs of neighbouring words.  An edited word changes at most
    two pairs, so if each line takes slightly more of its pairs than the allowed
    edits can change, all in one common order, two near lines always share one
-   (prefix filtering).  Longest pairs come first, as they are the rarest;
+   (prefix filtering).  Longest pairs come first, as they are the rarest.  Long
+   lines take a fixed number of pairs, of which near lines almost always share one;
 3. entries that meet are candidates if their lengths and their words' parity bits
    allow the ``similarity``, and links if their edit similarity, counted in
    words, reaches it;
@@ -28,8 +29,9 @@ from trapline.session import shared_dir
 
 BROADCAST_BYTES = 16 << 20
 CENTRES = 8
+KEYS = 8  # word pairs that a line is found by, at most
 
-_LETTERS = 31  # longer words count as this long
+_LETTERS = 63  # longer pairs count as this long
 
 
 def line_words(line: Column) -> Column:
@@ -43,35 +45,29 @@ def spelled(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
-def _lines(rows: DataFrame) -> DataFrame:
-    """One row for each line with a word; ``pos`` counts from 0."""
-    return rows.select("order", "row", F.posexplode(F.split("text", "\n")).alias("pos", "raw")) \
-        .select("order", "row", "pos", line_words(F.col("raw")).alias("words")).where(F.size("words") > 0) \
-        .withColumn("line", F.xxhash64("words"))
-
-
 def _edits(words: Column, similarity: float, each: int = 1) -> Column:
     """How many things the edits of a line can change, ``each`` by every edit."""
     return F.floor(words * F.lit(each * (1 - similarity)) + F.lit(1e-9)).cast("int")
 
 
-def _with_pairs(lines: DataFrame, similarity: float) -> DataFrame:
-    """Each line's number of words (``size``), the ``parity`` of how often words
-    of each of 64 hash values occur, and the word pairs to meet on (``pairs``)."""
-    n = F.size("codes")
-    # The low bits of a word's code are its length, the high bits its hash.
-    code = F.transform("words", lambda w: F.xxhash64(w).bitwiseAND(F.lit(~_LETTERS))
-                       .bitwiseOR(F.least(F.length(w), F.lit(_LETTERS)).cast("long")))
-    parity = F.aggregate("codes", F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(c, 58).cast("int"))))
+def line_keys(rows: DataFrame, similarity: float, keys: int) -> DataFrame:
+    """Every line: the hash of its words (``line``), their number (``size``), the
+    ``parity`` of how often words of each of 64 hash values occur, and the word
+    pairs to meet on (``pairs``).  ``pos`` counts from 0."""
+    n = F.size("words")
+    parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(w))))  # a shift takes the low six bits
 
     def pair(a: Column, b: Column) -> Column:
-        letters = a.bitwiseAND(F.lit(_LETTERS)) + b.bitwiseAND(F.lit(_LETTERS))
-        return F.shiftleft(F.lit(2 * _LETTERS) - letters, 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 7))
-    pairs = F.sort_array(F.zip_with(F.slice("codes", F.lit(1), n - 1), F.slice("codes", F.lit(2), n - 1), pair))
-    return lines.select("order", "row", "pos", "line", code.alias("codes")) \
-        .select("order", "row", "pos", "line", n.alias("size"), parity.alias("parity"),
-                F.array_distinct(F.slice(pairs, F.lit(1), _edits(n, similarity, 2) + 1)).alias("pairs"))
+        # The high bits hold the length, so that the longest pairs sort first.
+        letters = F.least(F.octet_length(a) + F.octet_length(b), F.lit(_LETTERS)).cast("long")
+        return F.shiftleft(letters, 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 7))
+    between = F.greatest(n - 1, F.lit(0))
+    pairs = F.sort_array(F.zip_with(F.slice("words", F.lit(1), between), F.slice("words", F.lit(2), between), pair), asc=False)
+    return rows.select("order", "row", F.posexplode(F.split("text", "\n")).alias("pos", "raw")) \
+        .select("order", "row", "pos", line_words(F.col("raw")).alias("words")) \
+        .select("order", "row", "pos", F.xxhash64("words").alias("line"), n.alias("size"), parity.alias("parity"),
+                F.slice(pairs, F.lit(1), F.least(_edits(n, similarity, 2) + 1, F.lit(keys))).alias("pairs"))
 
 
 def _small_enough(df: DataFrame, size: Column) -> DataFrame:
@@ -86,9 +82,8 @@ def _near_lines(found: DataFrame, similarity: float) -> DataFrame:
     shared = found.select("line", F.explode("pairs").alias("key")) \
         .groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")) \
         .where("low != high").select("key").checkpoint()
-    met = found.select("line", "size", "parity", "pairs").dropDuplicates(["line"]) \
-        .select(F.explode("pairs").alias("key"), "size", "parity", "line") \
-        .join(_small_enough(shared, F.count("*") * 32), "key").checkpoint()
+    met = found.select(F.explode("pairs").alias("key"), "size", "parity", "line") \
+        .join(_small_enough(shared, F.count("*") * 32), "key").distinct().checkpoint()
     other = met.toDF("key", "near_size", "near_parity", "near_line")
     near = (F.col("line") != F.col("near_line")) & _possible(similarity, "near_size", "near_parity")
     return met.join(other, (met.key == other.key) & near, "left_semi").checkpoint()
@@ -154,7 +149,7 @@ def _without(lines: Column, gone: Column) -> Column:
 
 
 def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                similarity: float = 0.8) -> DataFrame:
+                similarity: float = 0.8, keys: int = KEYS) -> DataFrame:
     """``docs`` without repeated and nearly repeated lines.
 
     All rows and columns stay; ``text`` is replaced, and ``lines_removed``
@@ -165,23 +160,26 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     and are edited alike.  Two texts with one ``doc_id`` are told apart.
 
     Lines are nearly equal if at most 1 - ``similarity`` of the longer one's
-    words are edits.  From 0.75 up no such pair is missed.
+    words are edits.  A line is found by up to ``keys`` of its word pairs.  With
+    8 of them and a ``similarity`` of 0.8, no near pair of lines of up to 19
+    words is missed, and few pairs of longer lines are; more keys miss fewer.
     """
     shared_dir(docs.sparkSession)
     key = F.xxhash64(F.col(doc_id), F.col(text))
     rows = docs.select(F.col(doc_id).alias("order"), key.alias("row"), F.col(text).alias("text"))
-    found = _with_pairs(_lines(rows), similarity).checkpoint()
+    found = line_keys(rows, similarity, keys).checkpoint().where("size > 0")
     groups = line_groups(rows, found, similarity)
     grouped = found.join(groups, "line", "left") \
         .select("order", "row", "pos", F.coalesce("component", "line").alias("group"))
     repeated = grouped.groupBy("group").agg(F.min(F.struct("order", "row", "pos")).alias("kept"),
                                             F.count("*").alias("n")).where("n > 1").drop("n")
     gone = grouped.join(repeated, "group").where("row != kept.row or pos != kept.pos") \
-        .groupBy(F.col("row").alias("_row")).agg(F.array_sort(F.collect_set("pos")).alias("_gone")).checkpoint()
-    edited = docs.withColumn("_row", key) \
-        .join(_small_enough(gone, F.sum(F.size("_gone") * 4 + 64)), "_row", "left") \
-        .withColumn("_lines", F.when(F.col("_gone").isNotNull(), F.split(text, "\n")))
-    new = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(_without(F.col("_lines"), F.col("_gone")))
-    return edited.select(*[new.alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns
+        .groupBy("row").agg(F.array_sort(F.collect_set("pos")).alias("gone")).checkpoint()
+    # The caller's columns travel in one struct, so that no name can clash.
+    edited = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), key.alias("row")) \
+        .join(_small_enough(gone, F.sum(F.size("gone") * 4 + 64)), "row", "left") \
+        .withColumn("lines", F.when(F.col("gone").isNotNull(), F.split(F.col("doc").getField(text), "\n")))
+    new = F.when(F.col("gone").isNull(), F.col("doc").getField(text)).otherwise(_without(F.col("lines"), F.col("gone")))
+    return edited.select(*[(new if c == text else F.col("doc").getField(c)).alias(c) for c in docs.columns
                            if c != "lines_removed"],
-                         F.greatest(F.size("_gone"), F.lit(0)).alias("lines_removed"))
+                         F.greatest(F.size("gone"), F.lit(0)).alias("lines_removed"))

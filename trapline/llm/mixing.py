@@ -61,11 +61,13 @@ def schedule(weights: DataFrame, source: str = "source", weight: str = "weight",
 
 
 def _ranked(docs: DataFrame, source: Column) -> DataFrame:
-    """``docs`` with ``mix_rank``, a row's place (from 0) in a shuffled order of
+    """The rows of ``docs``, each in one struct ``doc`` so that no column name can
+    clash, with their source and ``mix_rank``, a row's place (from 0) in a shuffled order of
     its source.  A source is ranked in slices, so that a source with a third of
     all rows is spread over many tasks."""
     key = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns if not c.startswith("mix_")])
-    rows = docs.withColumn("_source", source).withColumn("_key", key) \
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                       source.alias("_source"), key.alias("_key")) \
         .withColumn("_slice", F.shiftrightunsigned("_key", 64 - RANK_BITS))
     before = Window.partitionBy("_source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy("_source", "_slice").count() \
@@ -101,7 +103,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, source: str = "source", wei
         .withColumn("_block", block).withColumn("_nth", (F.col("_block") % F.col("_share")).cast("int")) \
         .join(slots.withColumnRenamed("slot", "_slot"), ["_source", "_nth"], "left") \
         .withColumn("mix_slot", F.floor(F.col("_block") / F.col("_share")) * F.col("_period") + F.col("_slot"))
-    return placed.select(*[F.col(f"`{c}`") for c in docs.columns], "mix_slot", "mix_rank") \
+    return placed.select(*[F.col("doc").getField(c).alias(c) for c in docs.columns], "mix_slot", "mix_rank") \
         .orderBy(F.asc_nulls_last("mix_slot"), "mix_rank")
 
 

@@ -156,7 +156,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id"
     @F.pandas_udf("array<double>")
     def shape(texts):
         return texts.map(text_features)
-    rows = docs.join(sample, docs[doc_id] == F.col("_id")).select(shape(docs[text]).alias("x"), "_y").collect()
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    rows = texts.join(sample, F.col("id") == F.col("_id")).select(shape(F.col("text")).alias("x"), "_y").collect()
     x = np.array([r["x"] for r in rows]).reshape(-1, len(FEATURES))
     return AdditiveModel.fit(x, np.array([r["_y"] for r in rows], float))
 
