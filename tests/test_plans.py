@@ -42,3 +42,27 @@ def test_results_are_joined_once(spark):
     """The race's result comes from one join; records meet no copy of themselves."""
     plan = _plan(jobs.predictions_with_results(spark, data_dir("sf0.001")))
     assert plan.count("FileScan parquet") <= 12
+
+
+def test_growing_tables_are_not_broadcast(spark):
+    """Their size is estimated far too small, and the driver would hold them whole."""
+    for job in (jobs.race_winners, jobs.runner_prices, jobs.overall_roi, jobs.decision_snapshot, jobs.ingest_bet_logs):
+        assert "BroadcastExchange" not in _plan(job(spark, data_dir("sf0.001"))), job.__name__
+
+
+def test_winners_fetch_the_runners_of_snapshots_once(spark):
+    assert _plan(jobs.race_winners(spark, data_dir("sf0.001"))).count("availableToBack") == 1
+
+
+def test_snapshots_are_dealt_out_before_they_are_grouped(spark):
+    """Grouping first would sort the rows of a whole input file in one task."""
+    plan = _plan(jobs.read_market_book(spark, data_dir("sf0.001")))
+    assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning"):]
+
+
+def test_runners_of_a_snapshot_move_before_the_aggregate(spark):
+    """Grouping the spread rows of the book would ship several candidates for each."""
+    plan = _plan(jobs.runner_prices(spark, data_dir("sf0.001")))
+    book = plan[:plan.index("availableToBack")].splitlines()
+    above = [line for line in book if "Exchange" in line or "Aggregate" in line or "Join" in line]
+    assert "Exchange" in above[-1] and "snapshot_time" in above[-1]
