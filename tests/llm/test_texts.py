@@ -172,6 +172,20 @@ def test_long_near_lines_share_a_key(spark, share):
     assert met >= 0.95 * 400
 
 
+def test_lines_with_one_common_word_pair_do_not_meet(spark):
+    """Else the candidates would grow with the square of the lines that hold it."""
+    rng = random.Random(17)
+    rows = [(i, i, f"{words(rng, 15, f'n{i}w')} internationally synchronised {words(rng, 15, f'n{i}w')}") for i in range(100)]
+    found = line_keys(spark.createDataFrame(rows, "order long, row long, text string"), 0.8, 8)
+    assert found.select(F.explode("pairs").alias("key")).groupBy("key").count().where("count > 1").count() == 0
+
+
+def test_a_word_put_into_a_short_line_is_one_edit(spark):
+    rows = [(1, "an extraordinarily comprehensive list", None, None),
+            (2, "an extraordinarily new comprehensive list", None, None)]
+    assert {r["doc_id"]: r["text"] for r in dedup_lines(spark.createDataFrame(rows, DOC)).collect()} == {1: rows[0][1], 2: ""}
+
+
 def test_columns_with_any_name_stay_as_they_are(spark):
     names = ["row", "gone", "lines", "doc", "_row", "_lines", "_gone", "_source", "_key", "_slice", "_n", "_block", "_nth",
              "_start", "_slot", "_share", "_period", "a.b"]

@@ -5,11 +5,13 @@ the corpus stays and the others go:
 
 1. equal lines are one entry, made by a map-side aggregate, so a line that
    fills a third of the corpus is one row afterwards;
-2. entries meet on pairs of neighbouring words.  An edited word changes at most
-   two pairs, so if each line takes slightly more of its pairs than the allowed
+2. entries meet on runs of three neighbouring words.  An edited word changes at
+   most three runs, so if each line takes one more of its runs than the allowed
    edits can change, all in one common order, two near lines always share one
-   (prefix filtering).  Longest pairs come first, as they are the rarest.  Long
-   lines take a fixed number of pairs, of which near lines almost always share one;
+   (prefix filtering).  Longest runs come first, as they are the rarest.  Long
+   lines take a fixed number of runs, of which near lines almost always share one.
+   In lines of up to five words one edit can change every run, so these also meet
+   on what is left when one word is taken out;
 3. entries that meet are candidates if their lengths and their words' parity bits
    allow the ``similarity``, and links if their edit similarity, counted in
    words, reaches it;
@@ -29,9 +31,10 @@ from trapline.session import shared_dir
 
 BROADCAST_BYTES = 16 << 20
 CENTRES = 8
-KEYS = 8  # word pairs that a line is found by, at most
+KEYS = 8  # runs of words that a long line is found by
 
-_LETTERS = 63  # longer pairs count as this long
+_LETTERS = 41  # longer words count as this long
+_SHORT = 5  # words of a line in which one edit can touch every run
 
 
 def line_words(line: Column) -> Column:
@@ -45,29 +48,33 @@ def spelled(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
-def _edits(words: Column, similarity: float, each: int = 1) -> Column:
-    """How many things the edits of a line can change, ``each`` by every edit."""
-    return F.floor(words * F.lit(each * (1 - similarity)) + F.lit(1e-9)).cast("int")
+def _edits(words: Column, similarity: float) -> Column:
+    """How many edits a line of so many words may have."""
+    return F.floor(words * F.lit(1 - similarity) + F.lit(1e-9)).cast("int")
 
 
 def line_keys(rows: DataFrame, similarity: float, keys: int) -> DataFrame:
     """Every line: the hash of its words (``line``), their number (``size``), the
-    ``parity`` of how often words of each of 64 hash values occur, and the word
-    pairs to meet on (``pairs``).  ``pos`` counts from 0."""
+    ``parity`` of how often words of each of 64 hash values occur, and the keys
+    to meet on (``pairs``).  ``pos`` counts from 0."""
     n = F.size("words")
+    # The high bits hold a word's length, so that runs of long words, the rarest, sort first.
+    code = F.transform("words", lambda w: F.shiftleft(F.least(F.octet_length(w), F.lit(_LETTERS)).cast("long"), 56)
+                       .bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 8)))
     parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(w))))  # a shift takes the low six bits
-
-    def pair(a: Column, b: Column) -> Column:
-        # The high bits hold the length, so that the longest pairs sort first.
-        letters = F.least(F.octet_length(a) + F.octet_length(b), F.lit(_LETTERS)).cast("long")
-        return F.shiftleft(letters, 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 7))
-    between = F.greatest(n - 1, F.lit(0))
-    pairs = F.sort_array(F.zip_with(F.slice("words", F.lit(1), between), F.slice("words", F.lit(2), between), pair), asc=False)
+        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
+    starts = F.slice("words", F.lit(1), F.greatest(n - 2, F.lit(0)))
+    runs = F.transform(starts, lambda w, i: w + F.get("words", i + 1) + F.get("words", i + 2))
+    sure = _edits(n / F.lit(similarity), similarity) * 3 + 1  # a near line can be that much longer
+    some = F.slice(F.sort_array(F.array_distinct(runs), asc=False), F.lit(1),
+                   F.when(sure < 2 * keys, sure).otherwise(keys))
+    one_less = F.transform("words", lambda _, i: F.xxhash64(F.concat(F.slice("words", F.lit(1), i), F.slice("words", i + 2, n))))
+    few = F.array_distinct(F.concat(F.array(F.xxhash64("words")), one_less, some))
     return rows.select("order", "row", F.posexplode(F.split("text", "\n")).alias("pos", "raw")) \
         .select("order", "row", "pos", line_words(F.col("raw")).alias("words")) \
+        .select("order", "row", "pos", code.alias("words")) \
         .select("order", "row", "pos", F.xxhash64("words").alias("line"), n.alias("size"), parity.alias("parity"),
-                F.slice(pairs, F.lit(1), F.least(_edits(n, similarity, 2) + 1, F.lit(keys))).alias("pairs"))
+                F.when(n > _SHORT, some).otherwise(few).alias("pairs"))
 
 
 def _small_enough(df: DataFrame, size: Column) -> DataFrame:
@@ -160,9 +167,10 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     and are edited alike.  Two texts with one ``doc_id`` are told apart.
 
     Lines are nearly equal if at most 1 - ``similarity`` of the longer one's
-    words are edits.  A line is found by up to ``keys`` of its word pairs.  With
-    8 of them and a ``similarity`` of 0.8, no near pair of lines of up to 19
-    words is missed, and few pairs of longer lines are; more keys miss fewer.
+    words are edits.  A line is found by ``keys`` of its runs of three words, or by
+    fewer than twice as many if these find every near line.  With 8 and a
+    ``similarity`` of 0.8, no near pair of lines of up to 19 words is missed, and
+    few pairs of longer lines are; more keys miss fewer.
     """
     shared_dir(docs.sparkSession)
     key = F.xxhash64(F.col(doc_id), F.col(text))
