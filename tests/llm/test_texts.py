@@ -16,7 +16,7 @@ from corpus_pipeline import in_known_language
 from trapline.llm.decontamination import PassageIndex, benchmark_overlaps
 from trapline.llm.fingerprints import alike, combined, text_sum
 from trapline.llm.language import fit_language_model, with_language
-from trapline.llm.lines import dedup_lines, line_keys
+from trapline.llm.lines import dedup_lines, fine_parity, line_keys, word_codes
 from trapline.llm.mixing import mix_sources
 from trapline.llm.quality import AdditiveModel, fit_quality_model, with_quality
 from trapline.llm.simhash import BKTree, near_duplicates, text_fingerprint
@@ -137,6 +137,19 @@ def edits(a: list, b: list) -> int:
     return row[-1]
 
 
+def test_long_lines_that_share_a_passage_are_told_apart_by_parity(spark):
+    """Else each two of them would be compared word by word."""
+    rng = random.Random(8)
+    lines = [words(rng, 40) + " a passage that all have " + words(rng, 55) for _ in range(40)]
+    near = lines[0].split()
+    near[10:30] = words(rng, 20).split()
+    rows = spark.createDataFrame([(line,) for line in [" ".join(near), *lines]], "line string") \
+        .select(fine_parity(word_codes(F.split("line", " "))).alias("p")).collect()
+    differ = [[sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(a.p, b.p)) for b in rows] for a in rows]
+    assert differ[0][1] <= 40
+    assert all(differ[i][j] > 40 for i in range(1, 41) for j in range(1, i))
+
+
 def test_near_lines_equal_all_pairs(spark):
     rng = random.Random(12)
     lines = []

@@ -35,6 +35,7 @@ KEYS = 8  # runs of words that a long line is found by
 
 _LETTERS = 41  # longer words count as this long
 _SHORT = 5  # words of a line in which one edit can touch every run
+_PARTS = 4  # 64-bit parts of the finer parity
 
 
 def line_words(line: Column) -> Column:
@@ -42,10 +43,29 @@ def line_words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
 
 
-def spelled(words: Column) -> Column:
+def word_codes(words: Column) -> Column:
+    """A number for each word that is also a character's."""
+    return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(0xD800 - 0x3400)) + 0x3400)
+
+
+def spelled(codes: Column) -> Column:
     """One character for each word, so that an edit distance counts words."""
-    codes = F.transform(words, lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(0xD800 - 0x3400)) + 0x3400))
-    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+    return F.decode(F.unhex(F.array_join(F.transform(codes, F.hex), "")), "UTF-16BE")
+
+
+def _bit(number: Column) -> Column:
+    """A long with the bit set that the last six bits of ``number`` name."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(F.lit(63)).cast("int"))
+
+
+def fine_parity(codes: Column) -> Column:
+    """How often words of each of 256 hash values occur, odd or even, in four longs.
+
+    64 bits cannot tell long lines apart: about half of them differ anyway."""
+    def part(i: int) -> Column:
+        return F.aggregate(F.filter(codes, lambda c: F.shiftright(c, 6).bitwiseAND(F.lit(_PARTS - 1)) == i),
+                           F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(_bit(c)))
+    return F.struct(*[part(i).alias(f"p{i}") for i in range(_PARTS)])
 
 
 def _edits(words: Column, similarity: float) -> Column:
@@ -61,8 +81,7 @@ def line_keys(rows: DataFrame, similarity: float, keys: int) -> DataFrame:
     # The high bits hold a word's length, so that runs of long words, the rarest, sort first.
     code = F.transform("words", lambda w: F.shiftleft(F.least(F.octet_length(w), F.lit(_LETTERS)).cast("long"), 56)
                        .bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 8)))
-    parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
+    parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(_bit(w)))
     starts = F.slice("words", F.lit(1), F.greatest(n - 2, F.lit(0)))
     runs = F.transform(starts, lambda w, i: w + F.get("words", i + 1) + F.get("words", i + 2))
     sure = _edits(n / F.lit(similarity), similarity) * 3 + 1  # a near line can be that much longer
@@ -92,25 +111,27 @@ def _near_lines(found: DataFrame, similarity: float) -> DataFrame:
     met = found.select(F.explode("pairs").alias("key"), "size", "parity", "line") \
         .join(_small_enough(shared, F.count("*") * 32), "key").distinct().checkpoint()
     other = met.toDF("key", "near_size", "near_parity", "near_line")
-    near = (F.col("line") != F.col("near_line")) & _possible(similarity, "near_size", "near_parity")
+    differing = F.bit_count(F.col("parity").bitwiseXOR(F.col("near_parity")))
+    near = (F.col("line") != F.col("near_line")) & _possible(similarity, "near_size", differing)
     return met.join(other, (met.key == other.key) & near, "left_semi").checkpoint()
 
 
-def _possible(similarity: float, other_size: str, other_parity: str) -> Column:
+def _possible(similarity: float, other_size: str, differing: Column) -> Column:
     """False if two lines must differ in too many words: an edit changes the
-    length by at most one and at most two parity bits."""
+    length by at most one and at most two parity bits.  ``differing`` counts these."""
     edits = _edits(F.greatest("size", other_size), similarity)
     return (F.abs(F.col("size") - F.col(other_size)) <= edits) \
-        & (F.bit_count(F.col("parity").bitwiseXOR(F.col(other_parity))) <= 2 * edits)
+        & (differing <= 2 * edits)
 
 
 def _texts(rows: DataFrame, found: DataFrame, lines: DataFrame) -> DataFrame:
-    """(line, spelled): the words of each of ``lines``."""
+    """(line, spelled, parity) of each of ``lines``, with the finer parity."""
     places = found.join(lines, "line").groupBy("line").agg(F.min(F.struct("row", "pos")).alias("p")) \
         .groupBy("p.row").agg(F.collect_list(F.struct("p.pos", "line")).alias("places")).checkpoint()
     return rows.join(_small_enough(places, F.sum(F.size("places") * 32 + 64)), "row") \
         .select(F.split("text", "\n").alias("lines"), F.explode("places").alias("p")) \
-        .select("p.line", spelled(line_words(F.get("lines", F.col("p.pos")))).alias("spelled")) \
+        .select("p.line", word_codes(line_words(F.get("lines", F.col("p.pos")))).alias("codes")) \
+        .select("line", spelled(F.col("codes")).alias("spelled"), fine_parity(F.col("codes")).alias("parity")) \
         .dropDuplicates(["line"]).checkpoint()
 
 
@@ -124,14 +145,17 @@ def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
 def line_groups(rows: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
     """(line, component) for lines that are linked to another line."""
     near = _near_lines(found, similarity)
-    texts = _texts(rows, found, near.select("line").distinct())
+    lines = _texts(rows, found, near.select("line").distinct())
+    texts = lines.select("line", "spelled")
+    near = near.drop("parity").join(lines.select("line", "parity"), "line").checkpoint()
     centres = near.groupBy("key").agg(F.array_distinct(F.array(*[
         F.min(F.struct(F.xxhash64(F.lit(i), "line").alias("h"), "line", "size", "parity"))
         for i in range(CENTRES)])).alias("c")) \
         .select("key", F.explode("c").alias("s")) \
         .select("key", F.col("s.line").alias("a"), F.col("s.size").alias("other_size"),
                 F.col("s.parity").alias("other_parity"))
-    possible = _possible(similarity, "other_size", "other_parity")
+    possible = _possible(similarity, "other_size", sum(
+        F.bit_count(F.col(f"parity.p{i}").bitwiseXOR(F.col(f"other_parity.p{i}"))) for i in range(_PARTS)))
     stars = near.join(centres, "key").where((F.col("line") != F.col("a")) & possible) \
         .select("a", F.col("line").alias("b"))
     links = _alike(stars, texts, similarity).checkpoint()
