@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from conftest import data_dir
+from trapline.functions.sieve import sieve
 from trapline.plans import jobs
 
 
@@ -66,3 +67,26 @@ def test_runners_of_a_snapshot_move_before_the_aggregate(spark):
     book = plan[:plan.index("availableToBack")].splitlines()
     above = [line for line in book if "Exchange" in line or "Aggregate" in line or "Join" in line]
     assert "Exchange" in above[-1] and "snapshot_time" in above[-1]
+
+
+def test_reports_broadcast_no_growing_table(spark):
+    for job in (jobs.bankroll_flags, jobs.best_threshold, jobs.betting_performance, jobs.calibration_table, jobs.forecast_scorecard,
+                jobs.grid_search_data, jobs.ledger_summary, jobs.missed_opportunities, jobs.odds_band_profit,
+                jobs.predictions_with_results, jobs.price_drift, jobs.profit_by_conditions):
+        assert "BroadcastExchange" not in _plan(job(spark, data_dir("sf0.001"))), job.__name__
+
+
+def test_snapshots_that_no_race_needs_are_dropped_before_they_move(spark):
+    plan = _plan(jobs.runner_prices(spark, data_dir("sf0.001")))
+    book = plan[plan.index("availableToBack"):].splitlines()
+    assert "Filter" in book[1] and "subquery" in book[1]
+
+
+def test_sieve_keeps_all_wanted_rows_and_few_others(spark):
+    rows = spark.range(100_000).selectExpr("id", "cast(id as string) as name").unionByName(
+        spark.createDataFrame([(None, "1"), (None, None)], "id long, name string"))
+    wanted = rows.where("id % 100 = 7 or id is null")
+    kept = sieve(rows, wanted, ["id", "name"], maps=8)
+    assert kept.count() < 2000
+    assert kept.where("id % 100 = 7").count() == 1000 and kept.where("id is null").count() == 2
+    assert sieve(rows, wanted.limit(0), ["id", "name"]).count() < 100
