@@ -16,7 +16,7 @@ from corpus_pipeline import in_known_language
 from trapline.llm.decontamination import PassageIndex, benchmark_overlaps
 from trapline.llm.fingerprints import alike, combined, text_sum
 from trapline.llm.language import fit_language_model, with_language
-from trapline.llm.lines import dedup_lines, fine_parity, line_keys, word_codes
+from trapline.llm.lines import dedup_lines, fine_parity, line_keys, possibly_near, word_codes
 from trapline.llm.mixing import mix_sources
 from trapline.llm.quality import AdditiveModel, fit_quality_model, with_quality
 from trapline.llm.simhash import BKTree, near_duplicates, text_fingerprint
@@ -150,6 +150,12 @@ def test_long_lines_that_share_a_passage_are_told_apart_by_parity(spark):
     assert all(differ[i][j] > 40 for i in range(1, 41) for j in range(1, i))
 
 
+def test_words_that_a_line_has_more_are_edits_that_change_one_parity_bit(spark):
+    """Else lines that share a long passage would be compared word by word."""
+    rows = spark.createDataFrame([(80, 80, 32), (80, 80, 33), (80, 70, 22), (80, 70, 23), (80, 63, 0)], "size int, other int, bits int")
+    assert [r[0] for r in rows.select(possibly_near(0.8, "other", F.col("bits"))).collect()] == [True, False, True, False, False]
+
+
 def test_near_lines_equal_all_pairs(spark):
     rng = random.Random(12)
     lines = []

@@ -15,10 +15,11 @@ the corpus stays and the others go:
 3. entries that meet are candidates if their lengths and their words' parity bits
    allow the ``similarity``, and links if their edit similarity, counted in
    words, reaches it;
-4. connected groups are found in two passes.  The first compares every entry of
-   a block with a few entries drawn from it, which joins most of a large group
-   with a few rows per entry.  The second compares all pairs of a block that are still
-   in different groups, so no large group is written out as pairs.
+4. connected groups are found in three passes.  The first two compare every entry
+   of a block with some entries drawn from it that are not yet in its group, which
+   joins nearly all of a large group with a few rows per entry.  The third compares all
+   pairs of a block that are still in different groups, and only links leave it, so
+   no large group is written out as pairs.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from trapline.llm.components import connected_components
 from trapline.session import shared_dir
 
 BROADCAST_BYTES = 16 << 20
-CENTRES = 8
+DRAWS = (8, 64)  # entries of a block that the others are compared with, pass by pass
 KEYS = 8  # runs of words that a long line is found by
 
 _LETTERS = 41  # longer words count as this long
@@ -112,16 +113,16 @@ def _near_lines(found: DataFrame, similarity: float) -> DataFrame:
         .join(_small_enough(shared, F.count("*") * 32), "key").distinct().checkpoint()
     other = met.toDF("key", "near_size", "near_parity", "near_line")
     differing = F.bit_count(F.col("parity").bitwiseXOR(F.col("near_parity")))
-    near = (F.col("line") != F.col("near_line")) & _possible(similarity, "near_size", differing)
+    near = (F.col("line") != F.col("near_line")) & possibly_near(similarity, "near_size", differing)
     return met.join(other, (met.key == other.key) & near, "left_semi").checkpoint()
 
 
-def _possible(similarity: float, other_size: str, differing: Column) -> Column:
-    """False if two lines must differ in too many words: an edit changes the
-    length by at most one and at most two parity bits.  ``differing`` counts these."""
+def possibly_near(similarity: float, other_size: str, differing: Column) -> Column:
+    """False if two lines must differ in too many words.  An edit changes at most
+    two parity bits, and only one if it changes the length.  ``differing`` counts these."""
     edits = _edits(F.greatest("size", other_size), similarity)
-    return (F.abs(F.col("size") - F.col(other_size)) <= edits) \
-        & (differing <= 2 * edits)
+    longer = F.abs(F.col("size") - F.col(other_size))
+    return (longer <= edits) & (differing <= 2 * edits - longer)
 
 
 def _texts(rows: DataFrame, found: DataFrame, lines: DataFrame) -> DataFrame:
@@ -142,31 +143,51 @@ def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return both.where("levenshtein(x, y, most) >= 0").select("a", "b")
 
 
+def _meeting(others: DataFrame, similarity: float) -> tuple[DataFrame, Column]:
+    """``others``, its columns named ``other_...``, and whether one of them shares a key
+    with an entry, is in a different group and may be near."""
+    other = others.select(*[F.col(c).alias(f"other_{c}") for c in others.columns])
+    differing = sum(F.bit_count(F.col(f"parity.p{i}").bitwiseXOR(F.col(f"other_parity.p{i}"))) for i in range(_PARTS))
+    return other, (F.col("key") == F.col("other_key")) & (F.col("part") != F.col("other_part")) \
+        & possibly_near(similarity, "other_size", differing)
+
+
+def _drawn(entries: DataFrame, draws: int) -> DataFrame:
+    """Up to ``draws`` entries of each key, drawn by their hash."""
+    h = F.xxhash64(F.lit(draws), "line")
+    return entries.groupBy("key", F.pmod(h, F.lit(draws)).alias("draw")) \
+        .agg(F.min(F.struct(h.alias("h"), "line", "size", "parity", "part")).alias("s")).select("key", "s.*").drop("h")
+
+
+def _links_across(entries: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of near entries that are still in different groups.
+
+    Their texts are compared in the join itself, so lines that only share a
+    passage are never written out as pairs."""
+    other, meet = _meeting(entries, similarity)
+    left = entries.join(other, meet, "left_semi").join(texts, "line").checkpoint()
+    other, meet = _meeting(left, similarity)
+    most = _edits(F.greatest("size", "other_size"), similarity)
+    alike = F.call_function("levenshtein", F.col("spelled"), F.col("other_spelled"), most) >= 0
+    return left.join(other, meet & (F.col("line") < F.col("other_line")) & alike) \
+        .select(F.col("line").alias("a"), F.col("other_line").alias("b"))
+
+
 def line_groups(rows: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
     """(line, component) for lines that are linked to another line."""
     near = _near_lines(found, similarity)
     lines = _texts(rows, found, near.select("line").distinct())
     texts = lines.select("line", "spelled")
     near = near.drop("parity").join(lines.select("line", "parity"), "line").checkpoint()
-    centres = near.groupBy("key").agg(F.array_distinct(F.array(*[
-        F.min(F.struct(F.xxhash64(F.lit(i), "line").alias("h"), "line", "size", "parity"))
-        for i in range(CENTRES)])).alias("c")) \
-        .select("key", F.explode("c").alias("s")) \
-        .select("key", F.col("s.line").alias("a"), F.col("s.size").alias("other_size"),
-                F.col("s.parity").alias("other_parity"))
-    possible = _possible(similarity, "other_size", sum(
-        F.bit_count(F.col(f"parity.p{i}").bitwiseXOR(F.col(f"other_parity.p{i}"))) for i in range(_PARTS)))
-    stars = near.join(centres, "key").where((F.col("line") != F.col("a")) & possible) \
-        .select("a", F.col("line").alias("b"))
-    links = _alike(stars, texts, similarity).checkpoint()
-    groups = connected_components(links, "a", "b").toDF("line", "part")
-    parted = near.join(groups, "line", "left") \
-        .select("key", "size", "parity", "line", F.coalesce("part", "line").alias("part")).checkpoint()
-    other = parted.toDF("key", "other_size", "other_parity", "b", "part_b")
-    across = parted.join(other, (parted.key == other.key) & (F.col("line") < F.col("b"))
-                         & (F.col("part") != F.col("part_b")) & possible) \
-        .select(F.col("line").alias("a"), "b")
-    return connected_components(links.unionByName(_alike(across, texts, similarity)), "a", "b") \
+    entries, links = near.withColumn("part", F.col("line")), None
+    for draws in DRAWS:
+        other, meet = _meeting(_drawn(entries, draws), similarity)
+        pairs = entries.join(other, meet).select(F.col("line").alias("a"), F.col("other_line").alias("b"))
+        new = _alike(pairs, texts, similarity)
+        links = (new if links is None else links.unionByName(new)).checkpoint()
+        groups = connected_components(links, "a", "b").toDF("line", "part")
+        entries = near.join(groups, "line", "left").withColumn("part", F.coalesce("part", "line")).checkpoint()
+    return connected_components(links.unionByName(_links_across(entries, texts, similarity)), "a", "b") \
         .toDF("line", "component")
 
 
