@@ -5,6 +5,8 @@ from __future__ import annotations
 from conftest import data_dir
 from trapline.functions.sieve import sieve
 from trapline.plans import jobs
+from trapline.sources.sinks import TableSet
+from trapline.streaming import streams
 
 
 def _plan(df) -> str:
@@ -76,6 +78,19 @@ def test_reports_broadcast_no_growing_table(spark):
         assert "BroadcastExchange" not in _plan(job(spark, data_dir("sf0.001"))), job.__name__
 
 
+def test_continuous_run_broadcasts_no_growing_table(spark, tmp_path, monkeypatch):
+    """Only the list of event types is small at any scale."""
+    plans, publish = [], TableSet.publish
+
+    def seen(store, tables):
+        plans.extend(_plan(df) for df in tables.values())
+        publish(store, tables)
+    monkeypatch.setattr(TableSet, "publish", seen)
+    streams.continuous_betting_stream(spark, data_dir("sf0.001"), root=f"{tmp_path}/run")
+    joins = [line for plan in plans for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert len(plans) == 3 and all("type_id" in line for line in joins), joins
+
+
 def test_snapshots_that_no_race_needs_are_dropped_before_they_move(spark):
     plan = _plan(jobs.runner_prices(spark, data_dir("sf0.001")))
     book = plan[plan.index("availableToBack"):].splitlines()
