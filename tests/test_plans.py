@@ -78,6 +78,14 @@ def test_reports_broadcast_no_growing_table(spark):
         assert "BroadcastExchange" not in _plan(job(spark, data_dir("sf0.001"))), job.__name__
 
 
+def test_reports_broadcast_only_small_tables(spark):
+    """Event types, tracks and sessions have few rows at any scale."""
+    small = ("type_id", "track", "session_id")
+    for job in (jobs.bet_audit, jobs.box_bias_by_track, jobs.cascade_delete, jobs.close_sessions, jobs.collection_coverage, jobs.dog_form):
+        joins = [line for line in _plan(job(spark, data_dir("sf0.001"))).splitlines() if "BroadcastHashJoin" in line]
+        assert all(any(name in line for name in small) for line in joins), (job.__name__, joins)
+
+
 def test_continuous_run_broadcasts_no_growing_table(spark, tmp_path, monkeypatch):
     """Only the list of event types is small at any scale."""
     plans, publish = [], TableSet.publish
